@@ -138,6 +138,11 @@ def box_outliers(df: DataFrame, column: str, ids: list[str], k: float = 1.5, exa
         *ids, column)
 
 
+def sketch_key(value: Column) -> Column:
+    """Text to feed a distinct-count sketch: the sketch skips empty strings, so every value gets a prefix."""
+    return F.concat(F.lit("v"), value.cast("string"))
+
+
 def column_profile(df: DataFrame, approximate: bool = False, lg_nom_entries: int = 14) -> DataFrame:
     """Per column: non-NULL count, NULL count and number of distinct non-NULL values.
 
@@ -161,7 +166,8 @@ def column_profile(df: DataFrame, approximate: bool = False, lg_nom_entries: int
     if approximate:
         out = cells.groupBy("column_name").agg(
             F.count("value").alias("non_null"), F.count_if(F.col("value").isNull()).alias("nulls"),
-            F.theta_sketch_estimate(F.theta_sketch_agg("value", lg_nom_entries)).alias("distinct_values"))
+            F.theta_sketch_estimate(F.theta_sketch_agg(sketch_key(F.col("value")), lg_nom_entries)).alias(
+                "distinct_values"))
     else:
         pairs = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
         out = pairs.groupBy("column_name").agg(

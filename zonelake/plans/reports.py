@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from zonelake.functions.dates import parse_month_day_year
 from zonelake.functions.postcodes import income_zip_key, zip5
+from zonelake.operators.profiling import sketch_key, value_shares
 from zonelake.plans.products import feature_table, keyed
 from zonelake.plans.sql_parts import CLEAN_ORDERS, CLEAN_SHOPS, LATEST_INCOME, with_ctes, zip5_sql
 from zonelake.plans.trusted import clean_orders, clean_shops
@@ -45,7 +46,7 @@ def approx_distinct_customers_per_zip(orders: DataFrame, lg_nom_entries: int = 1
     """
     return keyed(orders).groupBy("zipcode").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", lg_nom_entries)).alias("customers"))
+        F.theta_sketch_estimate(F.theta_sketch_agg(sketch_key(F.col("customer_id")), lg_nom_entries)).alias("customers"))
 
 
 def approx_sales_quantiles_by_category(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -139,8 +140,6 @@ def income_brackets_wide(income: DataFrame) -> DataFrame:
 
 def shop_type_distribution(pages: DataFrame) -> DataFrame:
     """Count and share of every shop type among the latest snapshot's features; NULL is a type."""
-    from zonelake.operators.profiling import value_shares
-
     return value_shares(shop_features(latest_snapshot(pages)), "shop")
 
 

@@ -10,6 +10,7 @@ from zonelake.functions.names import sanitize_names
 from zonelake.lake import Lake
 from zonelake.operators.nearest import nearest_place
 from zonelake.operators.quality import all_not_null, null_safe_equal
+from zonelake.plans.sql_parts import CLEAN_ORDERS, CLEAN_SHOPS, LOCATED, haversine_sql, with_ctes
 from zonelake.sources.inputs import latest_snapshot, raw_table, shop_features
 from zonelake.sources.tables import overwrite_table, read_table
 
@@ -183,3 +184,44 @@ def shops_quarantine_job(spark: SparkSession, root: str, lake: Lake | None = Non
     lake = lake or Lake.for_run(spark, "shops_quarantine")
     rejected = shops_quarantine(raw_table(spark, root, "shop_pages"), raw_table(spark, root, "zip_centroids"))
     return _written(spark, rejected, lake.table("quarantine", "shops"))
+
+
+# ---------------------------------------------------------------- reference statements (DuckDB)
+
+
+_ORDER_BODY = ("order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment, country_region, "
+               "city, state, postal_code, region, sub_region, product_id, category, sub_category, product_name, "
+               "sales, quantity, discount, profit")
+
+CLEAN_ORDERS_SQL = with_ctes(CLEAN_ORDERS) + "\nSELECT * FROM clean_orders"
+
+CLEAN_INCOME_SQL = "SELECT * FROM zip_income WHERE snapshot_date = (SELECT max(snapshot_date) FROM zip_income)"
+
+ORDERS_QUARANTINE_SQL = f"""
+WITH us AS (
+  SELECT *, row_number() OVER (PARTITION BY {_ORDER_BODY} ORDER BY row_id) AS rn
+  FROM store_orders WHERE country_region = 'United States of America')
+SELECT row_id, 'not_us' AS reason FROM store_orders
+WHERE country_region IS DISTINCT FROM 'United States of America'
+UNION ALL SELECT row_id, 'duplicate' FROM us WHERE rn > 1
+UNION ALL SELECT row_id, 'missing_field' FROM us WHERE rn = 1 AND (postal_code IS NULL OR sub_region IS NULL)"""
+
+SHOP_POINTS_SQL = with_ctes(LOCATED) + "\nSELECT * FROM shop_points"
+
+NEAREST_ZIP_SQL = with_ctes(LOCATED) + f"""
+SELECT "index", zipcode, miles FROM (
+  SELECT p."index", z.zipcode, {haversine_sql('p.latitude', 'p.longitude', 'z.lat', 'z.lon')} AS miles
+  FROM (SELECT DISTINCT "index", latitude, longitude FROM shop_points) p CROSS JOIN zip_centroids z)
+WHERE miles <= 25
+QUALIFY row_number() OVER (PARTITION BY "index" ORDER BY miles, zipcode) = 1"""
+
+CLEAN_SHOPS_SQL = with_ctes(CLEAN_SHOPS) + "\nSELECT * FROM clean_shops"
+
+SHOPS_QUARANTINE_SQL = with_ctes(CLEAN_SHOPS) + """
+SELECT page_id, "index" AS objectid, 'missing_field' AS reason FROM located
+WHERE latitude IS NULL OR longitude IS NULL OR shop IS NULL OR name IS NULL OR "index" IS NULL
+UNION ALL
+SELECT l.page_id, l."index", 'no_zip_nearby' FROM located l
+  LEFT JOIN best b ON l.latitude = b.latitude AND l.longitude = b.longitude
+WHERE l.latitude IS NOT NULL AND l.longitude IS NOT NULL AND l.shop IS NOT NULL AND l.name IS NOT NULL
+  AND l."index" IS NOT NULL AND l.postcode IS NULL AND b.zipcode IS NULL"""
