@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonelake.functions.dates import first_iso_date
+from zonelake.operators.quality import all_not_null
 
 
 def snapshot_catalog(files: DataFrame, name_col: str = "file_name", date_col: str = "snapshot_date") -> DataFrame:
@@ -100,7 +101,7 @@ def upsert_latest(history: DataFrame | None, updates: DataFrame, keys: list[str]
     """
     rows = updates if history is None else history.unionByName(updates)
     payload = [c for c in rows.columns if c not in keys]
-    rows = rows.where(F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False)) if keys else rows
+    rows = rows.where(all_not_null(keys))
     # Greatest version first; equal versions fall back to the whole row, so the pick is deterministic.
     best = rows.groupBy(*keys).agg(
         F.max(F.struct(F.struct(*version).alias("_v"), F.struct(*payload).alias("_p"))).alias("_row"))

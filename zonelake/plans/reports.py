@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from zonelake.functions.dates import parse_month_day_year
 from zonelake.functions.postcodes import income_zip_key, zip5
+from zonelake.operators.nearest import radius_pairs
 from zonelake.operators.profiling import sketch_key, value_shares
 from zonelake.plans.products import feature_table, keyed
-from zonelake.plans.sql_parts import CLEAN_ORDERS, CLEAN_SHOPS, LATEST_INCOME, with_ctes, zip5_sql
+from zonelake.plans.sql_parts import CLEAN_ORDERS, CLEAN_SHOPS, LATEST_INCOME, haversine_sql, with_ctes, zip5_sql
 from zonelake.plans.trusted import clean_orders, clean_shops
 from zonelake.sources.inputs import latest_snapshot, raw_table, shop_features
 
@@ -384,3 +385,31 @@ SELECT source, zipcode, count(*) AS rows FROM (
   SELECT 'orders' AS source, {zip5_sql('zipcode')} AS zipcode FROM clean_orders
   UNION ALL SELECT 'shops', {zip5_sql('zipcode')} FROM clean_shops)
 WHERE zipcode NOT IN (SELECT zipcode FROM zip_centroids) GROUP BY 1, 2"""
+
+
+def zip_shop_density(centroids: DataFrame, shops: DataFrame, radius_miles: float = 25.0) -> DataFrame:
+    """For every gazetteer centroid: trusted shops within the radius and their distinct types.
+
+    Shops are first counted per (point, type), so many shops at one spot
+    travel as one row; the centroid table is the side copied into
+    neighbouring grid cells.
+    """
+    spots = shops.groupBy(F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "shop").agg(
+        F.count(F.lit(1)).alias("_n"))
+    pairs = radius_pairs(spots, centroids.select("zipcode", "lat", "lon"), radius_miles, "_lat", "_lon")
+    near = pairs.groupBy("zipcode").agg(F.sum("_n").alias("shops_within_25mi"),
+                                        F.countDistinct("shop").alias("distinct_types"))
+    return centroids.select("zipcode").join(near, "zipcode", "left").select(
+        "zipcode", F.coalesce("shops_within_25mi", F.lit(0)).cast("long").alias("shops_within_25mi"),
+        F.coalesce("distinct_types", F.lit(0)).cast("long").alias("distinct_types"))
+
+
+def zip_shop_density_radius_query(spark: SparkSession, root: str) -> DataFrame:
+    return zip_shop_density(raw_table(spark, root, "zip_centroids"), _shops(spark, root))
+
+
+ZIP_SHOP_DENSITY_RADIUS_SQL = with_ctes(CLEAN_SHOPS) + f"""
+SELECT z.zipcode, count(s.shop) AS shops_within_25mi, count(DISTINCT s.shop) AS distinct_types
+FROM zip_centroids z LEFT JOIN clean_shops s
+  ON {haversine_sql('s.latitude', 's.longitude', 'z.lat', 'z.lon')} <= 25
+GROUP BY z.zipcode"""

@@ -7,7 +7,9 @@ table that its own plan reads: Spark would delete the input before reading it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -57,3 +59,41 @@ def append_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Append every row of ``df``, matching columns by name and keeping duplicates."""
     existing = spark.read.parquet(path).schema
     align_by_name(df, existing).write.mode("append").parquet(path)
+
+
+# ---------------------------------------------------------------- versioned tables
+#
+# A table that a job both reads and rewrites (a history merged batch by batch,
+# a table maintained by a stream) is kept as numbered versions, one partition
+# ``version=N`` each.  A new version is written with dynamic partition
+# overwrite: Spark stages the files and moves the partition into place when
+# the job commits, so readers only see complete versions, and writing version
+# N again (a retried batch) replaces it instead of adding to it.
+
+VERSION = "version"
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Store ``df`` as version ``version`` of the table at ``path``."""
+    overwrite_partitions(df.withColumn(VERSION, F.lit(int(version)).cast("long")), path, [VERSION])
+
+
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Number of the newest committed version (below ``before`` if given), or None.
+
+    Only partition values are read, not table rows.
+    """
+    try:
+        versions = spark.read.parquet(path).select(VERSION)
+    except AnalysisException:
+        return None
+    if before is not None:
+        versions = versions.where(F.col(VERSION) < F.lit(before))
+    return versions.agg(F.max(VERSION)).first()[0]
+
+
+def read_version(spark: SparkSession, path: str, version: int, schema: T.StructType | None = None) -> DataFrame:
+    """Rows of one version, without the version column."""
+    reader = spark.read if schema is None else spark.read.schema(
+        T.StructType(list(schema.fields) + [T.StructField(VERSION, T.LongType())]))
+    return reader.parquet(path).where(F.col(VERSION) == F.lit(int(version))).drop(VERSION)
