@@ -81,14 +81,18 @@ def orders_quarantine(orders: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- shops
 
-def located_features(pages: DataFrame) -> DataFrame:
-    """Latest snapshot's shop features with degrees: page_id, index, shop, name, postcode, latitude, longitude."""
-    feats = shop_features(latest_snapshot(pages))
-    return feats.select(
+def locate(features: DataFrame) -> DataFrame:
+    """Flattened shop features with degrees: page_id, latitude, longitude, shop, name, index, postcode."""
+    return features.select(
         "page_id", mercator_latitude("y").alias("latitude"), mercator_longitude("x").alias("longitude"),
         "shop", "name", F.col("objectid").alias("index"), F.col("addr_postcode").alias("postcode"))
 
 
+def located_features(pages: DataFrame) -> DataFrame:
+    """The latest snapshot's shop features, located (see :func:`locate`)."""
+    return locate(shop_features(latest_snapshot(pages)))
+
+
 def shop_points(pages: DataFrame) -> DataFrame:
     """Latest shop features reprojected to degrees, with coordinates, type, name and id present."""
     return located_features(pages).where(all_not_null(["latitude", "longitude", "shop", "name", "index"])).select(
@@ -102,12 +106,16 @@ def nearest_zip(pages: DataFrame, centroids: DataFrame, radius_miles: float = RA
 
 
 def checked_shops(pages: DataFrame, centroids: DataFrame, radius_miles: float = RADIUS_MILES) -> DataFrame:
-    """Every latest feature occurrence with its imputed ``zipcode`` and a ``reason`` if it is dropped.
+    """Every latest feature occurrence with its imputed ``zipcode`` and a ``reason`` if it is dropped."""
+    return check_features(located_features(pages), centroids, radius_miles)
+
+
+def check_features(feats: DataFrame, centroids: DataFrame, radius_miles: float = RADIUS_MILES) -> DataFrame:
+    """Located features with the imputed ``zipcode`` and a ``reason`` for those dropped.
 
     Missing postcodes are looked up once per distinct point with NULL
     postcode; features keeping their postcode are not joined at all.
     """
-    feats = located_features(pages)
     complete = all_not_null(["latitude", "longitude", "shop", "name", "index"])
     incomplete = feats.where(~complete).select(
         *feats.columns, F.lit(None).cast("string").alias("zipcode"), F.lit("missing_field").alias("reason"))
