@@ -15,7 +15,7 @@ from zonelake.functions.dates import parse_month_day_year
 from zonelake.functions.postcodes import income_zip_key, zip5
 from zonelake.operators.nearest import radius_pairs
 from zonelake.operators.profiling import sketch_key, value_shares
-from zonelake.plans.products import feature_table, keyed
+from zonelake.plans.products import FEATURE_TABLE_SQL, feature_table, keyed
 from zonelake.plans.sql_parts import CLEAN_ORDERS, CLEAN_SHOPS, LATEST_INCOME, haversine_sql, with_ctes, zip5_sql
 from zonelake.plans.trusted import clean_orders, clean_shops
 from zonelake.sources.inputs import latest_snapshot, raw_table, shop_features
@@ -413,3 +413,14 @@ SELECT z.zipcode, count(s.shop) AS shops_within_25mi, count(DISTINCT s.shop) AS
 FROM zip_centroids z LEFT JOIN clean_shops s
   ON {haversine_sql('s.latitude', 's.longitude', 'z.lat', 'z.lon')} <= 25
 GROUP BY z.zipcode"""
+
+INCOME_VS_SHOP_COUNT_SQL = FEATURE_TABLE_SQL.replace(
+    "\nSELECT shp.z AS zipcode", ",\nft AS (SELECT shp.z AS zipcode", 1) + """),
+cnt AS (SELECT """ + zip5_sql("zipcode") + """ AS zipcode, CAST(count(*) AS DOUBLE) AS shops FROM clean_shops GROUP BY 1),
+p AS (SELECT ft.average_income AS x, cnt.shops AS y FROM ft JOIN cnt USING (zipcode)
+      WHERE ft.average_income IS NOT NULL AND NOT isnan(ft.average_income))
+SELECT count(*) AS zips,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0
+            THEN covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y)) END AS correlation,
+       avg(x) AS mean_income, avg(y) AS mean_shops
+FROM p"""
