@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ZONES = ("landing", "formatted", "trusted", "exploitation")
 
@@ -44,3 +44,15 @@ class Lake:
     def for_run(cls, spark: SparkSession, label: str) -> "Lake":
         """A new, empty lake below the checkpoint folder, for one self-contained run."""
         return cls(f"{checkpoint_root(spark)}/zonelake/{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` below the checkpoint folder and read it back, cutting its lineage.
+
+    Used where an iterative plan would otherwise repeat its inputs at every
+    step.  This runs a Spark job now, not when the result is used.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/zonelake/materialized/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -8,9 +8,11 @@ row per requested column, which bounds what gets broadcast back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonelake.lake import materialize
+
 
 def finite(c: Column) -> Column:
     """True for a non-NULL value that is neither NaN nor infinite."""
@@ -79,6 +81,73 @@ def histogram(df: DataFrame, columns: list[str], bins: int = 20) -> DataFrame:
         "feature", "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
 
 
+def exact_quantiles(
+    counts: DataFrame, group: str, probs: list[float], levels: int = 2, buckets: int = 4096,
+    stored: bool = False,
+) -> DataFrame:
+    """Exact linearly interpolated quantiles from (group, value, _c) distinct values with counts.
+
+    The p-quantile interpolates between the values at 1-based ranks
+    floor(h) and ceil(h), h = 1 + (n - 1)p.  Ranks are located without
+    sorting a group in one task: each level splits the value range that
+    holds a rank into ``buckets`` equal-width buckets, counts values per
+    bucket (at most groups x ranks x buckets rows), and keeps the bucket that
+    contains the rank.  After ``levels`` levels only the values inside the
+    chosen buckets are ordered, by a window over those few rows.  Returns
+    (group, p, q).  ``counts`` is read once per level; it is written out
+    first unless ``stored`` says it already is.
+    """
+    counts = counts.select(group, "value", "_c")
+    if not stored:
+        counts = materialize(counts, "quantile-values")
+    stats = counts.groupBy(group).agg(F.sum("_c").alias("_n"), F.min("value").alias("_lo"),
+                                      F.max("value").alias("_hi"))
+    prob = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
+    pos = stats.select(group, "_n", "_lo", "_hi", prob).withColumn(
+        "_h", F.lit(1.0) + (F.col("_n") - 1).cast("double") * F.col("p"))
+    ranks = materialize(pos.select(group, "p", "_h", F.floor("_h").alias("_a"), F.ceil("_h").alias("_b")),
+                        "quantile-ranks")
+    # Every distinct rank to locate, with the cell (bucket path) known to hold it and the count below that cell.
+    targets = (ranks.select(group, F.explode(F.array("_a", "_b")).alias("_r")).distinct()
+               .withColumn("_k", F.lit(0).cast("long")).withColumn("_below", F.lit(0).cast("long")))
+    cells = stats.select(group, F.lit(0).cast("long").alias("_k"), "_lo", "_hi")
+    cand = counts.withColumn("_k", F.lit(0).cast("long"))
+    for level in range(levels):
+        width = F.col("_hi") - F.col("_lo")
+        bucket = F.when(width > 0, F.least(F.floor((F.col("value") - F.col("_lo")) / width * F.lit(buckets)),
+                                           F.lit(buckets - 1))).otherwise(F.lit(0))
+        cand = (cand.join(F.broadcast(cells), [group, "_k"])
+                .withColumn("_k", F.col("_k") * F.lit(buckets) + bucket).drop("_lo", "_hi"))
+        sub = cand.groupBy(group, "_k").agg(F.sum("_c").alias("_cnt"), F.min("value").alias("_lo"),
+                                            F.max("value").alias("_hi"))
+        parent = F.floor(F.col("_k") / F.lit(buckets))
+        sub = sub.withColumn("_parent", parent).withColumn(
+            "_end", F.sum("_cnt").over(Window.partitionBy(group, "_parent").orderBy("_k")))
+        t, c = targets.alias("t"), sub.alias("c")
+        hit = t.join(c, (F.col(f"t.{group}").eqNullSafe(F.col(f"c.{group}"))) & (F.col("t._k") == F.col("c._parent"))
+                     & (F.col("t._r") - F.col("t._below") > F.col("c._end") - F.col("c._cnt"))
+                     & (F.col("t._r") - F.col("t._below") <= F.col("c._end")))
+        # At most (groups x ranks) rows: written out so the next level starts from a leaf, not this plan.
+        hit = materialize(hit.select(
+            F.col(f"t.{group}").alias(group), "t._r", F.col("c._k").alias("_k"),
+            (F.col("t._below") + F.col("c._end") - F.col("c._cnt")).alias("_below"), "c._lo", "c._hi"),
+            f"quantile-level{level}")
+        targets = hit.select(group, "_r", "_k", "_below")
+        cells = hit.select(group, "_k", "_lo", "_hi").distinct()
+        cand = cand.join(F.broadcast(cells.select(group, "_k")), [group, "_k"], "left_semi")
+    ordered = cand.withColumn("_end", F.sum("_c").over(Window.partitionBy(group, "_k").orderBy("value")))
+    t, c = targets.alias("t"), ordered.alias("c")
+    found = t.join(c, (F.col(f"t.{group}").eqNullSafe(F.col(f"c.{group}"))) & (F.col("t._k") == F.col("c._k"))
+                   & (F.col("t._r") - F.col("t._below") > F.col("c._end") - F.col("c._c"))
+                   & (F.col("t._r") - F.col("t._below") <= F.col("c._end"))).select(
+        F.col(f"t.{group}").alias(group), F.col("t._r").alias("_r"), F.col("c.value").alias("_v"))
+    found = materialize(found, "quantile-values-found")
+    lo = found.select(group, F.col("_r").alias("_a"), F.col("_v").alias("_xa"))
+    hi = found.select(group, F.col("_r").alias("_b"), F.col("_v").alias("_xb"))
+    q = ranks.join(lo, [group, "_a"]).join(hi, [group, "_b"])
+    return q.select(group, "p", (F.col("_xa") + (F.col("_h") - F.col("_a")) * (F.col("_xb") - F.col("_xa"))).alias("q"))
+
+
 def _whiskers(counts: DataFrame, stats: DataFrame, k: float) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     low, high = F.col("q1") - F.lit(k) * iqr, F.col("q3") + F.lit(k) * iqr
@@ -97,15 +166,18 @@ def box_summary(df: DataFrame, columns: list[str], k: float = 1.5) -> DataFrame:
     Quartiles interpolate linearly at position ``1 + (n-1)p`` of the sorted
     values.  Whiskers are the most extreme values inside
     ``[q1 - k*IQR, q3 + k*IQR]``.  Values are first reduced to distinct
-    (value, count) pairs with a map-side combine, and the quartiles are read
-    from those counts.
+    (value, count) pairs with a map-side combine; the quartiles are then
+    located by :func:`exact_quantiles`, which never orders a whole feature
+    in one task.
     """
-    counts = finite_values(df, columns).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_c"))
-    stats = counts.groupBy("feature").agg(
-        F.sum("_c").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"),
-        F.percentile(F.col("value"), [0.25, 0.5, 0.75], F.col("_c")).alias("_q"))
-    stats = stats.select("feature", "n", "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                         F.col("_q")[2].alias("q3"), "max")
+    counts = materialize(
+        finite_values(df, columns).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_c")), "box-values")
+    quartiles = exact_quantiles(counts, "feature", [0.25, 0.5, 0.75], stored=True).groupBy("feature").agg(
+        *[F.max(F.when(F.col("p") == F.lit(p), F.col("q"))).alias(name)
+          for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
+    ranges = counts.groupBy("feature").agg(F.sum("_c").alias("n"), F.min("value").alias("min"),
+                                           F.max("value").alias("max"))
+    stats = ranges.join(quartiles, "feature")
     return stats.join(_whiskers(counts, stats, k), "feature").select(*BOX_COLUMNS)
 
 
