@@ -8,12 +8,12 @@ are one-to-one and no hot ZIP lands on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonelake.functions.postcodes import zip5
 from zonelake.lake import Lake
-from zonelake.operators.ranking import pivot_ranks, top_values, top_values_wide
+from zonelake.operators.ranking import top_values, top_values_wide
 from zonelake.plans.sql_parts import CLEAN_ORDERS, CLEAN_SHOPS, LATEST_INCOME, with_ctes, zip5_sql
 from zonelake.plans.trusted import clean_orders, clean_shops
 from zonelake.sources.inputs import latest_snapshot, raw_table
@@ -57,14 +57,26 @@ def sales_features(orders: DataFrame) -> DataFrame:
     """Per ZIP key of trusted lines: three most frequent categories, mean sales and mean quantity.
 
     Categories rank by line count, ties by category in code point order with
-    NULL last.  Means skip NULLs; a NaN sale makes the mean NaN.
+    NULL last.  Means skip NULLs; a NaN sale makes the mean NaN.  One
+    aggregate per (ZIP, category) feeds both the ranking and the means, so
+    the lines are deduplicated and shuffled once.
     """
-    lines = keyed(orders)
-    top = top_values_wide(lines, ["zipcode"], "category", 3, "top_category_", keep=5)
-    means = lines.groupBy("zipcode").agg(F.avg("sales").alias("average_sales"),
-                                         F.avg("quantity").alias("average_order_quantity"))
-    return means.join(top, "zipcode", "left").select(
-        "zipcode", "top_category_1", "top_category_2", "top_category_3", "average_sales", "average_order_quantity")
+    per_category = keyed(orders).groupBy("zipcode", "category").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("sales").alias("_s"), F.count("sales").alias("_sn"),
+        F.sum("quantity").alias("_q"), F.count("quantity").alias("_qn"))
+    # Rows per ZIP are its distinct categories; both windows share one partitioning.
+    by_zip = Window.partitionBy("zipcode")
+    ranked = per_category.select(
+        "zipcode", "category",
+        F.row_number().over(by_zip.orderBy(F.col("_n").desc(), F.col("category").asc_nulls_last())).alias("_rank"),
+        *[F.sum(c).over(by_zip).alias(c) for c in ("_s", "_sn", "_q", "_qn")])
+    out = ranked.groupBy("zipcode").agg(
+        *[F.max(F.when(F.col("_rank") == i, F.col("category"))).alias(f"top_category_{i}") for i in (1, 2, 3)],
+        *[F.first(c).alias(c) for c in ("_s", "_sn", "_q", "_qn")])
+    return out.select(
+        "zipcode", "top_category_1", "top_category_2", "top_category_3",
+        F.when(F.col("_sn") > 0, F.col("_s") / F.col("_sn")).alias("average_sales"),
+        F.when(F.col("_qn") > 0, F.col("_q") / F.col("_qn")).alias("average_order_quantity"))
 
 
 def shop_type_ranks(shops: DataFrame, k: int = 5) -> DataFrame:
