@@ -57,3 +57,19 @@ def test_latest_snapshot_stream(spark, scratch):
         start_latest_snapshots(spark, source, table, checkpoint).awaitTermination()
     expected = latest_snapshots(snapshot_catalog(spark.createDataFrame(listing, schema)))
     assert sorted(rows(read_latest_snapshots(spark, table))) == sorted(rows(expected))
+
+
+def test_stream_whose_first_batch_accepts_nothing(spark, scratch):
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    schema = with_snapshot_date(STORE_ORDERS)
+    source, state, summary = (os.path.join(scratch, p) for p in ("landing", "state", "summary"))
+    checkpoint = os.path.join(scratch, "checkpoint")
+    spark.createDataFrame([_line(1, "o1", "c1", "2134", d1, country="Canada")], schema).write.partitionBy(
+        "snapshot_date").parquet(source)
+    start_trusted_orders(spark, source, state, checkpoint, summary).awaitTermination()
+    assert read_trusted_orders(spark, state).count() == 0 and read_zip_summary(spark, summary).count() == 0
+    later = [_line(2, "o2", "c2", "2134", d2)]
+    spark.createDataFrame(later, schema).write.mode("append").partitionBy("snapshot_date").parquet(source)
+    start_trusted_orders(spark, source, state, checkpoint, summary).awaitTermination()
+    assert [r["row_id"] for r in read_trusted_orders(spark, state).collect()] == [2]
+    assert rows(read_zip_summary(spark, summary)) == [("02134", 1, 1, 1, 1.0, 1)]

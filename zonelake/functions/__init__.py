@@ -7,6 +7,7 @@ from zonelake.functions.geo import (
     haversine_miles,
     mercator_latitude,
     mercator_longitude,
+    mercator_to_lonlat,
 )
 from zonelake.functions.names import sanitize_name, sanitize_names
 from zonelake.functions.postcodes import income_zip_key, zip5
@@ -19,6 +20,7 @@ __all__ = [
     "income_zip_key",
     "mercator_latitude",
     "mercator_longitude",
+    "mercator_to_lonlat",
     "parse_month_day_year",
     "sanitize_name",
     "sanitize_names",

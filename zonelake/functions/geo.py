@@ -47,3 +47,8 @@ def unit_vector(lat: Column | str, lon: Column | str) -> tuple[Column, Column, C
 def chord_for_miles(miles: float) -> float:
     """Straight-line distance between unit vectors whose arc is ``miles`` long."""
     return 2.0 * math.sin(min(math.pi, miles / EARTH_RADIUS_MILES) / 2.0)
+
+
+def mercator_to_lonlat(df, x: str = "x", y: str = "y", lon: str = "longitude", lat: str = "latitude"):
+    """Add degree columns to a DataFrame of Web Mercator points; NULL propagates, no range check."""
+    return df.withColumns({lon: mercator_longitude(x), lat: mercator_latitude(y)})

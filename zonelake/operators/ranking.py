@@ -68,3 +68,20 @@ def top_values_wide(
     if ascending:
         ranked = rank_in_group(ranked.drop("_rank"), keys, "_n", value, ascending=True, name="_rank")
     return pivot_ranks(ranked.where(F.col("_rank") <= k), keys, "_rank", value, k, prefix)
+
+
+def rerank_ascending(df: DataFrame, keys: list[str], order: str, tiebreak: str, name: str = "rank") -> DataFrame:
+    """Renumber rows within each key from least to most ``order``, ties by ``tiebreak``."""
+    return rank_in_group(df.drop(name) if name in df.columns else df, keys, order, tiebreak, ascending=True,
+                         name=name)
+
+
+def group_mean(df: DataFrame, keys: list[str], measures: list[str], prefix: str = "average_") -> DataFrame:
+    """Unweighted mean of each measure per key, ignoring NULLs (NULL when a key has none)."""
+    return df.groupBy(*keys).agg(*[F.avg(m).alias(f"{prefix}{m}") for m in measures])
+
+
+def sort_rows(df: DataFrame, by: list[str], limit: int | None = None) -> DataFrame:
+    """Global ascending sort (a range-partitioned shuffle); with ``limit``, a top-n without a full sort."""
+    ordered = df.orderBy(*[F.col(c).asc_nulls_last() for c in by])
+    return ordered.limit(limit) if limit is not None else ordered

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from zonelake.lake import Lake
 from zonelake.operators.snapshots import upsert_latest
 from zonelake.sources.inputs import raw_table, shop_features
-from zonelake.sources.tables import latest_version, read_version, write_version
+from zonelake.sources.tables import latest_version, read_latest, read_version, write_version
 
 INCOME_KEYS = ["state", "zipcode", "agi_stub"]
 SHOP_HISTORY_COLUMNS = ["objectid", "snapshot_date", "page_id", "shop", "name", "addr_postcode", "x", "y"]
@@ -42,7 +42,7 @@ def merge_snapshot(spark: SparkSession, path: str, batch: DataFrame, keys: list[
 def _merge_all(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], version: list[str]) -> DataFrame:
     for day in snapshot_dates(rows):
         merge_snapshot(spark, path, rows.where(F.col("snapshot_date") == F.lit(day)), keys, version)
-    return read_version(spark, path, latest_version(spark, path), rows.schema)
+    return read_latest(spark, path, rows.schema)
 
 
 def shop_versions(pages: DataFrame) -> DataFrame:

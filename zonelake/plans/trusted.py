@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonelake.functions.geo import mercator_latitude, mercator_longitude
@@ -233,3 +233,45 @@ SELECT l.page_id, l."index", 'no_zip_nearby' FROM located l
   LEFT JOIN best b ON l.latitude = b.latitude AND l.longitude = b.longitude
 WHERE l.latitude IS NOT NULL AND l.longitude IS NOT NULL AND l.shop IS NOT NULL AND l.name IS NOT NULL
   AND l."index" IS NOT NULL AND l.postcode IS NULL AND b.zipcode IS NULL"""
+
+
+# ---------------------------------------------------------------- data-quality summary
+
+def quarantine_summary(orders: DataFrame, pages: DataFrame, centroids: DataFrame,
+                       radius_miles: float = RADIUS_MILES) -> DataFrame:
+    """Rows kept and rejected per source and reason, with each reason's share of the source's input.
+
+    ``orders`` counts raw line occurrences, ``shops`` the latest fetch's
+    feature occurrences; ``kept`` is what the trusted tables hold, so each
+    source's percents sum to 100.
+    """
+    order_rows = orders_quarantine(orders).select("reason").unionByName(
+        clean_orders(orders).select(F.lit("kept").alias("reason")))
+    shop_rows = checked_shops(pages, centroids, radius_miles).select(
+        F.coalesce("reason", F.lit("kept")).alias("reason"))
+    counted = (order_rows.withColumn("source", F.lit("orders"))
+               .unionByName(shop_rows.withColumn("source", F.lit("shops")))
+               .groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows")))
+    total = F.sum("rows").over(Window.partitionBy("source"))
+    return counted.select("source", "reason", "rows", (F.lit(100.0) * F.col("rows") / total).alias("percent"))
+
+
+def quarantine_summary_query(spark: SparkSession, root: str) -> DataFrame:
+    return quarantine_summary(raw_table(spark, root, "store_orders"), raw_table(spark, root, "shop_pages"),
+                              raw_table(spark, root, "zip_centroids"))
+
+
+QUARANTINE_SUMMARY_SQL = with_ctes(CLEAN_ORDERS, CLEAN_SHOPS) + f""",
+rejected_orders AS ({ORDERS_QUARANTINE_SQL}),
+counted AS (
+  SELECT 'orders' AS source, reason, count(*) AS rows FROM rejected_orders GROUP BY reason
+  UNION ALL SELECT 'orders', 'kept', count(*) FROM clean_orders
+  UNION ALL SELECT 'shops', 'missing_field', count(*) FROM located
+    WHERE latitude IS NULL OR longitude IS NULL OR shop IS NULL OR name IS NULL OR "index" IS NULL
+  UNION ALL SELECT 'shops', 'no_zip_nearby', count(*) FROM located l
+    LEFT JOIN best b ON l.latitude = b.latitude AND l.longitude = b.longitude
+    WHERE l.latitude IS NOT NULL AND l.longitude IS NOT NULL AND l.shop IS NOT NULL AND l.name IS NOT NULL
+      AND l."index" IS NOT NULL AND l.postcode IS NULL AND b.zipcode IS NULL
+  UNION ALL SELECT 'shops', 'kept', count(*) FROM clean_shops)
+SELECT source, reason, rows, 100.0 * rows / sum(rows) OVER (PARTITION BY source) AS percent
+FROM counted WHERE rows > 0"""

@@ -94,6 +94,15 @@ def latest_version(spark: SparkSession, path: str, before: int | None = None) ->
 
 def read_version(spark: SparkSession, path: str, version: int, schema: T.StructType | None = None) -> DataFrame:
     """Rows of one version, without the version column."""
+    fields = [] if schema is None else [f for f in schema.fields if f.name != VERSION]
     reader = spark.read if schema is None else spark.read.schema(
-        T.StructType(list(schema.fields) + [T.StructField(VERSION, T.LongType())]))
+        T.StructType(fields + [T.StructField(VERSION, T.LongType())]))
     return reader.parquet(path).where(F.col(VERSION) == F.lit(int(version))).drop(VERSION)
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of the newest version, or an empty table of ``schema`` when none is committed yet."""
+    version = latest_version(spark, path)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return read_version(spark, path, version, schema)

@@ -9,12 +9,12 @@ as a new table version numbered by its batch id, so replays are idempotent.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from zonelake.operators.snapshots import latest_snapshots, snapshot_catalog
 from zonelake.schemas import LANDING_FILES
-from zonelake.sources.tables import latest_version, read_version, write_version
+from zonelake.sources.tables import read_latest, write_version
 
 
 def listing_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
@@ -37,6 +37,10 @@ def start_latest_snapshots(
     return writer.start()
 
 
+LATEST = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("file_id", T.LongType()),
+                       T.StructField("file_name", T.StringType()), T.StructField("snapshot_date", T.DateType())])
+
+
 def read_latest_snapshots(spark: SparkSession, table: str) -> DataFrame:
-    return read_version(spark, table, latest_version(spark, table)).select(
-        "dataset", "file_id", "file_name", F.col("snapshot_date"))
+    """The newest dated file per dataset seen so far (empty before the first dated file)."""
+    return read_latest(spark, table, LATEST).select(*LATEST.fieldNames())

@@ -16,15 +16,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from zonelake.plans.products import keyed
 from zonelake.plans.reports import zip_sales_summary
 from zonelake.plans.trusted import CLEAN_ORDER_COLUMNS, US
 from zonelake.schemas import STORE_ORDERS, with_snapshot_date
-from zonelake.sources.tables import latest_version, read_version, write_version
+from zonelake.sources.tables import latest_version, read_latest, read_version, write_version
 
 BODY = [f.name for f in STORE_ORDERS.fields if f.name != "row_id"]
+# Merged state: one row per duplicate group, customer name kept because it is part of the group.
+STATE = STORE_ORDERS
+SUMMARY = T.StructType([
+    T.StructField("zipcode", T.StringType()), T.StructField("lines", T.LongType()),
+    T.StructField("orders", T.LongType()), T.StructField("customers", T.LongType()),
+    T.StructField("total_sales", T.DoubleType()), T.StructField("total_quantity", T.LongType())])
 
 
 def accepted_groups(batch: DataFrame) -> DataFrame:
@@ -56,22 +63,23 @@ class TrustedOrdersSink:
         spark = batch.sparkSession
         groups = accepted_groups(batch)
         before = latest_version(spark, self.state_path, before=batch_id)
-        state = None if before is None else read_version(spark, self.state_path, before)
-        if state is None and batch.isEmpty():
+        state = None if before is None else read_version(spark, self.state_path, before, STATE)
+        if state is None and groups.isEmpty():
+            # Nothing accepted yet: an empty version would leave no files to read back.
             return
         write_version(merge_groups(state, groups), self.state_path, batch_id)
         if self.summary_path is not None:
             self._update_summary(spark, groups, batch_id)
 
     def _update_summary(self, spark: SparkSession, groups: DataFrame, batch_id: int) -> None:
-        current = trusted_orders(read_version(spark, self.state_path, batch_id))
+        current = trusted_orders(read_version(spark, self.state_path, batch_id, STATE))
         touched = keyed(trusted_orders(groups.select("row_id", *BODY))).select("zipcode").distinct()
         fresh = zip_sales_summary(keyed(current).join(touched, "zipcode", "left_semi"))
         before = latest_version(spark, self.summary_path, before=batch_id)
         if before is None:
             summary = fresh
         else:
-            kept = read_version(spark, self.summary_path, before).join(touched, "zipcode", "left_anti")
+            kept = read_version(spark, self.summary_path, before, SUMMARY).join(touched, "zipcode", "left_anti")
             summary = kept.unionByName(fresh)
         write_version(summary, self.summary_path, batch_id)
 
@@ -95,10 +103,10 @@ def start_trusted_orders(
 
 
 def read_trusted_orders(spark: SparkSession, state_path: str) -> DataFrame:
-    """The current trusted orders table."""
-    return trusted_orders(read_version(spark, state_path, latest_version(spark, state_path)))
+    """The current trusted orders table (empty before any line is accepted)."""
+    return trusted_orders(read_latest(spark, state_path, STATE))
 
 
 def read_zip_summary(spark: SparkSession, summary_path: str) -> DataFrame:
-    """The current per-ZIP summary."""
-    return read_version(spark, summary_path, latest_version(spark, summary_path))
+    """The current per-ZIP summary (empty before any line is accepted)."""
+    return read_latest(spark, summary_path, SUMMARY)
