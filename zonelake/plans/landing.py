@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonelake.functions.dates import first_iso_date
 from zonelake.operators.snapshots import latest_snapshots, snapshot_catalog, snapshot_retention, stale_datasets
 from zonelake.schemas import DATASETS
 from zonelake.sources.inputs import raw_table
@@ -50,8 +49,8 @@ def refresh_plan(
         F.when(F.col("stale"), F.lit("download")).otherwise(F.lit("keep")).alias("action"))
 
 
-def _type_rows(spark: SparkSession, dataset: str, schema: T.StructType, prefix: str = "") -> list[tuple]:
-    return [(dataset, prefix + f.name, f.dataType.simpleString()) for f in schema.fields]
+def _type_rows(dataset: str, schema: T.StructType) -> list[tuple]:
+    return [(dataset, f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
 def validate_snapshot_schema(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -67,10 +66,10 @@ def validate_snapshot_schema(spark: SparkSession, tables: dict[str, DataFrame])
                            T.StructField("type", T.StringType())])
     reports = None
     for dataset, df in tables.items():
-        declared = spark.createDataFrame(_type_rows(spark, dataset, DATASETS[dataset]), schema).withColumnRenamed(
+        declared = spark.createDataFrame(_type_rows(dataset, DATASETS[dataset]), schema).withColumnRenamed(
             "type", "declared_type")
         payload = T.StructType([f for f in df.schema.fields if f.name != "snapshot_date"])
-        landed = spark.createDataFrame(_type_rows(spark, dataset, payload), schema).withColumnRenamed(
+        landed = spark.createDataFrame(_type_rows(dataset, payload), schema).withColumnRenamed(
             "type", "landed_type")
         columns = declared.join(landed, ["dataset", "column_name"], "full")
         present = [f.name for f in payload.fields]
@@ -91,13 +90,6 @@ def validate_snapshot_schema(spark: SparkSession, tables: dict[str, DataFrame])
                           status.alias("status"), "rows", "nulls")
 
 
-def landing_files_from_paths(paths: DataFrame, path_col: str = "path") -> DataFrame:
-    """Date files given by path: the first ISO date in the file name, else in its folder's name."""
-    name = F.element_at(F.split(F.col(path_col), "/"), -1)
-    folder = F.element_at(F.split(F.col(path_col), "/"), -2)
-    return paths.withColumn("snapshot_date", F.coalesce(first_iso_date(name), first_iso_date(folder)))
-
-
 # ---------------------------------------------------------------- entry points
 
 STALE_AS_OF = dt.date(2026, 4, 25)

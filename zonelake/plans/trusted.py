@@ -39,6 +39,11 @@ def _dedup_body(orders: DataFrame) -> list[str]:
     return [c for c in orders.columns if c not in ("row_id", "snapshot_date")]
 
 
+def _trusted_lines(kept: DataFrame) -> DataFrame:
+    return (kept.where(F.col("postal_code").isNotNull() & F.col("sub_region").isNotNull())
+            .withColumnRenamed("postal_code", "zipcode").select(*CLEAN_ORDER_COLUMNS))
+
+
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Trusted order lines.
 
@@ -50,27 +55,50 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     """
     body = _dedup_body(orders)
     us = orders.where(F.col("country_region") == F.lit(US))
-    kept = us.groupBy(*body).agg(F.min("row_id").alias("row_id"))
-    return (kept.where(F.col("postal_code").isNotNull() & F.col("sub_region").isNotNull())
-            .withColumnRenamed("postal_code", "zipcode").select(*CLEAN_ORDER_COLUMNS))
+    return _trusted_lines(us.groupBy(*body).agg(F.min("row_id").alias("row_id")))
+
 
+def line_occurrences(orders: DataFrame) -> DataFrame:
+    """US line occurrences counted per (duplicate group, row_id): group columns, row_id, ``_n``.
 
-def orders_quarantine(orders: DataFrame) -> DataFrame:
+    Whole-row copies collapse here with a map-side combine, so neither the
+    trusted table nor the quarantine moves copies one by one.
+    """
+    body = _dedup_body(orders)
+    us = orders.where(F.col("country_region") == F.lit(US))
+    return us.groupBy(*body, "row_id").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def kept_lines(occurrences: DataFrame) -> DataFrame:
+    """The smallest row_id of each duplicate group (customer name still in the row)."""
+    body = [c for c in occurrences.columns if c not in ("row_id", "_n")]
+    return occurrences.groupBy(*body).agg(F.min("row_id").alias("row_id"))
+
+
+def clean_orders_from(kept: DataFrame) -> DataFrame:
+    """Trusted order lines from :func:`kept_lines`."""
+    return _trusted_lines(kept)
+
+
+def orders_quarantine(orders: DataFrame, occurrences: DataFrame | None = None,
+                      kept: DataFrame | None = None) -> DataFrame:
     """Every line occurrence that :func:`clean_orders` rejects, with the first rule it fails.
 
     ``not_us``, then ``duplicate`` (every occurrence of a group except one
-    with its smallest ``row_id``), then ``missing_field``.  Occurrences are
-    first counted per (group, row_id) with a map-side combine, so whole-row
-    copies never travel one by one; the group minimum is joined back on the
-    group columns (NULL-safe), a join whose one side has one row per group.
+    with its smallest ``row_id``), then ``missing_field``.  The group minimum
+    is joined back to the (group, row_id) counts on the group columns,
+    NULL-safe; one side has a single row per group, and a hot group is split
+    by adaptive skew-join handling rather than sorted in one task.
+    Pass ``occurrences`` and ``kept`` to reuse what the trusted table was
+    built from.
     """
     body = _dedup_body(orders)
+    occurrences = line_occurrences(orders) if occurrences is None else occurrences
+    kept = kept_lines(occurrences) if kept is None else kept
     not_us = orders.where(~(F.col("country_region") == F.lit(US)) | F.col("country_region").isNull()).select(
         "row_id", F.lit("not_us").alias("reason"))
-    us = orders.where(F.col("country_region") == F.lit(US))
-    per_id = us.groupBy(*body, "row_id").agg(F.count(F.lit(1)).alias("_n"))
-    keep = us.groupBy(*body).agg(F.min("row_id").alias("_keep"))
-    matched = per_id.alias("p").join(keep.alias("k"), null_safe_equal(per_id, keep, body))
+    keep = kept.withColumnRenamed("row_id", "_keep")
+    matched = occurrences.alias("p").join(keep.alias("k"), null_safe_equal(occurrences, keep, body))
     extra = F.col("p._n") - F.when(F.col("p.row_id") == F.col("k._keep"), 1).otherwise(0)
     duplicate = matched.select(F.explode(F.array_repeat(F.col("p.row_id"), extra.cast("int"))).alias("row_id"),
                                F.lit("duplicate").alias("reason"))
@@ -245,8 +273,10 @@ def quarantine_summary(orders: DataFrame, pages: DataFrame, centroids: DataFrame
     feature occurrences; ``kept`` is what the trusted tables hold, so each
     source's percents sum to 100.
     """
-    order_rows = orders_quarantine(orders).select("reason").unionByName(
-        clean_orders(orders).select(F.lit("kept").alias("reason")))
+    occurrences = line_occurrences(orders)
+    kept = kept_lines(occurrences)
+    order_rows = orders_quarantine(orders, occurrences, kept).select("reason").unionByName(
+        clean_orders_from(kept).select(F.lit("kept").alias("reason")))
     shop_rows = checked_shops(pages, centroids, radius_miles).select(
         F.coalesce("reason", F.lit("kept")).alias("reason"))
     counted = (order_rows.withColumn("source", F.lit("orders"))

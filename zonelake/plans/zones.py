@@ -20,7 +20,9 @@ from zonelake.plans.trusted import (
     CLEAN_SHOP_COLUMNS,
     check_features,
     clean_income,
-    clean_orders,
+    clean_orders_from,
+    kept_lines,
+    line_occurrences,
     locate,
     orders_quarantine,
 )
@@ -57,8 +59,15 @@ def refresh_zones(
         _store(spark, clean_income(formatted), lake.table("trusted", "income"))
     if "orders" in datasets:
         formatted = load_order_batches(spark, raw["orders"], lake)
-        _store(spark, clean_orders(formatted), lake.table("trusted", "orders"))
-        _store(spark, orders_quarantine(formatted), lake.table("quarantine", "orders"))
+        # The trusted table and the quarantine share one deduplication of the lines.
+        occurrences = line_occurrences(formatted).persist(StorageLevel.MEMORY_AND_DISK)
+        kept = kept_lines(occurrences).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _store(spark, clean_orders_from(kept), lake.table("trusted", "orders"))
+            _store(spark, orders_quarantine(formatted, occurrences, kept), lake.table("quarantine", "orders"))
+        finally:
+            kept.unpersist()
+            occurrences.unpersist()
     if "shops" in datasets:
         formatted = load_shops(spark, raw["shops"], lake)
         # Both the trusted table and the quarantine come from one pass over the checked features.
