@@ -49,8 +49,20 @@ def refresh_plan(
         F.when(F.col("stale"), F.lit("download")).otherwise(F.lit("keep")).alias("action"))
 
 
-def _type_rows(dataset: str, schema: T.StructType) -> list[tuple]:
-    return [(dataset, f.name, f.dataType.simpleString()) for f in schema.fields]
+def column_status(dataset: str, declared: T.StructType, landed: T.StructType) -> list[tuple]:
+    """(dataset, column, declared type, landed type, status) for every declared or landed column."""
+    want = {f.name: f.dataType.simpleString() for f in declared.fields}
+    have = {f.name: f.dataType.simpleString() for f in landed.fields if f.name != "snapshot_date"}
+    out = []
+    for name in list(want) + [n for n in have if n not in want]:
+        d, t = want.get(name), have.get(name)
+        status = "missing" if t is None else "unexpected" if d is None else "type_mismatch" if d != t else "ok"
+        out.append((dataset, name, d, t, status))
+    return out
+
+
+STATUS_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in
+                              ("dataset", "column_name", "declared_type", "landed_type", "status")])
 
 
 def validate_snapshot_schema(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -59,35 +71,25 @@ def validate_snapshot_schema(spark: SparkSession, tables: dict[str, DataFrame])
     One row per (dataset, snapshot_date, column) of the declared or the
     landed schema: the declared and landed types, a status (``ok``,
     ``missing``, ``unexpected`` or ``type_mismatch``), and the snapshot's
-    row and NULL counts for the column, so a landed day whose column
-    suddenly empties is visible before it is formatted.
+    row and NULL counts for the column (a missing column is all NULL), so a
+    landed day whose column suddenly empties is visible before it is
+    formatted.  The counts are one aggregate per dataset; the type check is
+    schema metadata, joined on the column name.
     """
-    schema = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("column_name", T.StringType()),
-                           T.StructField("type", T.StringType())])
     reports = None
     for dataset, df in tables.items():
-        declared = spark.createDataFrame(_type_rows(dataset, DATASETS[dataset]), schema).withColumnRenamed(
-            "type", "declared_type")
-        payload = T.StructType([f for f in df.schema.fields if f.name != "snapshot_date"])
-        landed = spark.createDataFrame(_type_rows(dataset, payload), schema).withColumnRenamed(
-            "type", "landed_type")
-        columns = declared.join(landed, ["dataset", "column_name"], "full")
-        present = [f.name for f in payload.fields]
+        statuses = column_status(dataset, DATASETS[dataset], df.schema)
+        present = set(df.columns)
+        names = [row[1] for row in statuses]
         counts = df.groupBy("snapshot_date").agg(
             F.count(F.lit(1)).alias("rows"),
-            *[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in present])
-        nulls = counts.unpivot(["snapshot_date", "rows"], present, "column_name", "nulls").withColumn(
-            "dataset", F.lit(dataset))
-        days = counts.select("snapshot_date", "rows").withColumn("dataset", F.lit(dataset))
-        part = (columns.join(days, "dataset").join(nulls.drop("rows"), ["dataset", "snapshot_date", "column_name"],
-                                                   "left"))
+            *[(F.count_if(F.col(f"`{c}`").isNull()) if c in present else F.count(F.lit(1))).alias(c)
+              for c in names])
+        nulls = counts.unpivot(["snapshot_date", "rows"], names, "column_name", "nulls")
+        part = nulls.join(F.broadcast(spark.createDataFrame(statuses, STATUS_SCHEMA)), "column_name")
         reports = part if reports is None else reports.unionByName(part)
-    status = (F.when(F.col("landed_type").isNull(), F.lit("missing"))
-              .when(F.col("declared_type").isNull(), F.lit("unexpected"))
-              .when(F.col("declared_type") != F.col("landed_type"), F.lit("type_mismatch"))
-              .otherwise(F.lit("ok")))
-    return reports.select("dataset", "snapshot_date", "column_name", "declared_type", "landed_type",
-                          status.alias("status"), "rows", "nulls")
+    return reports.select("dataset", "snapshot_date", "column_name", "declared_type", "landed_type", "status",
+                          "rows", "nulls")
 
 
 # ---------------------------------------------------------------- entry points

@@ -9,6 +9,8 @@ a second complete run rewrites the same rows: no table ever gains copies.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,10 +56,11 @@ def refresh_zones(
     if unknown:
         raise ValueError(f"unknown datasets or products: {sorted(unknown)}")
 
-    if "income" in datasets:
+    def income_branch() -> None:
         formatted = load_income(spark, raw["income"], lake)
         _store(spark, clean_income(formatted), lake.table("trusted", "income"))
-    if "orders" in datasets:
+
+    def orders_branch() -> None:
         formatted = load_order_batches(spark, raw["orders"], lake)
         # The trusted table and the quarantine share one deduplication of the lines.
         occurrences = line_occurrences(formatted).persist(StorageLevel.MEMORY_AND_DISK)
@@ -68,7 +71,8 @@ def refresh_zones(
         finally:
             kept.unpersist()
             occurrences.unpersist()
-    if "shops" in datasets:
+
+    def shops_branch() -> None:
         formatted = load_shops(spark, raw["shops"], lake)
         # Both the trusted table and the quarantine come from one pass over the checked features.
         checked = check_features(locate(formatted), places).persist(StorageLevel.MEMORY_AND_DISK)
@@ -80,16 +84,43 @@ def refresh_zones(
         finally:
             checked.unpersist()
 
+    branches = {"income": income_branch, "orders": orders_branch, "shops": shops_branch}
+    _run_concurrently([branches[d] for d in ALL_DATASETS if d in datasets])
+
     income = read_table(spark, lake.table("trusted", "income"))
     shops = read_table(spark, lake.table("trusted", "shops"))
+    steps = []
     if "map" in products:
-        _store(spark, map_table(income, shops), lake.table("exploitation", "map"))
+        steps.append(lambda: _store(spark, map_table(income, shops), lake.table("exploitation", "map")))
     if "features" in products:
         orders = read_table(spark, lake.table("trusted", "orders"))
-        return _store(spark, feature_table(income, orders, shops), lake.table("exploitation", "features"))
+        steps.append(lambda: _store(spark, feature_table(income, orders, shops),
+                                    lake.table("exploitation", "features")))
+    _run_concurrently(steps)
+    if "features" in products:
+        return read_table(spark, lake.table("exploitation", "features"))
     return None
 
 
+def _run_concurrently(steps: list) -> None:
+    """Run independent steps as concurrent Spark jobs; the first failure is raised after all finish.
+
+    The steps write different tables from different inputs, so their jobs
+    can share the executors: one step's small stages no longer leave the
+    cluster idle while it waits.
+    """
+    if len(steps) <= 1:
+        for step in steps:
+            step()
+        return
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        errors = [f.exception() for f in futures]
+    for error in errors:
+        if error is not None:
+            raise error
+
+
 def refresh_zones_job(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     """Refresh every dataset and both products from the raw tables in ``root``; return the feature table."""
     lake = lake or Lake.for_run(spark, "refresh_zones")
