@@ -38,7 +38,7 @@ def zip_sales_summary(orders: DataFrame) -> DataFrame:
         F.sum("quantity").alias("total_quantity"))
 
 
-def approx_distinct_customers_per_zip(orders: DataFrame, lg_nom_entries: int = 12) -> DataFrame:
+def approx_distinct_customers_per_zip(orders: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
     """Per ZIP key: exact line count and an estimate of distinct customers.
 
     A theta sketch per ZIP is exact below ``2**lg_nom_entries`` distinct
