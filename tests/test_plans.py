@@ -9,7 +9,7 @@ from zonelake.plans import history, landing, products, profiles, reports, truste
 from zonelake.sources.snapshots import read_snapshot, write_snapshot
 
 QUERIES = [
-    products.sales_features_query, products.feature_table_reference_order_query, products.category_ranks_query,
+    products.sales_features_query, products.feature_table_ascending_shops_query, products.category_ranks_query,
     products.shop_type_ranks_query, trusted.shop_points_query, trusted.nearest_zip_query,
     trusted.quarantine_summary_query, history.shop_changes_between_snapshots_query,
     landing.snapshot_catalog_query, landing.latest_snapshots_query, landing.snapshot_retention_query,

@@ -1,4 +1,4 @@
-"""Every query with a DuckDB reference statement, on the odd tables and at two scale factors."""
+"""Every query with a DuckDB statement of its expected result, on the odd tables and at sf0.01."""
 
 import os
 
@@ -11,8 +11,8 @@ CASES = {
     "map_table": (products.map_table_job, products.MAP_TABLE_SQL),
     "sales_features": (products.sales_features_query, products.SALES_FEATURES_SQL),
     "feature_table": (products.feature_table_job, products.FEATURE_TABLE_SQL),
-    "feature_table_reference_order": (products.feature_table_reference_order_query,
-                                      products.FEATURE_TABLE_REFERENCE_ORDER_SQL),
+    "feature_table_ascending_shops": (products.feature_table_ascending_shops_query,
+                                      products.FEATURE_TABLE_ASCENDING_SHOPS_SQL),
     "category_ranks": (products.category_ranks_query, products.CATEGORY_RANKS_SQL),
     "shop_type_ranks": (products.shop_type_ranks_query, products.SHOP_TYPE_RANKS_SQL),
     "refresh_zones": (zones.refresh_zones_job, products.FEATURE_TABLE_SQL),
@@ -59,7 +59,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference(spark, data_dir, folder, name):
+def test_query_matches_expected_statement(spark, data_dir, folder, name):
     fn, sql = CASES[name]
     sf_dir = os.path.join(data_dir, folder)
     assert_same_rows(rows(fn(spark, sf_dir)), duck(sql, sf_dir))

@@ -103,7 +103,7 @@ def shop_changes_between_snapshots_query(spark: SparkSession, root: str) -> Data
     return shop_changes(raw_table(spark, root, "shop_pages"))
 
 
-# ---------------------------------------------------------------- reference statements (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB statements
 
 MERGE_INCOME_SNAPSHOTS_SQL = """
 SELECT DISTINCT * FROM zip_income

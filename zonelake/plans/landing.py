@@ -123,7 +123,7 @@ def validate_snapshot_schema_query(spark: SparkSession, root: str) -> DataFrame:
     return validate_snapshot_schema(spark, {d: raw_table(spark, root, d) for d in DATASETS})
 
 
-# ---------------------------------------------------------------- reference statements (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB statements
 
 _DATE = ("try_strptime(nullif(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), ''), '%Y-%m-%d')"
          "::DATE")

@@ -89,7 +89,7 @@ def top_shops(shops: DataFrame, ascending: bool = False) -> DataFrame:
     """Five most common shop types per ZIP key as ``top_shop_1..5``.
 
     With ``ascending=True`` the same five are listed from least to most
-    frequent (the ordering the original feature table used).
+    frequent, for readers that expect that listing.
     """
     return top_values_wide(keyed(shops), ["zipcode"], "shop", 5, "top_shop_", ascending=ascending)
 
@@ -135,7 +135,7 @@ def feature_table_job(spark: SparkSession, root: str, lake: Lake | None = None)
     return read_table(spark, path, df.schema)
 
 
-def feature_table_reference_order_query(spark: SparkSession, root: str) -> DataFrame:
+def feature_table_ascending_shops_query(spark: SparkSession, root: str) -> DataFrame:
     """The feature table with the five kept shop types listed from least to most frequent."""
     return feature_table(*_inputs(spark, root), shops_ascending=True)
 
@@ -153,7 +153,7 @@ def shop_type_ranks_query(spark: SparkSession, root: str) -> DataFrame:
     return shop_type_ranks(shops)
 
 
-# ---------------------------------------------------------------- reference statements (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB statements
 
 SALES_FEATURES_BODY = f"""keyed_orders AS (SELECT {zip5_sql('zipcode')} AS z, * EXCLUDE (zipcode) FROM clean_orders),
 cat AS (
@@ -183,7 +183,7 @@ FROM shp LEFT JOIN inc USING (z) LEFT JOIN cat USING (z) LEFT JOIN sal USING (z)
 
 
 FEATURE_TABLE_SQL = _feature_table_sql(ascending=False)
-FEATURE_TABLE_REFERENCE_ORDER_SQL = _feature_table_sql(ascending=True)
+FEATURE_TABLE_ASCENDING_SHOPS_SQL = _feature_table_sql(ascending=True)
 
 MAP_TABLE_SQL = with_ctes(LATEST_INCOME, CLEAN_SHOPS) + f"""
 SELECT {zip5_sql('i.zipcode')} AS zipcode, i.total_income AS avg_income_per_zipcode, s.latitude, s.longitude

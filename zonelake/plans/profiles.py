@@ -57,7 +57,7 @@ def approx_column_profile_query(spark: SparkSession, root: str) -> DataFrame:
     return profiling.column_profile(_orders(spark, root), approximate=True)
 
 
-# ---------------------------------------------------------------- reference statements (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB statements
 
 _FINITE = "value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value)"
 

@@ -288,7 +288,7 @@ def income_vs_shop_count_query(spark: SparkSession, root: str) -> DataFrame:
     return income_vs_shop_count(feature_table(income, orders, shops), shops)
 
 
-# ---------------------------------------------------------------- reference statements (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB statements
 
 _USABLE_SALES = "CASE WHEN NOT isnan(sales) THEN sales END"
 

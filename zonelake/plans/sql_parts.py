@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference statements that the tests compare the jobs with.
+"""Shared pieces of the DuckDB statements of expected results that the tests compare the jobs with.
 
 Each statement reads the raw tables as views named ``store_orders``,
 ``zip_income``, ``shop_pages``, ``zip_centroids`` and ``landing_files``, and

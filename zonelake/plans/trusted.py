@@ -222,7 +222,7 @@ def shops_quarantine_job(spark: SparkSession, root: str, lake: Lake | None = Non
     return _written(spark, rejected, lake.table("quarantine", "shops"))
 
 
-# ---------------------------------------------------------------- reference statements (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB statements
 
 
 _ORDER_BODY = ("order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment, country_region, "
