@@ -187,3 +187,13 @@ def test_upsert_is_idempotent_and_never_rolls_back(spark):
     assert sorted(rows(merged)) == want
     assert sorted(rows(upsert_latest(merged, new, ["k"], ["d"]))) == want
     assert sorted(rows(upsert_latest(merged, old, ["k"], ["d"]))) == want
+
+
+def test_copied_places_broadcast_only_under_the_bound(spark):
+    pts = spark.createDataFrame([(1, 40.0, -100.0)], "id long, latitude double, longitude double")
+    plc = spark.createDataFrame([("a", 40.1, -100.0), ("b", 40.2, -100.0)], "zipcode string, lat double, lon double")
+    small = radius_pairs(pts, plc, 25.0)._jdf.queryExecution().executedPlan().toString()
+    large = radius_pairs(pts, plc, 25.0, broadcast_rows=10)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large
+    assert sorted(r["zipcode"] for r in radius_pairs(pts, plc, 25.0, broadcast_rows=10).collect()) == ["a", "b"]

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from zonelake.functions.geo import chord_for_miles, haversine_miles, unit_vector
 
 _NEIGHBOURS = list(itertools.product((-1, 0, 1), repeat=3))
+# Largest number of copied place rows (places x 27 cells) sent to every executor; beyond it the join shuffles.
+BROADCAST_PLACE_ROWS = 2_000_000
 
 
 def _cells(lat: str, lon: str, side: float) -> list:
@@ -29,11 +31,15 @@ def radius_pairs(
     points: DataFrame, places: DataFrame, radius_miles: float,
     point_lat: str = "latitude", point_lon: str = "longitude",
     place_lat: str = "lat", place_lon: str = "lon", distance: str = "miles",
+    broadcast_rows: int = BROADCAST_PLACE_ROWS,
 ) -> DataFrame:
     """Every (point, place) pair at most ``radius_miles`` apart, with the distance.
 
     Column names of the two inputs must not overlap.  Points with a NULL
-    coordinate match nothing.
+    coordinate match nothing.  The copied places are broadcast only when
+    their count (places are counted once, a small job) times 27 is at most
+    ``broadcast_rows``; otherwise both sides are shuffled on the cell and a
+    crowded cell is split by adaptive skew handling.
     """
     side = chord_for_miles(radius_miles) * (1.0 + 1e-9)
     pts = points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull()).select(
@@ -49,6 +55,7 @@ def radius_pairs(
                       "_cz": F.col("_cz") + F.col("_dz")})
         .drop("_dx", "_dy", "_dz")
     )
+    plc = F.broadcast(plc) if places.count() * len(_NEIGHBOURS) <= broadcast_rows else plc.hint("merge")
     joined = pts.join(plc, ["_cx", "_cy", "_cz"], "inner").drop("_cx", "_cy", "_cz")
     return joined.withColumn(
         distance, haversine_miles(point_lat, point_lon, place_lat, place_lon)
