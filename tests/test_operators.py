@@ -4,7 +4,6 @@ import math
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from zonelake.operators.nearest import impute_nearest, nearest_place, radius_pairs
 from zonelake.operators.profiling import (

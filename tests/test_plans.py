@@ -45,8 +45,6 @@ def test_latest_snapshot_reads_one_partition(spark, scratch):
 
 
 def test_schema_report_flags_drift(spark):
-    from pyspark.sql import functions as F
-
     from zonelake.plans.landing import validate_snapshot_schema
     from zonelake.schemas import ZIP_INCOME
 

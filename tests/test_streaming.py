@@ -1,7 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from zonelake.plans.reports import zip_sales_summary
 from zonelake.plans.trusted import clean_orders
