@@ -58,16 +58,28 @@ class TrustedOrdersSink:
     def __init__(self, state_path: str, summary_path: str | None = None):
         self.state_path = state_path
         self.summary_path = summary_path
+        # Last version written by this run; a restarted query starts empty and lists the table once.
+        self._written: dict[str, int] = {}
+
+    def _version_before(self, spark: SparkSession, path: str, batch_id: int) -> int | None:
+        known = self._written.get(path)
+        if known is not None and known < batch_id:
+            return known
+        return latest_version(spark, path, before=batch_id)
+
+    def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
+        write_version(df, path, batch_id)
+        self._written[path] = batch_id
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         groups = accepted_groups(batch)
-        before = latest_version(spark, self.state_path, before=batch_id)
+        before = self._version_before(spark, self.state_path, batch_id)
         state = None if before is None else read_version(spark, self.state_path, before, STATE)
         if state is None and groups.isEmpty():
             # Nothing accepted yet: an empty version would leave no files to read back.
             return
-        write_version(merge_groups(state, groups), self.state_path, batch_id)
+        self._write(merge_groups(state, groups), self.state_path, batch_id)
         if self.summary_path is not None:
             self._update_summary(spark, groups, batch_id)
 
@@ -75,13 +87,13 @@ class TrustedOrdersSink:
         current = trusted_orders(read_version(spark, self.state_path, batch_id, STATE))
         touched = keyed(trusted_orders(groups.select("row_id", *BODY))).select("zipcode").distinct()
         fresh = zip_sales_summary(keyed(current).join(touched, "zipcode", "left_semi"))
-        before = latest_version(spark, self.summary_path, before=batch_id)
+        before = self._version_before(spark, self.summary_path, batch_id)
         if before is None:
             summary = fresh
         else:
             kept = read_version(spark, self.summary_path, before, SUMMARY).join(touched, "zipcode", "left_anti")
             summary = kept.unionByName(fresh)
-        write_version(summary, self.summary_path, batch_id)
+        self._write(summary, self.summary_path, batch_id)
 
 
 def order_batches(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
