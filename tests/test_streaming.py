@@ -72,3 +72,25 @@ def test_stream_whose_first_batch_accepts_nothing(spark, scratch):
     start_trusted_orders(spark, source, state, checkpoint, summary).awaitTermination()
     assert [r["row_id"] for r in read_trusted_orders(spark, state).collect()] == [2]
     assert rows(read_zip_summary(spark, summary)) == [("02134", 1, 1, 1, 1.0, 1)]
+
+
+def test_compaction_does_not_change_the_result(spark, scratch):
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3, 4)]
+    lines = [
+        [_line(10, "o1", "c1", "2134", days[0]), _line(11, "o2", "c2", "2134", days[0])],
+        [_line(5, "o1", "c1", "2134", days[1]), _line(12, "o3", "c3", "99", days[1], country="Mexico")],
+        [_line(13, "o4", "c4", "10001", days[2]), _line(13, "o4", "c4", "10001", days[2])],
+        [_line(3, "o2", "c2", "2134", days[3]), _line(14, "o5", "c5", "10001", days[3], sub=None)],
+    ]
+    schema = with_snapshot_date(STORE_ORDERS)
+    everything = spark.createDataFrame([r for b in lines for r in b], schema)
+    for every in (1, 2):
+        base = os.path.join(scratch, f"every{every}")
+        source, state, summary = (os.path.join(base, p) for p in ("landing", "state", "summary"))
+        for batch in lines:
+            spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").partitionBy(
+                "snapshot_date").parquet(source)
+            start_trusted_orders(spark, source, state, os.path.join(base, "checkpoint"), summary,
+                                 compact_every=every).awaitTermination()
+        assert_same_rows(rows(read_trusted_orders(spark, state)), rows(clean_orders(everything)))
+        assert_same_rows(rows(read_zip_summary(spark, summary)), rows(zip_sales_summary(clean_orders(everything))))

@@ -1,19 +1,27 @@
 """Trusted order lines maintained from a stream of landed order batches.
 
-The stream's ``foreachBatch`` sink merges each micro-batch into the trusted
-table.  The table itself is the state: every micro-batch writes a new
-version numbered by its batch id (see :func:`zonelake.sources.tables.write_version`),
-built from the version before it.  When a restarted query replays its last
-batch, the same version is rebuilt from the same inputs and replaces the
-earlier attempt, so the final table is exactly-once.
-
-The merged state keeps ``customer_name`` because it is part of the
-duplicate rule; :func:`trusted_orders` drops it.  The per-ZIP summary is
-updated incrementally: only ZIPs touched by a micro-batch are recomputed.
+The stream's ``foreachBatch`` sink keeps the trusted state as a compacted
+base plus one delta per micro-batch:
+
+* every micro-batch writes only its own accepted duplicate groups, as the
+  partition ``batch=<id>`` of the deltas (dynamic partition overwrite, so a
+  replayed batch replaces its delta instead of adding to it);
+* every ``compact_every`` batches the base and the newer deltas are merged
+  into a new base version (see :func:`zonelake.sources.tables.write_version`);
+* readers merge the newest base with the deltas after it, keeping each
+  group's smallest row id, the same rule a batch job applies.
+
+A micro-batch therefore writes in proportion to its own size, and a
+restarted query that replays its last batch rebuilds exactly the same files:
+the final table is exactly-once.  The merged state keeps ``customer_name``
+because it is part of the duplicate rule; :func:`trusted_orders` drops it.
+The per-ZIP summary is updated incrementally: only ZIPs touched by a
+micro-batch are recomputed.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,11 +31,12 @@ from zonelake.plans.products import keyed
 from zonelake.plans.reports import zip_sales_summary
 from zonelake.plans.trusted import CLEAN_ORDER_COLUMNS, US
 from zonelake.schemas import STORE_ORDERS, with_snapshot_date
-from zonelake.sources.tables import latest_version, read_latest, read_version, write_version
+from zonelake.sources.tables import latest_version, overwrite_partitions, read_latest, read_version, write_version
 
 BODY = [f.name for f in STORE_ORDERS.fields if f.name != "row_id"]
 # Merged state: one row per duplicate group, customer name kept because it is part of the group.
 STATE = STORE_ORDERS
+DELTA = T.StructType(list(STATE.fields) + [T.StructField("batch", T.LongType())])
 SUMMARY = T.StructType([
     T.StructField("zipcode", T.StringType()), T.StructField("lines", T.LongType()),
     T.StructField("orders", T.LongType()), T.StructField("customers", T.LongType()),
@@ -52,13 +61,43 @@ def trusted_orders(state: DataFrame) -> DataFrame:
     return state.withColumnRenamed("postal_code", "zipcode").select(*CLEAN_ORDER_COLUMNS)
 
 
+def _deltas(state_path: str) -> str:
+    return f"{state_path}/deltas"
+
+
+def _base(state_path: str) -> str:
+    return f"{state_path}/base"
+
+
+def merged_state(spark: SparkSession, state_path: str, upto: int | None = None) -> DataFrame:
+    """The state after batch ``upto`` (default: everything stored): newest base merged with later deltas."""
+    limit = None if upto is None else upto + 1
+    base_version = latest_version(spark, _base(state_path), before=limit)
+    parts = [] if base_version is None else [read_version(spark, _base(state_path), base_version, STATE)]
+    try:
+        deltas = spark.read.schema(DELTA).parquet(_deltas(state_path))
+    except AnalysisException:
+        deltas = None
+    if deltas is not None:
+        if base_version is not None:
+            deltas = deltas.where(F.col("batch") > F.lit(base_version))
+        if upto is not None:
+            deltas = deltas.where(F.col("batch") <= F.lit(upto))
+        parts.append(deltas.drop("batch"))
+    if not parts:
+        return spark.createDataFrame([], STATE)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return merge_groups(None, rows)
+
+
 class TrustedOrdersSink:
     """``foreachBatch`` function maintaining the trusted state (and optionally the ZIP summary)."""
 
-    def __init__(self, state_path: str, summary_path: str | None = None):
+    def __init__(self, state_path: str, summary_path: str | None = None, compact_every: int = 8):
         self.state_path = state_path
         self.summary_path = summary_path
-        # Last version written by this run; a restarted query starts empty and lists the table once.
+        self.compact_every = compact_every
+        # Last version written by this run; a restarted query starts empty and lists the tables once.
         self._written: dict[str, int] = {}
 
     def _version_before(self, spark: SparkSession, path: str, batch_id: int) -> int | None:
@@ -73,20 +112,19 @@ class TrustedOrdersSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        groups = accepted_groups(batch)
-        before = self._version_before(spark, self.state_path, batch_id)
-        state = None if before is None else read_version(spark, self.state_path, before, STATE)
-        if state is None and groups.isEmpty():
-            # Nothing accepted yet: an empty version would leave no files to read back.
-            return
-        self._write(merge_groups(state, groups), self.state_path, batch_id)
+        groups = accepted_groups(batch).select("row_id", *BODY)
+        overwrite_partitions(groups.withColumn("batch", F.lit(int(batch_id)).cast("long")),
+                             _deltas(self.state_path), ["batch"])
+        base = self._version_before(spark, _base(self.state_path), batch_id)
+        if batch_id - (-1 if base is None else base) >= self.compact_every:
+            self._write(merged_state(spark, self.state_path, upto=batch_id), _base(self.state_path), batch_id)
         if self.summary_path is not None:
             self._update_summary(spark, groups, batch_id)
 
     def _update_summary(self, spark: SparkSession, groups: DataFrame, batch_id: int) -> None:
-        current = trusted_orders(read_version(spark, self.state_path, batch_id, STATE))
-        touched = keyed(trusted_orders(groups.select("row_id", *BODY))).select("zipcode").distinct()
-        fresh = zip_sales_summary(keyed(current).join(touched, "zipcode", "left_semi"))
+        touched = keyed(trusted_orders(groups)).select("zipcode").distinct()
+        current = keyed(trusted_orders(merged_state(spark, self.state_path, upto=batch_id)))
+        fresh = zip_sales_summary(current.join(touched, "zipcode", "left_semi"))
         before = self._version_before(spark, self.summary_path, batch_id)
         if before is None:
             summary = fresh
@@ -104,11 +142,11 @@ def order_batches(spark: SparkSession, source: str, files_per_trigger: int = 1)
 
 def start_trusted_orders(
     spark: SparkSession, source: str, state_path: str, checkpoint: str, summary_path: str | None = None,
-    files_per_trigger: int = 1, available_now: bool = True,
+    files_per_trigger: int = 1, available_now: bool = True, compact_every: int = 8,
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes what has landed and stops."""
     writer = (order_batches(spark, source, files_per_trigger).writeStream
-              .foreachBatch(TrustedOrdersSink(state_path, summary_path))
+              .foreachBatch(TrustedOrdersSink(state_path, summary_path, compact_every))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -116,7 +154,7 @@ def start_trusted_orders(
 
 def read_trusted_orders(spark: SparkSession, state_path: str) -> DataFrame:
     """The current trusted orders table (empty before any line is accepted)."""
-    return trusted_orders(read_latest(spark, state_path, STATE))
+    return trusted_orders(merged_state(spark, state_path))
 
 
 def read_zip_summary(spark: SparkSession, summary_path: str) -> DataFrame:
