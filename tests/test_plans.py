@@ -59,3 +59,21 @@ def test_schema_report_flags_drift(spark):
     assert report["wages_amount"] == ("missing", 1) and report["interest_amount"] == ("missing", 1)
     assert report["extra"] == ("unexpected", 0) and report["state"] == ("ok", 0)
     assert len(report) == len(ZIP_INCOME.fields) + 1
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_dir):
+    from tests.helpers import assert_same_rows, rows
+
+    sf_dir = os.path.join(data_dir, "sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([rows(products.feature_table_ascending_shops_query(spark, sf_dir)),
+                            rows(trusted.quarantine_summary_query(spark, sf_dir)),
+                            rows(profiles.box_summary_query(spark, sf_dir))])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for a, b in zip(*results):
+        assert_same_rows(a, b)

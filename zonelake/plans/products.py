@@ -35,7 +35,10 @@ def map_table(income: DataFrame, shops: DataFrame) -> DataFrame:
 
     ``avg_income_per_zipcode`` is that income row's total income, carried as
     it is (not averaged), so a ZIP with m income rows and n shops gives m*n
-    rows.  NULL keys never match.
+    rows.  NULL keys never match.  The income side holds a handful of rows
+    per ZIP (one per bracket), so a ZIP with many shops is a skewed
+    partition on one side only: AQE broadcasts the income side when it is
+    small, and otherwise splits the hot shop partition against it.
     """
     inc = keyed(latest_snapshot(income)).select("zipcode", F.col("total_income").alias("avg_income_per_zipcode"))
     pts = keyed(shops).select("zipcode", "latitude", "longitude")
