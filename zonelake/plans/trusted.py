@@ -305,3 +305,51 @@ counted AS (
   UNION ALL SELECT 'shops', 'kept', count(*) FROM clean_shops)
 SELECT source, reason, rows, 100.0 * rows / sum(rows) OVER (PARTITION BY source) AS percent
 FROM counted WHERE rows > 0"""
+
+
+def quarantine_by_batch(orders: DataFrame) -> DataFrame:
+    """Order-line occurrences per landed batch and outcome: kept, not_us, duplicate or missing_field.
+
+    The rules are those of :func:`orders_quarantine`; of the occurrences of
+    one duplicate group the kept one has the smallest row id and, among
+    equal ids, the earliest batch, so a batch that only re-delivers lines
+    shows them as duplicates.  Each batch's rows sum to its line count.
+    Occurrences are counted per (group, row_id, batch) with a map-side
+    combine; the group's kept occurrence is joined back NULL-safe.
+    """
+    body = _dedup_body(orders)
+    us = F.col("country_region") == F.lit(US)
+    not_us = orders.where(~us | F.col("country_region").isNull()).groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("rows")).withColumn("reason", F.lit("not_us"))
+    occurrences = orders.where(us).groupBy(*body, "row_id", "snapshot_date").agg(F.count(F.lit(1)).alias("_n"))
+    keep = occurrences.groupBy(*body).agg(F.min(F.struct("row_id", "snapshot_date")).alias("_keep"))
+    matched = occurrences.alias("p").join(keep.alias("k"), null_safe_equal(occurrences, keep, body))
+    is_kept = ((F.col("p.row_id") == F.col("k._keep.row_id"))
+               & (F.col("p.snapshot_date") == F.col("k._keep.snapshot_date"))).cast("long")
+    complete = F.col("p.postal_code").isNotNull() & F.col("p.sub_region").isNotNull()
+    outcomes = matched.groupBy(F.col("p.snapshot_date").alias("snapshot_date")).agg(
+        F.sum(F.col("p._n") - is_kept).alias("duplicate"),
+        F.sum(F.when(complete, is_kept).otherwise(0)).alias("kept"),
+        F.sum(F.when(~complete, is_kept).otherwise(0)).alias("missing_field"))
+    counted = outcomes.unpivot(["snapshot_date"], ["kept", "duplicate", "missing_field"], "reason", "rows")
+    return counted.unionByName(not_us.select("snapshot_date", "reason", "rows")).where(
+        F.col("rows") > 0).select("snapshot_date", "reason", F.col("rows").cast("long"))
+
+
+def quarantine_by_batch_query(spark: SparkSession, root: str) -> DataFrame:
+    return quarantine_by_batch(raw_table(spark, root, "store_orders"))
+
+
+QUARANTINE_BY_BATCH_SQL = f"""
+WITH us AS (
+  SELECT *, row_number() OVER (PARTITION BY {_ORDER_BODY} ORDER BY row_id, snapshot_date) AS rn
+  FROM store_orders WHERE country_region = 'United States of America')
+SELECT snapshot_date, reason, count(*) AS rows FROM (
+  SELECT snapshot_date, 'not_us' AS reason FROM store_orders
+  WHERE country_region IS DISTINCT FROM 'United States of America'
+  UNION ALL
+  SELECT snapshot_date, CASE WHEN rn > 1 THEN 'duplicate'
+                             WHEN postal_code IS NULL OR sub_region IS NULL THEN 'missing_field'
+                             ELSE 'kept' END
+  FROM us)
+GROUP BY snapshot_date, reason"""
