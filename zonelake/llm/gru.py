@@ -18,7 +18,7 @@ import numpy as np
 CLASSES, CLASS_SIZE = 32, 32
 SIZE = CLASSES * CLASS_SIZE
 INPUT, HIDDEN = 16, 16
-WINDOW = 20
+WINDOW = 32
 LANES = 384
 FULL = WINDOW * LANES
 RATE, CLIP = 0.005, 1.0
@@ -95,11 +95,15 @@ def _run(w: dict[str, np.ndarray], words: np.ndarray, state: np.ndarray) -> tupl
     keep = (words != 0)[:, :, None].astype(np.float32)
     before, states = np.empty((steps, width, HIDDEN), np.float32), np.empty((steps, width, HIDDEN), np.float32)
     opened, fresh, inner = np.empty((steps, width, 2 * HIDDEN), np.float32), np.empty_like(states), np.empty_like(states)
+    recurrent = np.concatenate((w["u"], w["un"]), axis=1)
+    begins = (words == 0).any(axis=1)
     for t in range(steps):
-        state = state * keep[t]
+        if begins[t]:
+            state = state * keep[t]
         before[t] = state
-        rz = 1 / (1 + np.exp(-(gates[t, :, :2 * HIDDEN] + state @ w["u"])))
-        inner[t] = state @ w["un"]
+        carried = state @ recurrent
+        rz = 1 / (1 + np.exp(-(gates[t, :, :2 * HIDDEN] + carried[:, :2 * HIDDEN])))
+        inner[t] = carried[:, 2 * HIDDEN:]
         new = np.tanh(gates[t, :, 2 * HIDDEN:] + rz[:, :HIDDEN] * inner[t])
         state = new + rz[:, HIDDEN:] * (state - new)
         opened[t], fresh[t], states[t] = rz, new, state
@@ -172,6 +176,8 @@ class Trainer:
         back = back.reshape(states.shape)
         gates, candidate = np.empty((*words.shape, 3 * HIDDEN), np.float32), np.empty_like(states)
         later = np.zeros_like(state)
+        recurrent = np.concatenate((w["u"], w["un"]), axis=1).T
+        through = np.empty((words.shape[1], 3 * HIDDEN), np.float32)
         for t in range(len(words) - 1, -1, -1):
             r, z, n = opened[t, :, :HIDDEN], opened[t, :, HIDDEN:], fresh[t]
             d = back[t] + later
@@ -180,7 +186,8 @@ class Trainer:
             gates[t, :, HIDDEN:2 * HIDDEN] = d * (before[t] - n) * z * (1 - z)
             gates[t, :, 2 * HIDDEN:] = dn
             candidate[t] = dn * r
-            later = (d * z + gates[t, :, :2 * HIDDEN] @ w["u"].T + candidate[t] @ w["un"].T) * keep[t]
+            through[:, :2 * HIDDEN], through[:, 2 * HIDDEN:] = gates[t, :, :2 * HIDDEN], candidate[t]
+            later = (d * z + through @ recurrent) * keep[t]
         gates, past = gates.reshape(-1, 3 * HIDDEN), before.reshape(-1, HIDDEN)
         grads |= {"u": past.T @ gates[:, :2 * HIDDEN], "un": past.T @ candidate.reshape(-1, HIDDEN), "b": gates.sum(axis=0),
                   "wx": w["embed"][words.ravel()].T @ gates}

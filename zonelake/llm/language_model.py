@@ -57,6 +57,22 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(_count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int = SHARED_WORDS) -> list[tuple[str, int]]:
+    """At most ``most`` words, none less frequent than a word left out, most frequent first.
+
+    Words are first counted by size class, so that no task sends more than it has of them.
+    """
+    level = F.floor(F.log2("n") * 16)
+    held, least = 0, None
+    for size, n in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        held += n
+        if held > most:
+            break
+        least = size
+    chosen = counts.where(level >= least).collect() if least is not None else []
+    return sorted(map(tuple, chosen), key=lambda pair: (-pair[1], pair[0]))
+
+
 class Vocabulary:
     """The most frequent words with their counts, the recurrent model's among them, and the totals."""
 
@@ -163,8 +179,8 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     training = named.where(~held_out(F.col("id")))
     counts = materialize(token_counts(training.select("text")), "token-counts")
     total = counts.agg(F.sum("n"), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).collect()
-    vocabulary = context.broadcast(Vocabulary([tuple(r) for r in top], total[0] or 0, total[1]))
+    top = frequent_words(counts)
+    vocabulary = context.broadcast(Vocabulary(top, total[0] or 0, total[1]))
     shares = training.select("text", F.pmod(F.xxhash64("id"), F.lit(16)).alias("share"))
     weights = context.broadcast(train_model(shares, vocabulary))
 

@@ -108,21 +108,16 @@ class Tagger:
             np.add.at(grads["wx"][s], kept["x"][:, s].ravel(), back[:, s].reshape(-1, 4 * HIDDEN))
         return float(total.sum() - gold) / width, {k: g / width for k, g in grads.items()}
 
-    def fit(self, x: np.ndarray, y: np.ndarray, passes: int = 6, batch: int = 64, rate: float = 0.01, seed: int = 5) -> float:
-        """Adam over windows x steps arrays; returns the last pass's mean loss."""
-        random, mean, square, step, loss = np.random.default_rng(seed), {}, {}, 0, 0.0
-        for _ in range(passes):
-            order, losses = random.permutation(len(x)), []
-            for k in range(0, len(order), batch):
-                mine = order[k:k + batch]
-                loss, grads = self.gradients(x[mine].T, y[mine].T)
-                losses.append(loss)
-                size = np.sqrt(sum(float((g * g).sum()) for g in grads.values()))
-                step += 1
-                for name, g in grads.items():
-                    g = g * min(1.0, 5.0 / max(size, 1e-9))
-                    mean[name] = 0.9 * mean.get(name, 0) + 0.1 * g
-                    square[name] = 0.99 * square.get(name, 0) + 0.01 * g * g
-                    self.w[name] -= (rate * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
-            loss = float(np.mean(losses))
-        return loss
+    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 240, batch: int = 64, rate: float = 0.01, seed: int = 5) -> None:
+        """Adam over windows x steps arrays; as many batches however few windows there are."""
+        random, mean, square = np.random.default_rng(seed), {}, {}
+        order = np.concatenate([random.permutation(len(x)) for _ in range(-(-steps * batch // len(x)))])
+        for step in range(1, steps + 1):
+            mine = order[(step - 1) * batch:step * batch]
+            grads = self.gradients(x[mine].T, y[mine].T)[1]
+            size = np.sqrt(sum(float((g * g).sum()) for g in grads.values()))
+            for name, g in grads.items():
+                g = g * min(1.0, 5.0 / max(size, 1e-9))
+                mean[name] = 0.9 * mean.get(name, 0) + 0.1 * g
+                square[name] = 0.99 * square.get(name, 0) + 0.01 * g * g
+                self.w[name] -= (rate * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
