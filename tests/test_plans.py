@@ -54,7 +54,7 @@ def test_schema_report_flags_drift(spark):
                                      "num_joint_returns long, num_dependents long, agi_amount double, "
                                      "total_income double, extra double, snapshot_date date")
     report = {r["column_name"]: (r["status"], r["nulls"]) for r in
-              validate_snapshot_schema(spark, {"zip_income": df}).collect()}
+              validate_snapshot_schema(spark, [("zip_income", df)]).collect()}
     assert report["zipcode"] == ("type_mismatch", 0)
     assert report["wages_amount"] == ("missing", 1) and report["interest_amount"] == ("missing", 1)
     assert report["extra"] == ("unexpected", 0) and report["state"] == ("ok", 0)

@@ -26,6 +26,7 @@ CASES = {
     "quarantine_summary": (trusted.quarantine_summary_query, trusted.QUARANTINE_SUMMARY_SQL),
     "quarantine_by_batch": (trusted.quarantine_by_batch_query, trusted.QUARANTINE_BY_BATCH_SQL),
     "format_income_snapshot": (formatted.format_income_snapshot_job, formatted.FORMAT_INCOME_SNAPSHOT_SQL),
+    "format_shops_snapshot": (formatted.format_shops_snapshot_job, formatted.FORMAT_SHOPS_SNAPSHOT_SQL),
     "format_orders_history": (formatted.format_orders_history_job, formatted.FORMAT_ORDERS_HISTORY_SQL),
     "merge_income_snapshots": (history.merge_income_snapshots_job, history.MERGE_INCOME_SNAPSHOTS_SQL),
     "upsert_shop_snapshots": (history.upsert_shop_snapshots_job, history.UPSERT_SHOP_SNAPSHOTS_SQL),

@@ -50,9 +50,12 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` below the checkpoint folder and read it back, cutting its lineage.
 
     Used where an iterative plan would otherwise repeat its inputs at every
-    step.  This runs a Spark job now, not when the result is used.
+    step.  This runs a Spark job now, not when the result is used.  The files
+    go when the Spark driver ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/zonelake/materialized/{label}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)

@@ -8,6 +8,7 @@ replaces it), and shops keep the flattened features of the latest fetch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonelake.lake import Lake
 from zonelake.sources.inputs import latest_snapshot, raw_table, shop_features
@@ -57,5 +58,25 @@ def format_orders_history_job(spark: SparkSession, root: str, lake: Lake | None
     return load_order_batches(spark, raw_table(spark, root, "store_orders"), lake)
 
 
+def flat_shop_features(features: DataFrame) -> DataFrame:
+    """Features (``attributes``, ``geometry``, ``snapshot_date``) as one flat row each, positions in metres."""
+    return features.select("attributes.*", F.col("geometry.x").alias("geometry_x"), F.col("geometry.y").alias("geometry_y"),
+                           "snapshot_date")
+
+
+def format_shops_snapshot_job(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    """Replace the formatted table of flat shop features with those of the latest fetch."""
+    lake = lake or Lake.for_run(spark, "format_shops")
+    latest = latest_snapshot(raw_table(spark, root, "shop_pages"))
+    flat = flat_shop_features(latest.select("snapshot_date", F.inline("features")))
+    path = lake.table("formatted", "shop_features")
+    overwrite_table(flat, path)
+    return read_table(spark, path, flat.schema)
+
+
+FORMAT_SHOPS_SNAPSHOT_SQL = """
+SELECT unnest(f.attributes), f.geometry.x AS geometry_x, f.geometry.y AS geometry_y, snapshot_date
+FROM (SELECT unnest(features) AS f, snapshot_date FROM shop_pages
+      WHERE snapshot_date = (SELECT max(snapshot_date) FROM shop_pages))"""
 FORMAT_INCOME_SNAPSHOT_SQL = "SELECT * FROM zip_income WHERE snapshot_date = (SELECT max(snapshot_date) FROM zip_income)"
 FORMAT_ORDERS_HISTORY_SQL = "SELECT * FROM store_orders"

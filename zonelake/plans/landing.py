@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonelake.operators.snapshots import latest_snapshots, snapshot_catalog, snapshot_retention, stale_datasets
+from zonelake.lake import Lake, materialize
+from zonelake.plans.formatted import flat_shop_features
 from zonelake.schemas import DATASETS
 from zonelake.sources.inputs import raw_table
+from zonelake.sources.json import read_features_json
+from zonelake.sources.tables import overwrite_partitions, read_table
 
 REQUIRED_DATASETS = ["zip_income", "store_orders", "shop_pages"]
 CATALOG_COLUMNS = ["file_id", "dataset", "file_name", "snapshot_date"]
@@ -49,6 +53,37 @@ def refresh_plan(
         F.when(F.col("stale"), F.lit("download")).otherwise(F.lit("keep")).alias("action"))
 
 
+def land_shops(spark: SparkSession, payloads: str, store: str) -> DataFrame:
+    """Store the map service's JSON replies as flat shop features, one partition per day; a rerun replaces its days."""
+    flat = flat_shop_features(read_features_json(spark, payloads))
+    overwrite_partitions(flat, store, ["snapshot_date"])
+    return read_table(spark, store, flat.schema)
+
+
+def refresh_landing(plan: DataFrame, served: DataFrame, store: str, day: dt.date) -> DataFrame:
+    """Land what the sources serve for every dataset that the plan wants downloaded.
+
+    ``served`` has the sources' records (record_id, dataset, payload); equal
+    records are copies.  They become the dataset's snapshot of ``day`` in
+    ``store``, replacing an earlier one of that day; datasets that are fresh
+    are not touched, and nothing is pruned.  Returns the plan with the number
+    of ``landed_rows``, 0 where a source serves nothing.
+    """
+    wanted = plan.where(F.col("action") == "download").select("dataset")
+    rows = served.join(wanted, "dataset", "left_semi").distinct().withColumn("snapshot_date", F.lit(day))
+    overwrite_partitions(rows, store, ["dataset", "snapshot_date"])
+    spark = plan.sparkSession
+    stored = read_table(spark, store, rows.schema).where(F.col("snapshot_date") == F.lit(day))
+    landed = stored.join(wanted, "dataset", "left_semi").groupBy("dataset").agg(F.count(F.lit(1)).alias("landed_rows"))
+    return plan.join(landed, "dataset", "left").withColumn("landed_rows", F.coalesce("landed_rows", F.lit(0)))
+
+
+def landed_snapshots(spark: SparkSession, store: str) -> list[DataFrame]:
+    """Each day of a landed snapshot table, read with the schema of its own files."""
+    days = [r[0] for r in spark.read.parquet(store).select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    return [spark.read.parquet(f"{store.rstrip('/')}/snapshot_date={day}").withColumn("snapshot_date", F.lit(day)) for day in days]
+
+
 def column_status(dataset: str, declared: T.StructType, landed: T.StructType) -> list[tuple]:
     """(dataset, column, declared type, landed type, status) for every declared or landed column."""
     want = {f.name: f.dataType.simpleString() for f in declared.fields}
@@ -65,8 +100,12 @@ STATUS_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in
                               ("dataset", "column_name", "declared_type", "landed_type", "status")])
 
 
-def validate_snapshot_schema(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Check every landed snapshot of each dataset against its declared schema.
+def validate_snapshot_schema(spark: SparkSession, tables: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Check landed snapshots against their datasets' declared schemas.
+
+    ``tables`` pairs dataset names with tables; a table that holds several
+    days has one schema, so pass each of :func:`landed_snapshots` by itself
+    where days may differ.
 
     One row per (dataset, snapshot_date, column) of the declared or the
     landed schema: the declared and landed types, a status (``ok``,
@@ -77,7 +116,7 @@ def validate_snapshot_schema(spark: SparkSession, tables: dict[str, DataFrame])
     schema metadata, joined on the column name.
     """
     reports = None
-    for dataset, df in tables.items():
+    for dataset, df in tables:
         statuses = column_status(dataset, DATASETS[dataset], df.schema)
         present = set(df.columns)
         names = [row[1] for row in statuses]
@@ -116,11 +155,13 @@ def stale_datasets_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_landing_query(spark: SparkSession, root: str) -> DataFrame:
-    return refresh_plan(spark, raw_table(spark, root, "landing_files"), STALE_AS_OF, FORCED)
+    plan = refresh_plan(spark, raw_table(spark, root, "landing_files"), STALE_AS_OF, FORCED)
+    store = Lake.for_run(spark, "refresh_landing").table("landing", "snapshots")
+    return refresh_landing(materialize(plan, "refresh-plan"), raw_table(spark, root, "source_records"), store, STALE_AS_OF)
 
 
 def validate_snapshot_schema_query(spark: SparkSession, root: str) -> DataFrame:
-    return validate_snapshot_schema(spark, {d: raw_table(spark, root, d) for d in DATASETS})
+    return validate_snapshot_schema(spark, [(d, raw_table(spark, root, d)) for d in DATASETS])
 
 
 # ---------------------------------------------------------------- expected results as DuckDB statements

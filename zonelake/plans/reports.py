@@ -131,8 +131,8 @@ def income_by_state(income: DataFrame) -> DataFrame:
 
 
 def income_brackets_wide(income: DataFrame) -> DataFrame:
-    """One row per (state, ZIP) with the total income of each bracket 1..6 as a column."""
-    rows = _latest_distinct_income(income).where(F.col("agi_stub").between(1, 6))
+    """One row per (state, ZIP) with the total income of each bracket 1..6 as a column; other brackets have none."""
+    rows = _latest_distinct_income(income)
     wide = rows.groupBy("state", "zipcode").pivot("agi_stub", [1, 2, 3, 4, 5, 6]).agg(F.first("total_income"))
     return wide.select("state", "zipcode", *[F.col(str(k)).alias(f"total_income_{k}") for k in range(1, 7)])
 
@@ -349,7 +349,7 @@ SELECT state, zipcode,
        max(total_income) FILTER (WHERE agi_stub = 4) AS total_income_4,
        max(total_income) FILTER (WHERE agi_stub = 5) AS total_income_5,
        max(total_income) FILTER (WHERE agi_stub = 6) AS total_income_6
-FROM (SELECT DISTINCT * FROM latest_income) WHERE agi_stub BETWEEN 1 AND 6 GROUP BY state, zipcode"""
+FROM (SELECT DISTINCT * FROM latest_income) GROUP BY state, zipcode"""
 
 SHOP_TYPE_DISTRIBUTION_SQL = """
 WITH f AS (SELECT unnest(features) AS f FROM shop_pages

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonelake.functions.geo import mercator_latitude, mercator_longitude
 from zonelake.functions.names import sanitize_names
 from zonelake.lake import Lake
 from zonelake.operators.nearest import nearest_place
-from zonelake.operators.quality import all_not_null, null_safe_equal
+from zonelake.operators.quality import all_not_null
 from zonelake.plans.sql_parts import CLEAN_ORDERS, CLEAN_SHOPS, LOCATED, haversine_sql, with_ctes
 from zonelake.sources.inputs import latest_snapshot, raw_table, shop_features
 from zonelake.sources.tables import overwrite_table, read_table
@@ -58,53 +58,66 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     return _trusted_lines(us.groupBy(*body).agg(F.min("row_id").alias("row_id")))
 
 
-def line_occurrences(orders: DataFrame) -> DataFrame:
-    """US line occurrences counted per (duplicate group, row_id): group columns, row_id, ``_n``.
+def kept_lines(orders: DataFrame, keys: list[str]) -> DataFrame:
+    """The line that each duplicate group of US lines keeps: its ``keys``, and whether it is ``complete``.
 
-    Whole-row copies collapse here with a map-side combine, so neither the
-    trusted table nor the quarantine moves copies one by one.
+    ``keys`` starts with ``row_id``; the smallest one is kept.
     """
-    body = _dedup_body(orders)
     us = orders.where(F.col("country_region") == F.lit(US))
-    return us.groupBy(*body, "row_id").agg(F.count(F.lit(1)).alias("_n"))
+    kept = us.groupBy(*_dedup_body(orders)).agg(F.min(F.struct(*keys)).alias("kept"))
+    return kept.select("kept.*", all_not_null(["postal_code", "sub_region"]).alias("complete"))
+
+
+def line_outcomes(orders: DataFrame, keys: list[str], kept: DataFrame | None = None) -> DataFrame:
+    """What becomes of all line occurrences: ``keys``, ``reason`` and the number of ``copies``.
 
+    The reason is ``kept``, ``not_us``, ``duplicate`` or ``missing_field``.
+    Rows with one ``row_id`` are copies of each other, so the lines are
+    counted and joined by id alone: the wide columns are only needed to find
+    the kept ids.
+    """
+    kept = kept_lines(orders, keys) if kept is None else kept
+    counted = orders.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.bool_or(F.col("country_region").eqNullSafe(F.lit(US))).alias("us"))
+
+    def outcome(reason: str, copies: Column) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), copies.cast("bigint").alias("copies"))
 
-def kept_lines(occurrences: DataFrame) -> DataFrame:
-    """The smallest row_id of each duplicate group (customer name still in the row)."""
-    body = [c for c in occurrences.columns if c not in ("row_id", "_n")]
-    return occurrences.groupBy(*body).agg(F.min("row_id").alias("row_id"))
+    n, found = F.col("n"), F.col("complete").isNotNull()
+    outcomes = F.array(
+        outcome("not_us", F.when(~F.col("us"), n)),
+        outcome("duplicate", F.when(F.col("us"), n - found.cast("int"))),
+        outcome("missing_field", F.when(~F.col("complete"), 1)),
+        outcome("kept", F.when(F.col("complete"), 1)))
+    return counted.join(kept, keys, "left").select(*keys, F.inline(outcomes)).where(F.col("copies") > 0)
 
 
-def clean_orders_from(kept: DataFrame) -> DataFrame:
-    """Trusted order lines from :func:`kept_lines`."""
-    return _trusted_lines(kept)
+def one_row_each(counted: DataFrame, chunk: int = 1000) -> DataFrame:
+    """One row per copy instead of the ``copies`` column, made in chunks so that no array grows with their number."""
+    chunks = counted.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("copies") - 1) / chunk))))
+    size = F.least(F.lit(chunk).cast("bigint"), F.col("copies") - F.col("chunk") * chunk)
+    return chunks.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), size))).drop("copies", "chunk", "copy")
 
 
-def orders_quarantine(orders: DataFrame, occurrences: DataFrame | None = None,
-                      kept: DataFrame | None = None) -> DataFrame:
+def orders_quarantine(orders: DataFrame, kept: DataFrame | None = None) -> DataFrame:
     """Every line occurrence that :func:`clean_orders` rejects, with the first rule it fails.
 
     ``not_us``, then ``duplicate`` (every occurrence of a group except one
-    with its smallest ``row_id``), then ``missing_field``.  The group minimum
-    is joined back to the (group, row_id) counts on the group columns,
-    NULL-safe; one side has a single row per group, and a hot group is split
-    by adaptive skew-join handling rather than sorted in one task.
-    Pass ``occurrences`` and ``kept`` to reuse what the trusted table was
-    built from.
+    with its smallest ``row_id``), then ``missing_field``.  Pass ``kept``
+    (row_id, complete) where the kept lines are known.
     """
-    body = _dedup_body(orders)
-    occurrences = line_occurrences(orders) if occurrences is None else occurrences
-    kept = kept_lines(occurrences) if kept is None else kept
-    not_us = orders.where(~(F.col("country_region") == F.lit(US)) | F.col("country_region").isNull()).select(
-        "row_id", F.lit("not_us").alias("reason"))
-    keep = kept.withColumnRenamed("row_id", "_keep")
-    matched = occurrences.alias("p").join(keep.alias("k"), null_safe_equal(occurrences, keep, body))
-    extra = F.col("p._n") - F.when(F.col("p.row_id") == F.col("k._keep"), 1).otherwise(0)
-    duplicate = matched.select(F.explode(F.array_repeat(F.col("p.row_id"), extra.cast("int"))).alias("row_id"),
-                               F.lit("duplicate").alias("reason"))
-    missing = keep.where(F.col("postal_code").isNull() | F.col("sub_region").isNull()).select(
-        F.col("_keep").alias("row_id"), F.lit("missing_field").alias("reason"))
-    return not_us.unionByName(duplicate).unionByName(missing)
+    rejected = line_outcomes(orders, ["row_id"], kept).where(F.col("reason") != "kept")
+    return one_row_each(rejected).select("row_id", "reason")
+
+
+def kept_beside(orders: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The kept lines when the trusted table is stored already.
+
+    The fields that may be missing are part of a duplicate group, so a group
+    is complete or not as a whole: only incomplete lines are deduplicated anew.
+    """
+    incomplete = orders.where(~all_not_null(["postal_code", "sub_region"]))
+    return trusted.select("row_id", F.lit(True).alias("complete")).unionByName(kept_lines(incomplete, ["row_id"]))
 
 
 # ---------------------------------------------------------------- shops
@@ -273,15 +286,12 @@ def quarantine_summary(orders: DataFrame, pages: DataFrame, centroids: DataFrame
     feature occurrences; ``kept`` is what the trusted tables hold, so each
     source's percents sum to 100.
     """
-    occurrences = line_occurrences(orders)
-    kept = kept_lines(occurrences)
-    order_rows = orders_quarantine(orders, occurrences, kept).select("reason").unionByName(
-        clean_orders_from(kept).select(F.lit("kept").alias("reason")))
+    order_rows = line_outcomes(orders, ["row_id"]).select("reason", "copies")
     shop_rows = checked_shops(pages, centroids, radius_miles).select(
-        F.coalesce("reason", F.lit("kept")).alias("reason"))
+        F.coalesce("reason", F.lit("kept")).alias("reason"), F.lit(1).cast("bigint").alias("copies"))
     counted = (order_rows.withColumn("source", F.lit("orders"))
                .unionByName(shop_rows.withColumn("source", F.lit("shops")))
-               .groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows")))
+               .groupBy("source", "reason").agg(F.sum("copies").alias("rows")))
     total = F.sum("rows").over(Window.partitionBy("source"))
     return counted.select("source", "reason", "rows", (F.lit(100.0) * F.col("rows") / total).alias("percent"))
 
@@ -314,26 +324,9 @@ def quarantine_by_batch(orders: DataFrame) -> DataFrame:
     one duplicate group the kept one has the smallest row id and, among
     equal ids, the earliest batch, so a batch that only re-delivers lines
     shows them as duplicates.  Each batch's rows sum to its line count.
-    Occurrences are counted per (group, row_id, batch) with a map-side
-    combine; the group's kept occurrence is joined back NULL-safe.
     """
-    body = _dedup_body(orders)
-    us = F.col("country_region") == F.lit(US)
-    not_us = orders.where(~us | F.col("country_region").isNull()).groupBy("snapshot_date").agg(
-        F.count(F.lit(1)).alias("rows")).withColumn("reason", F.lit("not_us"))
-    occurrences = orders.where(us).groupBy(*body, "row_id", "snapshot_date").agg(F.count(F.lit(1)).alias("_n"))
-    keep = occurrences.groupBy(*body).agg(F.min(F.struct("row_id", "snapshot_date")).alias("_keep"))
-    matched = occurrences.alias("p").join(keep.alias("k"), null_safe_equal(occurrences, keep, body))
-    is_kept = ((F.col("p.row_id") == F.col("k._keep.row_id"))
-               & (F.col("p.snapshot_date") == F.col("k._keep.snapshot_date"))).cast("long")
-    complete = F.col("p.postal_code").isNotNull() & F.col("p.sub_region").isNotNull()
-    outcomes = matched.groupBy(F.col("p.snapshot_date").alias("snapshot_date")).agg(
-        F.sum(F.col("p._n") - is_kept).alias("duplicate"),
-        F.sum(F.when(complete, is_kept).otherwise(0)).alias("kept"),
-        F.sum(F.when(~complete, is_kept).otherwise(0)).alias("missing_field"))
-    counted = outcomes.unpivot(["snapshot_date"], ["kept", "duplicate", "missing_field"], "reason", "rows")
-    return counted.unionByName(not_us.select("snapshot_date", "reason", "rows")).where(
-        F.col("rows") > 0).select("snapshot_date", "reason", F.col("rows").cast("long"))
+    return line_outcomes(orders, ["row_id", "snapshot_date"]).groupBy("snapshot_date", "reason").agg(
+        F.sum("copies").alias("rows"))
 
 
 def quarantine_by_batch_query(spark: SparkSession, root: str) -> DataFrame:

@@ -11,20 +11,18 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelake.lake import Lake
+from zonelake.lake import Lake, materialize
 from zonelake.plans.formatted import load_income, load_order_batches, load_shops
 from zonelake.plans.products import feature_table, map_table
 from zonelake.plans.trusted import (
     CLEAN_SHOP_COLUMNS,
     check_features,
     clean_income,
-    clean_orders_from,
-    kept_lines,
-    line_occurrences,
+    clean_orders,
+    kept_beside,
     locate,
     orders_quarantine,
 )
@@ -62,39 +60,29 @@ def refresh_zones(
 
     def orders_branch() -> None:
         formatted = load_order_batches(spark, raw["orders"], lake)
-        # The trusted table and the quarantine share one deduplication of the lines.
-        occurrences = line_occurrences(formatted).persist(StorageLevel.MEMORY_AND_DISK)
-        kept = kept_lines(occurrences).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _store(spark, clean_orders_from(kept), lake.table("trusted", "orders"))
-            _store(spark, orders_quarantine(formatted, occurrences, kept), lake.table("quarantine", "orders"))
-        finally:
-            kept.unpersist()
-            occurrences.unpersist()
+        trusted = _store(spark, clean_orders(formatted), lake.table("trusted", "orders"))
+        _store(spark, orders_quarantine(formatted, kept_beside(formatted, trusted)), lake.table("quarantine", "orders"))
 
     def shops_branch() -> None:
         formatted = load_shops(spark, raw["shops"], lake)
         # Both the trusted table and the quarantine come from one pass over the checked features.
-        checked = check_features(locate(formatted), places).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _store(spark, checked.where(F.col("reason").isNull()).select(*CLEAN_SHOP_COLUMNS),
-                   lake.table("trusted", "shops"))
-            _store(spark, checked.where(F.col("reason").isNotNull()).select(
-                "page_id", F.col("index").alias("objectid"), "reason"), lake.table("quarantine", "shops"))
-        finally:
-            checked.unpersist()
+        checked = materialize(check_features(locate(formatted), places), "checked-shops")
+        _store(spark, checked.where(F.col("reason").isNull()).select(*CLEAN_SHOP_COLUMNS), lake.table("trusted", "shops"))
+        _store(spark, checked.where(F.col("reason").isNotNull()).select(
+            "page_id", F.col("index").alias("objectid"), "reason"), lake.table("quarantine", "shops"))
 
     branches = {"income": income_branch, "orders": orders_branch, "shops": shops_branch}
     _run_concurrently([branches[d] for d in ALL_DATASETS if d in datasets])
 
-    income = read_table(spark, lake.table("trusted", "income"))
-    shops = read_table(spark, lake.table("trusted", "shops"))
+    def trusted_table(name: str) -> DataFrame:
+        return read_table(spark, lake.table("trusted", name))
+
     steps = []
     if "map" in products:
-        steps.append(lambda: _store(spark, map_table(income, shops), lake.table("exploitation", "map")))
+        steps.append(lambda: _store(spark, map_table(trusted_table("income"), trusted_table("shops")),
+                                    lake.table("exploitation", "map")))
     if "features" in products:
-        orders = read_table(spark, lake.table("trusted", "orders"))
-        steps.append(lambda: _store(spark, feature_table(income, orders, shops),
+        steps.append(lambda: _store(spark, feature_table(*map(trusted_table, ("income", "orders", "shops"))),
                                     lake.table("exploitation", "features")))
     _run_concurrently(steps)
     if "features" in products:

@@ -22,10 +22,16 @@ LATIN_1 = "ISO-8859-1"
 NO_TEXT = "\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = LATIN_1) -> DataFrame:
-    """Read every CSV file below ``path`` (a Spark-written payload is a folder of parts)."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = LATIN_1,
+             line_breaks: bool = True) -> DataFrame:
+    """Read every CSV file below ``path`` (a Spark-written payload is a folder of parts).
+
+    A header whose names differ from the schema's, or stand in another order,
+    is an error.  Payloads without quoted line breaks (``line_breaks`` off)
+    are split, so that many tasks read one large file.
+    """
     return (spark.read.schema(schema)
-            .option("header", True).option("encoding", encoding).option("multiLine", True)
+            .option("header", True).option("encoding", encoding).option("multiLine", line_breaks).option("enforceSchema", False)
             .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
             .option("nullValue", NO_TEXT).option("emptyValue", "").option("nanValue", "NaN")
             .option("recursiveFileLookup", True)
@@ -46,17 +52,19 @@ def file_snapshot_date() -> F.Column:
     return F.coalesce(first_iso_date(F.element_at(parts, -1)), first_iso_date(F.element_at(parts, -2)))
 
 
-def read_dated_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = LATIN_1) -> DataFrame:
+def read_dated_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = LATIN_1,
+                   line_breaks: bool = True) -> DataFrame:
     """Read CSV payloads and add ``snapshot_date`` from each file's name."""
-    return read_csv(spark, path, schema, encoding).withColumn("snapshot_date", file_snapshot_date())
+    return read_csv(spark, path, schema, encoding, line_breaks).withColumn("snapshot_date", file_snapshot_date())
 
 
-def land_csv(spark: SparkSession, path: str, schema: T.StructType, store: str, encoding: str = LATIN_1) -> DataFrame:
+def land_csv(spark: SparkSession, path: str, schema: T.StructType, store: str, encoding: str = LATIN_1,
+             line_breaks: bool = True) -> DataFrame:
     """Store CSV payloads as a snapshot table, one partition per day; re-landing a day replaces it.
 
     Returns the stored snapshot table, payload columns then ``snapshot_date``.
     """
-    rows = read_dated_csv(spark, path, schema, encoding)
+    rows = read_dated_csv(spark, path, schema, encoding, line_breaks)
     overwrite_partitions(rows, store, ["snapshot_date"])
     full = T.StructType(list(schema.fields) + [T.StructField("snapshot_date", T.DateType())])
     return read_table(spark, store, full)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonelake.schemas import SHOP_FEATURE
+from zonelake.sources.csv import file_snapshot_date
 
 
 def read_features_json(
@@ -14,12 +15,15 @@ def read_features_json(
 ) -> DataFrame:
     """One row per element of each document's ``features`` array, as ``attributes`` and ``geometry``.
 
+    ``snapshot_date`` comes from the payload's name.
+
     Each file is one (possibly multi-line) JSON document; a folder of
     payloads is read in parallel, one document per task.  A feature with
     no geometry gives NULL coordinates; an empty array gives no rows.
     """
     doc = T.StructType([T.StructField(field, T.ArrayType(feature_schema))])
-    return spark.read.schema(doc).option("multiLine", True).json(path).select(F.inline(field))
+    return spark.read.schema(doc).option("multiLine", True).option("recursiveFileLookup", True).json(path).select(
+        file_snapshot_date().alias("snapshot_date"), F.inline(field))
 
 
 def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
