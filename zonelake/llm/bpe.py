@@ -19,7 +19,6 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import pandas as pd
 import regex
@@ -32,8 +31,8 @@ from zonelake.sources.inputs import raw_table
 VOCABULARY = "word_bpe_49k.json"
 END = "</w>"
 NEVER = 1 << 60
-#: Encodings of distinct words that a Python worker keeps before it starts anew.
-CACHED_WORDS = 700_000
+#: Encodings of distinct words that a task keeps before it starts anew.
+CACHED_WORDS = 250_000
 
 
 def byte_symbols() -> str:
@@ -67,7 +66,7 @@ class WordEncoder:
             self.ranks[left, right] = rank
             self.parts.setdefault(left + right, (left, right, rank))
         self.longest = max(len(t.removesuffix(END)) for t in self.vocabulary)
-        self.follows = lru_cache(maxsize=1_000_000)(self._follows)
+        self.pairs: dict[tuple[str, str], bool] = {}
         self.reachable = {t for t in self.vocabulary if t not in self.parts}
         for token, (left, right, rank) in sorted(self.parts.items(), key=lambda item: item[1][2]):
             if left in self.reachable and right in self.reachable and self._follows(left, right, rank):
@@ -99,6 +98,12 @@ class WordEncoder:
             else:
                 j += 1
 
+    def follows(self, left: str, right: str) -> bool:
+        found = self.pairs.get((left, right))
+        if found is None:
+            found = self.pairs[left, right] = self._follows(left, right)
+        return found
+
     def _last_token(self, path: str, end: str, states: list[tuple[str, int]]) -> tuple[str, int]:
         """The last token of the encoding of ``path``, and the length of what stands before it."""
         size, reachable, follows = len(path), self.reachable, self.follows
@@ -149,6 +154,7 @@ class WordEncoder:
         split = [self._chunks_of(t) if t else [] for t in texts]
         if len(self.chunks) > CACHED_WORDS:
             self.chunks.clear()
+            self.pairs.clear()
         fresh = set().union(*split) - self.chunks.keys()
         pieces = {chunk: self.pieces.findall(chunk) for chunk in fresh if chunk not in self.special}
         tokens = self.encode_words({piece for found in pieces.values() for piece in found})
@@ -165,13 +171,8 @@ class WordEncoder:
             yield ids.count(" ") + bool(ids), ids, " ".join(strings)
 
 
-@lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder for each vocabulary file in a Python process; later tasks find its words encoded."""
-    return WordEncoder(path)
-
-
-def _in_slices(texts: pd.Series, chars: int = 8_000_000) -> Iterator[list[str | None]]:
+def _in_slices(texts: pd.Series, chars: int = 2_000_000) -> Iterator[list[str | None]]:
+    """Parts of a batch that hold about so many characters, so that memory doesn't grow with the batch."""
     part, size = [], 0
     for text in texts:
         part.append(text)
@@ -184,26 +185,27 @@ def _in_slices(texts: pd.Series, chars: int = 8_000_000) -> Iterator[list[str |
 
 
 def encoded(text: Column, vocabulary: str) -> Column:
-    """Struct of ``n_tokens``, ``ids`` and ``decoded`` for a text column."""
+    """Struct of ``n_tokens`` and ``ids`` (joined by spaces) for a text column."""
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(vocabulary)
+        encoder = WordEncoder(vocabulary)
         for texts in batches:
-            rows = [row for part in _in_slices(texts) for row in encoder.encode(part)]
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids", "decoded"])
+            for part in _in_slices(texts):
+                yield pd.DataFrame([row[:2] for row in encoder.encode(part)], columns=["n_tokens", "ids"])
 
-    return pandas_udf(encode, "n_tokens long, ids string, decoded string")(text)
+    return pandas_udf(encode, "n_tokens long, ids string")(text)
 
 
 def encoded_digests(text: Column, vocabulary: str) -> Column:
-    """Like ``encoded``, with the SHA-256 of ids and decoded text in their place."""
+    """Struct of ``n_tokens`` and the SHA-256 of the ids and of the decoded text."""
     def digest(value: str) -> str:
         return hashlib.sha256(value.encode()).hexdigest()
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(vocabulary)
+        encoder = WordEncoder(vocabulary)
         for texts in batches:
-            rows = [(n, digest(ids), digest(decoded)) for part in _in_slices(texts) for n, ids, decoded in encoder.encode(part)]
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            for part in _in_slices(texts):
+                rows = [(n, digest(ids), digest(decoded)) for n, ids, decoded in encoder.encode(part)]
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return pandas_udf(encode, "n_tokens long, ids_sha256 string, decoded_sha256 string")(text)
 
