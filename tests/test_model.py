@@ -1,6 +1,7 @@
+import os
 import random
 
-from zonelake.plans.model import holdout_error, predict_income
+from zonelake.plans.model import holdout_error, predict_income, predict_panel_income_query
 
 
 def test_model_learns_a_linear_relation(spark):
@@ -20,3 +21,10 @@ def test_model_learns_a_linear_relation(spark):
     assert predictions.count() == 400
     err = holdout_error(predictions).first()
     assert err["zips"] == 80 and err["model_rmse"] < 0.1 * err["mean_rmse"]
+
+
+def test_panel_income_is_predicted_better_than_by_the_mean(spark, data_dir):
+    predictions = predict_panel_income_query(spark, os.path.join(data_dir, "sf0.01"))
+    assert predictions.count() == predictions.select("zipcode").distinct().count()
+    err = holdout_error(predictions).first()
+    assert err["zips"] > 100 and err["model_rmse"] < 0.75 * err["mean_rmse"]

@@ -4,11 +4,12 @@ import os
 
 import pytest
 
-from zonelake.plans import formatted, history, landing, products, profiles, reports, trusted, zones
+from zonelake.plans import formatted, history, landing, products, profiles, reports, tiles, trusted, zones
 from tests.helpers import assert_same_rows, duck, rows
 
 CASES = {
     "map_table": (products.map_table_job, products.MAP_TABLE_SQL),
+    "map_tiles": (tiles.map_tiles_job, tiles.MAP_TILES_SQL),
     "sales_features": (products.sales_features_query, products.SALES_FEATURES_SQL),
     "feature_table": (products.feature_table_job, products.FEATURE_TABLE_SQL),
     "feature_table_ascending_shops": (products.feature_table_ascending_shops_query,

@@ -15,7 +15,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelake.plans.products import feature_table, keyed
+from zonelake.lake import materialize
+from zonelake.plans.products import feature_table, keyed, sales_features, top_shops
 from zonelake.plans.trusted import clean_orders, clean_shops
 from zonelake.sources.inputs import raw_table
 
@@ -76,4 +77,21 @@ def predict_zip_income_query(spark: SparkSession, root: str) -> DataFrame:
     income = raw_table(spark, root, "zip_income")
     orders = clean_orders(raw_table(spark, root, "store_orders"))
     shops = clean_shops(raw_table(spark, root, "shop_pages"), raw_table(spark, root, "zip_centroids"))
-    return predict_income(model_inputs(feature_table(income, orders, shops), shops))
+    return predict_income(materialize(model_inputs(feature_table(income, orders, shops), shops), "model-inputs"))
+
+
+def panel_features(income: DataFrame, sales: DataFrame, shops: DataFrame) -> DataFrame:
+    """Features of every ZIP of a market panel, with the mean of its yearly incomes per return.
+
+    Repeated income rows count once.  NaN and negative amounts (returns) are
+    left out of the mean sale.
+    """
+    yearly = keyed(income.distinct()).groupBy("zipcode").agg(F.avg("income_per_return").alias("average_income"))
+    sold = sales.withColumn("sales", F.when((F.col("sales") >= 0) & ~F.isnan("sales"), F.col("sales")))
+    return yearly.join(sales_features(sold), "zipcode", "full").join(top_shops(shops), "zipcode", "full")
+
+
+def predict_panel_income_query(spark: SparkSession, root: str) -> DataFrame:
+    """Income per ZIP of the market panel, predicted from what is sold there and which shops it has."""
+    income, sales, shops = (raw_table(spark, root, f"panel_{name}") for name in ("income", "sales", "shops"))
+    return predict_income(materialize(model_inputs(panel_features(income, sales, shops), shops), "model-inputs"))
