@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from zonelake.operators.profiling import (
     box_summary,
     category_distribution,
     column_profile,
+    exact_quantiles,
     histogram,
 )
 from zonelake.operators.quality import dedup_except, drop_incomplete, require_not_null
@@ -196,3 +198,11 @@ def test_copied_places_broadcast_only_under_the_bound(spark):
     assert "BroadcastHashJoin" in small
     assert "BroadcastHashJoin" not in large
     assert sorted(r["zipcode"] for r in radius_pairs(pts, plc, 25.0, broadcast_rows=10).collect()) == ["a", "b"]
+
+
+def test_quartiles_beside_outliers_of_several_magnitudes(spark):
+    # Nearly all values share one bucket until the outliers are split off, one magnitude after the other.
+    values = [*range(3000), 2e8, 3e12, 4e17, 1e300, -1e308]
+    counts = spark.createDataFrame([("f", float(v), 1) for v in values], "feature string, value double, _c long")
+    got = {p: q for _, p, q in rows(exact_quantiles(counts, "feature", [0.0, 0.25, 0.5, 0.75, 1.0], buckets=16, cell_rows=20))}
+    assert got == {p: float(np.percentile(values, 100 * p)) for p in got} and len(got) == 5

@@ -82,20 +82,19 @@ def histogram(df: DataFrame, columns: list[str], bins: int = 20) -> DataFrame:
 
 
 def exact_quantiles(
-    counts: DataFrame, group: str, probs: list[float], levels: int = 2, buckets: int = 4096,
-    stored: bool = False,
+    counts: DataFrame, group: str, probs: list[float], buckets: int = 4096, cell_rows: int = 100_000, stored: bool = False,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles from (group, value, _c) distinct values with counts.
 
     The p-quantile interpolates between the values at 1-based ranks
     floor(h) and ceil(h), h = 1 + (n - 1)p.  Ranks are located without
-    sorting a group in one task: each level splits the value range that
+    sorting a group in one task: each step splits the value range that
     holds a rank into ``buckets`` equal-width buckets, counts values per
     bucket (at most groups x ranks x buckets rows), and keeps the bucket that
-    contains the rank.  After ``levels`` levels only the values inside the
-    chosen buckets are ordered, by a window over those few rows.  Returns
-    (group, p, q).  ``counts`` is read once per level; it is written out
-    first unless ``stored`` says it already is.
+    contains the rank, until no such bucket holds more than ``cell_rows``
+    distinct values.  Only those are ordered, by a window.  Outliers of any
+    size just add steps.  Returns (group, p, q).  ``counts`` is read once per
+    step; it is written out first unless ``stored`` says it already is.
     """
     counts = counts.select(group, "value", "_c")
     if not stored:
@@ -107,19 +106,21 @@ def exact_quantiles(
         "_h", F.lit(1.0) + (F.col("_n") - 1).cast("double") * F.col("p"))
     ranks = materialize(pos.select(group, "p", "_h", F.floor("_h").alias("_a"), F.ceil("_h").alias("_b")),
                         "quantile-ranks")
-    # Every distinct rank to locate, with the cell (bucket path) known to hold it and the count below that cell.
+    # Every distinct rank to locate, with the cell known to hold it and the count below that cell.
     targets = (ranks.select(group, F.explode(F.array("_a", "_b")).alias("_r")).distinct()
                .withColumn("_k", F.lit(0).cast("long")).withColumn("_below", F.lit(0).cast("long")))
     cells = stats.select(group, F.lit(0).cast("long").alias("_k"), "_lo", "_hi")
     cand = counts.withColumn("_k", F.lit(0).cast("long"))
-    for level in range(levels):
-        width = F.col("_hi") - F.col("_lo")
-        bucket = F.when(width > 0, F.least(F.floor((F.col("value") - F.col("_lo")) / width * F.lit(buckets)),
+    largest = None
+    while largest is None or largest > cell_rows:
+        # Halves, as the width of a range may exceed the greatest double.
+        width = F.col("_hi") / 2 - F.col("_lo") / 2
+        bucket = F.when(width > 0, F.least(F.floor((F.col("value") / 2 - F.col("_lo") / 2) / width * F.lit(buckets)),
                                            F.lit(buckets - 1))).otherwise(F.lit(0))
         cand = (cand.join(F.broadcast(cells), [group, "_k"])
                 .withColumn("_k", F.col("_k") * F.lit(buckets) + bucket).drop("_lo", "_hi"))
-        sub = cand.groupBy(group, "_k").agg(F.sum("_c").alias("_cnt"), F.min("value").alias("_lo"),
-                                            F.max("value").alias("_hi"))
+        sub = cand.groupBy(group, "_k").agg(F.sum("_c").alias("_cnt"), F.count(F.lit(1)).alias("_rows"),
+                                            F.min("value").alias("_lo"), F.max("value").alias("_hi"))
         parent = F.floor(F.col("_k") / F.lit(buckets))
         sub = sub.withColumn("_parent", parent).withColumn(
             "_end", F.sum("_cnt").over(Window.partitionBy(group, "_parent").orderBy("_k")))
@@ -127,14 +128,18 @@ def exact_quantiles(
         hit = t.join(c, (F.col(f"t.{group}").eqNullSafe(F.col(f"c.{group}"))) & (F.col("t._k") == F.col("c._parent"))
                      & (F.col("t._r") - F.col("t._below") > F.col("c._end") - F.col("c._cnt"))
                      & (F.col("t._r") - F.col("t._below") <= F.col("c._end")))
-        # At most (groups x ranks) rows: written out so the next level starts from a leaf, not this plan.
+        # A cell is named after the smallest rank in it, so that names stay short however many steps there are.
+        name = F.min("t._r").over(Window.partitionBy(F.col(f"c.{group}"), F.col("c._k")))
+        # At most (groups x ranks) rows: written out so the next step starts from a leaf, not this plan.
         hit = materialize(hit.select(
-            F.col(f"t.{group}").alias(group), "t._r", F.col("c._k").alias("_k"),
-            (F.col("t._below") + F.col("c._end") - F.col("c._cnt")).alias("_below"), "c._lo", "c._hi"),
-            f"quantile-level{level}")
+            F.col(f"t.{group}").alias(group), "t._r", F.col("c._k").alias("_old"), name.alias("_k"),
+            (F.col("t._below") + F.col("c._end") - F.col("c._cnt")).alias("_below"), "c._lo", "c._hi", "c._rows"),
+            "quantile-cells")
         targets = hit.select(group, "_r", "_k", "_below")
         cells = hit.select(group, "_k", "_lo", "_hi").distinct()
-        cand = cand.join(F.broadcast(cells.select(group, "_k")), [group, "_k"], "left_semi")
+        names = hit.select(group, F.col("_old").alias("_k"), F.col("_k").alias("_name")).distinct()
+        cand = cand.join(F.broadcast(names), [group, "_k"]).withColumn("_k", F.col("_name")).drop("_name")
+        largest = hit.agg(F.max("_rows")).first()[0] or 0
     ordered = cand.withColumn("_end", F.sum("_c").over(Window.partitionBy(group, "_k").orderBy("value")))
     t, c = targets.alias("t"), ordered.alias("c")
     found = t.join(c, (F.col(f"t.{group}").eqNullSafe(F.col(f"c.{group}"))) & (F.col("t._k") == F.col("c._k"))
@@ -148,10 +153,10 @@ def exact_quantiles(
     return q.select(group, "p", (F.col("_xa") + (F.col("_h") - F.col("_a")) * (F.col("_xb") - F.col("_xa"))).alias("q"))
 
 
-def _whiskers(counts: DataFrame, stats: DataFrame, k: float) -> DataFrame:
+def _whiskers(values: DataFrame, stats: DataFrame, k: float) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     low, high = F.col("q1") - F.lit(k) * iqr, F.col("q3") + F.lit(k) * iqr
-    joined = counts.join(F.broadcast(stats.select("feature", "q1", "q3")), "feature")
+    joined = values.join(F.broadcast(stats.select("feature", "q1", "q3")), "feature")
     return joined.groupBy("feature").agg(
         F.min(F.when(F.col("value") >= low, F.col("value"))).alias("lower_whisker"),
         F.max(F.when(F.col("value") <= high, F.col("value"))).alias("upper_whisker"))
@@ -194,8 +199,7 @@ def approx_box_summary(df: DataFrame, columns: list[str], k: float = 1.5, accura
         F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"))
     stats = stats.select("feature", "n", "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                          F.col("_q")[2].alias("q3"), "max")
-    counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_c"))
-    return stats.join(_whiskers(counts, stats, k), "feature").select(*BOX_COLUMNS)
+    return stats.join(_whiskers(values, stats, k), "feature").select(*BOX_COLUMNS)
 
 
 def box_outliers(df: DataFrame, column: str, ids: list[str], k: float = 1.5, exact: bool = True) -> DataFrame:

@@ -1,8 +1,7 @@
 """Snapshot histories: current records merged snapshot by snapshot, and what changed.
 
-A history table is merged oldest snapshot first.  A key present in a newer
-snapshot takes that version; keys absent from it keep their older row, so
-nothing is deleted.  The merge is an upsert by key decided by version order
+A key present in a newer snapshot takes that version; keys absent from it
+keep their older row, so nothing is deleted.  The merge is an upsert by key decided by version order
 (snapshot date, then page), which makes re-merging a snapshot a no-op.
 """
 
@@ -20,13 +19,8 @@ INCOME_KEYS = ["state", "zipcode", "agi_stub"]
 SHOP_HISTORY_COLUMNS = ["objectid", "snapshot_date", "page_id", "shop", "name", "addr_postcode", "x", "y"]
 
 
-def snapshot_dates(df: DataFrame, date_col: str = "snapshot_date") -> list:
-    """The distinct snapshot dates, oldest first (a handful of values, not rows)."""
-    return [r[0] for r in df.select(date_col).distinct().orderBy(date_col).collect()]
-
-
 def merge_snapshot(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], version: list[str]) -> int:
-    """Upsert one snapshot into the history at ``path``; return the new version number.
+    """Upsert one or more snapshots into the history at ``path``; return the new version number.
 
     The new version is written beside the old one, so the merge never
     overwrites the table it reads.
@@ -40,8 +34,8 @@ def merge_snapshot(spark: SparkSession, path: str, batch: DataFrame, keys: list[
 
 
 def _merge_all(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], version: list[str]) -> DataFrame:
-    for day in snapshot_dates(rows):
-        merge_snapshot(spark, path, rows.where(F.col("snapshot_date") == F.lit(day)), keys, version)
+    """Merge all snapshots in one write: the newest version of a key wins, whatever the order."""
+    merge_snapshot(spark, path, rows, keys, version)
     return read_latest(spark, path, rows.schema)
 
 
@@ -52,14 +46,14 @@ def shop_versions(pages: DataFrame) -> DataFrame:
 
 
 def merge_income_snapshots_job(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
-    """Merge every income snapshot, oldest first, into the income history; return the current rows."""
+    """Merge every income snapshot into the income history; return the current rows."""
     lake = lake or Lake.for_run(spark, "income_history")
     income = raw_table(spark, root, "zip_income")
     return _merge_all(spark, lake.table("history", "income"), income, INCOME_KEYS, ["snapshot_date"])
 
 
 def upsert_shop_snapshots_job(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
-    """Merge every shop snapshot, oldest first, into the shop history keyed by object id."""
+    """Merge every shop snapshot into the shop history keyed by object id."""
     lake = lake or Lake.for_run(spark, "shop_history")
     rows = shop_versions(raw_table(spark, root, "shop_pages"))
     return _merge_all(spark, lake.table("history", "shops"), rows, ["objectid"], ["snapshot_date", "page_id"])
