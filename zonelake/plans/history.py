@@ -1,4 +1,4 @@
-"""Snapshot histories: current records merged snapshot by snapshot, and what changed.
+"""Snapshot histories: current records merged from snapshots, and what changed.
 
 A key present in a newer snapshot takes that version; keys absent from it
 keep their older row, so nothing is deleted.  The merge is an upsert by key decided by version order
