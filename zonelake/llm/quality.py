@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from zonelake.lake import materialize
 from zonelake.llm.text import SPACES, free_name, words
 from zonelake.sources.inputs import raw_table
 
@@ -40,9 +41,6 @@ GUARD_CHARS = 200
 GUARD_WORDS = 60
 MAX_CLASS_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.5
-#: Languages with a reference of their own, most frequent first; documents of
-#: any further language are compared with the mean over all documents.
-MAX_LANGUAGES = 500
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 HISTOGRAMS = "classes array<double>, common array<double>"
@@ -139,41 +137,31 @@ def js_distance(p: Column, q: Column) -> Column:
 
 
 def language_references(docs: DataFrame, text: str, lang: str) -> DataFrame:
-    """Mean histograms per language, at most MAX_LANGUAGES rows, and one row for all (language NULL)."""
+    """Mean histograms of each language that has a text long enough; the language is empty where documents name none."""
     shares = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("language"),
                          pandas_udf(text_histograms, HISTOGRAMS)(F.col(text)).alias("h"),
                          F.length(F.col(text)).alias("n")).where(F.col("n") >= GUARD_CHARS)
     sizes = {"classes": CLASSES, "common": len(COMMON_WORDS) + 1}
-    sums = [F.sum(F.col("h")[name][i]).alias(f"{name}{i}") for name, size in sizes.items() for i in range(size)]
-    totals = shares.groupBy("language").agg(F.count("*").alias("n"), *sums)
-    means = [F.array(*(F.sum(f"{name}{i}") / F.sum("n") for i in range(size))).alias(f"ref_{name}")
-             for name, size in sizes.items()]
-    return totals.rollup("language").agg(F.sum("n").alias("n"), *means).orderBy(F.desc("n")).limit(MAX_LANGUAGES + 1)
+    means = [F.array(*(F.avg(F.col("h")[name][i]) for i in range(size))).alias(f"ref_{name}") for name, size in sizes.items()]
+    return shares.groupBy("language").agg(*means)
 
 
 def assess(docs: DataFrame, text: str = "text", lang: str = "lang", into: str = "quality") -> DataFrame:
     """Add one struct column: the measures, both distances, ``base_failed`` and ``kept``.
 
-    The references are computed first, in a Spark job of their own, and are
-    small: one row per language, bounded by MAX_LANGUAGES.
+    The references are computed first, in a Spark job of their own, and stored:
+    Spark then knows their size and joins any number of languages.
     """
-    spark = docs.sparkSession
-    rows = language_references(docs, text, lang).collect()
-    schema = "language string, ref_classes array<double>, ref_common array<double>"
-    own = spark.createDataFrame([(r.language, r.ref_classes, r.ref_common) for r in rows if r.language is not None], schema)
-    overall = next(((r.ref_classes, r.ref_common) for r in rows if r.language is None), None)
-    overall = overall or ([1.0 / CLASSES] * CLASSES, [1.0 / (len(COMMON_WORDS) + 1)] * (len(COMMON_WORDS) + 1))
     key = free_name("language", docs.columns)
     measured = free_name("measured", docs.columns)
-    refs = own.select(F.col("language").alias(key), F.struct("ref_classes", "ref_common").alias(f"{key}_reference"))
+    refs = materialize(language_references(docs, text, lang), "language-references").select(
+        F.col("language").alias(key), F.struct("ref_classes", "ref_common").alias(f"{key}_reference"))
     joined = (docs.withColumn(measured, pandas_udf(text_measures, f"{MEASURES}, {HISTOGRAMS}")(F.col(text)))
               .withColumn(key, F.coalesce(F.col(lang).cast("string"), F.lit("")))
-              .join(F.broadcast(refs), key, "left"))
+              .join(refs, key, "left"))
     m, ref = F.col(measured), F.col(f"{key}_reference")
-    ref_of = {name: F.coalesce(ref[f"ref_{name}"], F.array(*map(F.lit, values)))
-              for name, values in zip(("classes", "common"), overall)}
-    class_distance = F.when(F.length(F.col(text)) >= GUARD_CHARS, js_distance(m["classes"], ref_of["classes"]))
-    word_distance = F.when(m["n_words"] >= GUARD_WORDS, js_distance(m["common"], ref_of["common"]))
+    class_distance = F.when(F.length(F.col(text)) >= GUARD_CHARS, js_distance(m["classes"], ref["ref_classes"]))
+    word_distance = F.when(m["n_words"] >= GUARD_WORDS, js_distance(m["common"], ref["ref_common"]))
     base_failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
     near = (F.coalesce(class_distance, F.lit(0.0)) <= MAX_CLASS_DISTANCE) & (
         F.coalesce(word_distance, F.lit(0.0)) <= MAX_WORD_DISTANCE)
