@@ -6,8 +6,12 @@ language.  A document is rejected when the Jensen-Shannon distance between its
 histogram and the reference is too large, or when it fails the base rules: too
 few words, or too large a share inside repeated eight-word windows.
 
+The word limit follows from the reference: it lies just below the distance of a
+text without any common word.
+
 NULL and empty texts have no words and fail the base rules.  Documents without
-a language form a group of their own.  Repeated rows are judged alike.
+a language form a group of their own; as it may mix languages, only the total
+share of common words counts there.  Repeated rows are judged alike.
 """
 
 from __future__ import annotations
@@ -40,7 +44,11 @@ MAX_REPEATED_PERCENT = 30
 GUARD_CHARS = 200
 GUARD_WORDS = 60
 MAX_CLASS_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.5
+#: The word limit of a language is the distance of a text that has this part of its common words.
+LEAST_COMMON_PART = 0.05
+#: Where common words are a smaller share than this, a good text of GUARD_WORDS
+#: words may hold none, so the language's documents are not judged by them.
+LEAST_COMMON_SHARE = 0.1
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 HISTOGRAMS = "classes array<double>, common array<double>"
@@ -136,14 +144,31 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda total, x: total + x)))
 
 
+def common_total(shares: Column) -> Column:
+    """The share of all common words, and that of the other words."""
+    other = F.element_at(shares, -1)
+    return F.array(1 - other, other)
+
+
+def word_limit(reference: Column) -> Column:
+    """Distance from the reference of a text with LEAST_COMMON_PART of its common words; 1 if they are too rare to judge by."""
+    other = F.element_at(reference, -1)
+    last = F.size(reference) - 1
+    sparse = F.transform(reference, lambda x, i: LEAST_COMMON_PART * x + F.when(i == last, 1 - LEAST_COMMON_PART).otherwise(0.0))
+    return F.when(1 - other >= LEAST_COMMON_SHARE, js_distance(sparse, reference)).otherwise(1.0)
+
+
 def language_references(docs: DataFrame, text: str, lang: str) -> DataFrame:
-    """Mean histograms of each language that has a text long enough; the language is empty where documents name none."""
+    """Mean histograms and word limit of each language that has a text long enough; the language is empty where documents name none."""
     shares = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("language"),
                          pandas_udf(text_histograms, HISTOGRAMS)(F.col(text)).alias("h"),
                          F.length(F.col(text)).alias("n")).where(F.col("n") >= GUARD_CHARS)
     sizes = {"classes": CLASSES, "common": len(COMMON_WORDS) + 1}
     means = [F.array(*(F.avg(F.col("h")[name][i]) for i in range(size))).alias(f"ref_{name}") for name, size in sizes.items()]
-    return shares.groupBy("language").agg(*means)
+    ref = F.col("ref_common")
+    return (shares.groupBy("language").agg(*means)
+            .withColumn("ref_common", F.when(F.col("language") == "", common_total(ref)).otherwise(ref))
+            .withColumn("max_word_distance", word_limit(ref)))
 
 
 def assess(docs: DataFrame, text: str = "text", lang: str = "lang", into: str = "quality") -> DataFrame:
@@ -155,16 +180,17 @@ def assess(docs: DataFrame, text: str = "text", lang: str = "lang", into: str =
     key = free_name("language", docs.columns)
     measured = free_name("measured", docs.columns)
     refs = materialize(language_references(docs, text, lang), "language-references").select(
-        F.col("language").alias(key), F.struct("ref_classes", "ref_common").alias(f"{key}_reference"))
+        F.col("language").alias(key), F.struct("ref_classes", "ref_common", "max_word_distance").alias(f"{key}_reference"))
     joined = (docs.withColumn(measured, pandas_udf(text_measures, f"{MEASURES}, {HISTOGRAMS}")(F.col(text)))
               .withColumn(key, F.coalesce(F.col(lang).cast("string"), F.lit("")))
               .join(refs, key, "left"))
     m, ref = F.col(measured), F.col(f"{key}_reference")
+    common = F.when(F.col(key) == "", common_total(m["common"])).otherwise(m["common"])
     class_distance = F.when(F.length(F.col(text)) >= GUARD_CHARS, js_distance(m["classes"], ref["ref_classes"]))
-    word_distance = F.when(m["n_words"] >= GUARD_WORDS, js_distance(m["common"], ref["ref_common"]))
+    word_distance = F.when(m["n_words"] >= GUARD_WORDS, js_distance(common, ref["ref_common"]))
     base_failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
     near = (F.coalesce(class_distance, F.lit(0.0)) <= MAX_CLASS_DISTANCE) & (
-        F.coalesce(word_distance, F.lit(0.0)) <= MAX_WORD_DISTANCE)
+        F.coalesce(word_distance <= ref["max_word_distance"], F.lit(True)))
     names = [field.split()[0] for field in MEASURES.split(", ")]
     verdict = F.struct(*(m[n].alias(n) for n in names), class_distance.alias("class_distance"),
                        word_distance.alias("word_distance"), base_failed.alias("base_failed"),
