@@ -7,8 +7,8 @@ overlapping windows; each character takes its label from the window in which it
 lies deepest, spans are read off the whole text, and a span is added if its
 digits are valid for its kind and no pattern has found it.
 
-All four kinds hold a digit or an at sign, so windows without either are not
-decoded.  NULL and empty texts hold nothing; repeated rows give equal results;
+A span is only added if it holds a digit or an at sign, plain or spelled out, so
+only the windows around those are decoded.  NULL and empty texts hold nothing; repeated rows give equal results;
 without any labelled window the patterns stand alone.
 """
 
@@ -34,7 +34,14 @@ PATTERNS = (
     ("", re.compile(r"[0-9]([\x20-]?[0-9])+")),
     ("+", re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")),
 )
-CLUE = re.compile(r"[0-9@]")
+CLUE = re.compile(r"[0-9]+|@")
+#: The at signs of an address, and what may follow them.
+AT = r"(?:@|\(at\)|\[at\])"
+HOST = r" ?[\w-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]+)+"
+ADDRESS = re.compile(rf"[\w.%+-]+ ?{AT}{HOST}")
+#: A whole address with a spelled sign, without spaces at plain dots.
+SPELLED = re.compile(r"[\w.%+-]+ ?[(\[]at[)\]] ?[\w-]+(?:(?:\.| ?(?:\(dot\)|\[dot\]) ?)[\w-]+)+")
+CLUE_OR_ADDRESS_END = re.compile(rf"[0-9]+|{AT}(?:{HOST})?")
 WINDOW, STEP = 96, 48
 #: The tagger is fitted on at most this many labelled windows.
 TRAINING_WINDOWS = 1_500
@@ -72,7 +79,7 @@ def plausible(kind: int, found: str) -> bool:
     """Whether a span of the tagger may be added: stricter than the patterns where form proves less."""
     digits = digits_of(found)
     if kind == 0:
-        return re.fullmatch(r"[\w.%+-]+ ?(@|\(at\)|\[at\]) ?[\w-]+( ?(\.|\(dot\)|\[dot\]) ?[\w-]+)+", found) is not None
+        return ADDRESS.fullmatch(found) is not None
     if kind == 1:
         parts = re.findall(r"[0-9]+", found)
         return len(parts) == 4 and valid(1, ".".join(parts)) and re.fullmatch(r"[0-9]+([\[(]?\.[\])]?[0-9]+){3}", found) is not None
@@ -91,11 +98,23 @@ def labels_of(spans: list[Span], start: int, length: int) -> np.ndarray:
     return labels
 
 
-def _window_starts(text: str) -> list[int]:
-    """Starts of the windows that hold a digit or an at sign, and of their neighbours that share it."""
+def _window_starts(text: str, places: list[tuple[int, int]]) -> list[int]:
+    """Starts of the windows in which any of the places lies, wholly or in part."""
     last = max(0, -(-(len(text) - WINDOW) // STEP))
-    return sorted({k * STEP for m in CLUE.finditer(text) for k in (m.start() // STEP - 1, m.start() // STEP) if 0 <= k <= last} | (
-        {last * STEP} if text and CLUE.search(text, last * STEP) else set()))
+    return sorted({k * STEP for low, high in places for k in range(max(0, low // STEP - 1), min(last, (high - 1) // STEP) + 1)})
+
+
+def _candidates(text: str) -> list[tuple[int, int]]:
+    """Digits, and at signs with all that may belong to their address: no span that is plausible lies elsewhere."""
+    places = []
+    for m in CLUE_OR_ADDRESS_END.finditer(text):
+        low = m.start()
+        if not "0" <= text[low] <= "9":
+            low -= text[low - 1:low] == " "
+            while low and (text[low - 1].isalnum() or text[low - 1] in "_.%+-"):
+                low -= 1
+        places.append((low, m.end()))
+    return places
 
 
 def _samples(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -106,7 +125,7 @@ def _samples(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             text = text or ""
             spans = pattern_spans(text)
             found.append([{"piece": text[s:s + WINDOW], "labels": "".join(map(str, labels_of(spans, s, len(text[s:s + WINDOW]))))}
-                          for s in _window_starts(text)])
+                          for s in _window_starts(text, [m.span() for m in CLUE.finditer(text)])])
         yield pd.Series(found, dtype=object)
 
 
@@ -145,7 +164,7 @@ def train_tagger(docs: DataFrame, text: str = "text", windows: int = TRAINING_WI
 
 def tagged_spans(texts: list[str], tagger: Tagger, batch: int = 512) -> list[list[Span]]:
     """Spans that the tagger reads off each whole text, before any check."""
-    places = [(k, start) for k, text in enumerate(texts) for start in _window_starts(text)]
+    places = [(k, start) for k, text in enumerate(texts) for start in _window_starts(text, _candidates(text))]
     labels: dict[int, dict[int, int]] = {}
     for low in range(0, len(places), batch):
         mine = places[low:low + batch]
@@ -169,6 +188,14 @@ def tagged_spans(texts: list[str], tagger: Tagger, batch: int = 512) -> list[lis
     return result
 
 
+def completed(text: str, spans: list[Span]) -> list[Span]:
+    """The spans, those that touch a spelled-out address widened to the whole of it."""
+    if not any(kind == 0 for kind, _, _ in spans):
+        return spans
+    whole = [(0, *m.span()) for low, high in _candidates(text) if (m := SPELLED.match(text, low, high))]
+    return list(dict.fromkeys(next((w for w in whole if span[0] == 0 and w[1] < span[2] and span[1] < w[2]), span) for span in spans))
+
+
 def find_private_data(texts: list[str | None], tagger: Tagger | None) -> Iterator[tuple[list[Span], list[Span]]]:
     """For each text: the patterns' spans, and all spans, both by kind, then start."""
     whole = [t or "" for t in texts]
@@ -176,7 +203,7 @@ def find_private_data(texts: list[str | None], tagger: Tagger | None) -> Iterato
     for text, candidates in zip(whole, more):
         base = pattern_spans(text)
         taken = sorted((low, high) for _, low, high in base)
-        added = [(kind, low, high) for kind, low, high in candidates
+        added = [(kind, low, high) for kind, low, high in completed(text, candidates)
                  if plausible(kind, text[low:high]) and not any(a < high and low < b for a, b in taken)]
         yield base, sorted(base + added)
 
