@@ -4,10 +4,13 @@ A text is normalised (lower case, only letters and digits kept) and cut into
 lines and into paragraphs.  Each is compared with the templates by the Dice
 coefficient of their sets of word pairs.  The coefficient can only reach the
 threshold if both sets are of similar size and share one of the template's
-longest pairs, which leaves few templates to compare with.
+longest pairs, which leaves few templates to compare with.  For notices that
+share their line or paragraph with other text, the sentences of a line and all
+runs of as many words as the template has, around such a pair, are compared too.
 
 Only DataFrame functions are used.  NULL and empty texts match nothing, repeated
-rows match alike, and a part that fits several templates is reported for each.
+rows match alike, and a part that fits several templates is reported for each.  A
+notice on one line of a longer paragraph is reported for the line and the paragraph.
 """
 
 from __future__ import annotations
@@ -67,8 +70,9 @@ def template_table(spark: SparkSession, templates: tuple = TEMPLATES, min_dice:
         need = math.ceil(len(pairs) * min_dice / (2 - min_dice) - 1e-9)
         sought = sorted(pairs, key=lambda p: (-len(p), p))[: len(pairs) - need + 1]
         low, high = need, math.floor(len(pairs) * (2 - min_dice) / min_dice + 1e-9)
-        rows += [(number, licence, sorted(pairs), low, high, pair) for pair in sought]
-    return spark.createDataFrame(rows, "template int, license string, pairs array<string>, low int, high int, pair string")
+        length = len(re.findall(r"[a-z0-9]+", wording.lower())) - 1
+        rows += [(number, licence, sorted(pairs), length, low, high, pair) for pair in sought]
+    return spark.createDataFrame(rows, "template int, license string, pairs array<string>, length int, low int, high int, pair string")
 
 
 def _plain(text: Column) -> Column:
@@ -84,30 +88,60 @@ def _parts(plain: Column) -> Column:
         block["part"].alias("part"), block["number"].alias("number"), F.regexp_replace(block["words"], r"\s+", " ").alias("words"))))
 
 
+def _sentences(text: Column) -> Column:
+    """The normalised sentences of lines that have several."""
+    cut = F.transform(F.split(text, "\n"), lambda line, i: F.transform(F.split(line, r"[.!?;:]\s+"), lambda s: F.struct(
+        F.lit("in line").alias("part"), i.alias("number"), F.trim(_plain(s)).alias("words"))))
+    return F.flatten(F.filter(cut, lambda sentences: F.size(sentences) > 1))
+
+
+def _blocks(words: Column, size: int) -> Column:
+    """Blocks of twice ``size`` words that overlap by half: every run of ``size`` words lies in one."""
+    block = F.lit(rf"(?:\S++ ?+){{1,{2 * size}}}+")
+    later = F.regexp_replace(words, rf"^(?:\S++ ?+){{{size}}}+", "")
+    return F.concat(F.regexp_extract_all(words, block, F.lit(0)), F.regexp_extract_all(later, block, F.lit(0)))
+
+
+def _dice(found: Column, pairs: Column) -> Column:
+    return 2 * F.size(F.array_intersect(found, pairs)) / (F.size(found) + F.size(pairs))
+
+
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   templates: tuple = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
     """One row per document, part of it, and template that it matches.
 
-    Columns: the id, ``part`` (line or paragraph), ``number`` (from 0),
-    ``license``, ``template`` and ``dice``.
+    Columns: the id, ``part`` (line or paragraph, or "in line" or "in paragraph"
+    if only a passage of it matches), ``number`` (of the line or paragraph, from
+    0), ``license``, ``template`` and ``dice``.
     """
     wanted = template_table(docs.sparkSession, templates, min_dice)
-    low, high = wanted.agg(F.min("low"), F.max("high")).first()
+    low, high, longest = wanted.agg(F.min("low"), F.max("high"), F.max("length")).first()
     sought = "|".join(sorted({r.pair.replace(" ", "[ \\n]+") for r in wanted.select("pair").collect()}))
     holds_one = rf"(?<![^ \n])(?:{sought})(?![^ \n])"
     plain = _plain(F.col(f"`{text}`"))
-    parts = (docs.where(plain.rlike(holds_one)).select(F.col(f"`{doc_id}`").alias(doc_id), F.inline(_parts(plain)))
+    all_parts = F.concat(_parts(plain), _sentences(F.col(f"`{text}`")))
+    parts = (docs.where(plain.rlike(holds_one)).select(F.col(f"`{doc_id}`").alias(doc_id), F.inline(all_parts))
              .where(F.col("words").rlike(holds_one)))
-    words = F.split("words", " ")
-    pairs = F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
-                                        lambda a, b: F.concat_ws(" ", a, b)))
-    sized = parts.withColumn("found", pairs).where(F.size("found").between(low, high))
-    shared = F.size(F.array_intersect("found", "pairs"))
-    dice = 2 * shared / (F.size("found") + F.size("pairs"))
-    return (sized.withColumn("pair", F.explode("found")).join(F.broadcast(wanted), "pair")
-            .where(F.size("found").between(F.col("low"), F.col("high")))
-            .select(doc_id, "part", "number", "license", "template", dice.alias("dice"))
-            .where(F.col("dice") >= min_dice).distinct())
+    whole = F.array(F.struct(F.lit(False).alias("block"), F.col("words").alias("run")))
+    blocks = F.transform(_blocks(F.col("words"), longest + 1), lambda b: F.struct(F.lit(True).alias("block"), F.trim(b).alias("run")))
+    runs = parts.select(doc_id, "part", "number", F.inline(F.when(F.col("part").startswith("in "), whole).otherwise(F.concat(whole, blocks))))
+    words = F.split("run", " ")
+    listed = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1), lambda a, b: F.concat_ws(" ", a, b))
+    sized = (runs.where(F.col("run").rlike(holds_one)).withColumn("found", F.when(F.col("block"), listed).otherwise(F.array_distinct(listed)))
+             .where(F.col("block") | F.size("found").between(low, high)))
+    size, length, at = F.size("found"), F.col("length"), F.col("at") + 1
+    starts = F.sequence(F.greatest(F.lit(1), at - length + 1), F.least(at, size - length + 1))
+    best = F.array_max(F.transform(starts, lambda start: _dice(F.array_distinct(F.slice("found", start, length)), F.col("pairs"))))
+    matches = (sized.select("*", F.posexplode("found").alias("at", "pair")).join(F.broadcast(wanted), "pair")
+               .where(F.when(F.col("block"), size > length).otherwise(size.between(F.col("low"), F.col("high"))))
+               .withColumn("dice", F.when(F.col("block"), best).otherwise(_dice(F.col("found"), F.col("pairs"))))
+               .where(F.col("dice") >= min_dice))
+    # A part that matches as a whole is not reported again for a passage of it.
+    is_whole = ~F.col("block") & ~F.col("part").startswith("in ")
+    unit = F.regexp_replace("part", "^in ", "").alias("unit")
+    return (matches.groupBy(doc_id, unit, "number", "license", "template").agg(F.max(F.struct(is_whole.alias("whole"), "dice")).alias("m"))
+            .select(doc_id, F.when(F.col("m.whole"), F.col("unit")).otherwise(F.concat(F.lit("in "), F.col("unit"))).alias("part"),
+                    "number", "license", "template", "m.dice"))
 
 
 def license_query(spark: SparkSession, root: str) -> DataFrame:
