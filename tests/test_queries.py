@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from zonelake.plans import formatted, history, landing, products, profiles, reports, tiles, trusted, zones
+from zonelake.plans import (drift, formatted, history, landing, markets, products, profiles, reports, shopping_areas, tiles,
+                            trusted, zones)
 from tests.helpers import assert_same_rows, duck, rows
 
 CASES = {
@@ -37,6 +38,10 @@ CASES = {
     "latest_snapshots": (landing.latest_snapshots_query, landing.LATEST_SNAPSHOTS_SQL),
     "snapshot_retention": (landing.snapshot_retention_query, landing.SNAPSHOT_RETENTION_SQL),
     "stale_datasets": (landing.stale_datasets_query, landing.STALE_DATASETS_SQL),
+    "shop_catchments": (markets.shop_catchments_query, markets.SHOP_CATCHMENTS_SQL),
+    "estimate_missing_income": (markets.estimate_missing_income_query, markets.ESTIMATE_MISSING_INCOME_SQL),
+    "shopping_areas": (shopping_areas.shopping_areas_job, shopping_areas.SHOPPING_AREAS_SQL),
+    "order_batch_drift": (drift.order_batch_drift_query, drift.ORDER_BATCH_DRIFT_SQL),
     "zip_sales_summary": (reports.zip_sales_summary_query, reports.ZIP_SALES_SUMMARY_SQL),
     "sales_by_state_category": (reports.sales_by_state_category_query, reports.SALES_BY_STATE_CATEGORY_SQL),
     "monthly_sales": (reports.monthly_sales_query, reports.MONTHLY_SALES_SQL),

@@ -6,20 +6,27 @@ cube per axis, so copying every *place* into its own and the 26 adjacent
 cubes and equi-joining the *points* on their own cube finds every pair within
 the radius exactly, with no nested-loop join.  The copied side is the place
 table (a gazetteer), which grows with the number of places, not with the data.
+
+The nearest places are sought in nested grids instead, whose cells double in
+size from level to level, so that dense and empty regions both need few pairs.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelake.functions.geo import chord_for_miles, haversine_miles, unit_vector
+from zonelake.lake import materialize
 
 _NEIGHBOURS = list(itertools.product((-1, 0, 1), repeat=3))
 # Largest number of copied place rows (places x 27 cells) sent to every executor; beyond it the join shuffles.
 BROADCAST_PLACE_ROWS = 2_000_000
+# Level of the smallest nested grid cells, about two miles wide; each level below it doubles the width.
+FINEST = 13
 
 
 def _cells(lat: str, lon: str, side: float) -> list:
@@ -62,6 +69,76 @@ def radius_pairs(
     ).where(F.col(distance) <= F.lit(float(radius_miles)))
 
 
+def _at_levels(df: DataFrame) -> DataFrame:
+    """One row for each level of the nested grids, with the cell (``x``, ``y``, ``z``) that holds the row there."""
+    levels = df.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(FINEST))))
+    return levels.withColumns({axis: F.expr(f"shiftright({axis}, {FINEST} - level)") for axis in "xyz"})
+
+
+def _candidates(cells: DataFrame, places: DataFrame, k: int, within_miles: float | None) -> DataFrame:
+    """For each finest cell (column ``cell``): every place that may be among the ``k`` nearest of a point in it.
+
+    The smallest grid cell around it that holds k places gives a first bound.  The
+    k-th nearest place to the cell's centre, and the cell's own size, then tell
+    how far such places can lie, and so in which grid its 27 neighbours hold them all.
+    """
+    size = 4.0 / 2 ** FINEST
+    half = size * math.sqrt(3) / 2
+    nested = _at_levels(places)
+    away = F.sqrt(sum((F.col(f"u{a}") - ((F.col(f"cell.{a}") + 0.5) * size - 1.5)) ** 2 for a in "xyz"))
+    grid = ["level", "x", "y", "z"]
+    crowded = nested.groupBy(*grid).count().where(F.col("count") >= k).select(*grid)
+    own = _at_levels(cells.select("cell", "cell.*")).join(crowded, grid)
+    smallest = own.groupBy("cell").agg(F.max(F.struct(*grid)).alias("g")).select("cell", "g.*")
+    ranks = Window.partitionBy("cell").orderBy("away")
+    kth = (smallest.join(nested, grid).select("cell", away.alias("away")).withColumn("rank", F.row_number().over(ranks))
+           .where(F.col("rank") <= F.lit(k)).groupBy("cell").agg(F.max("away").alias("kth")))
+    reach = F.coalesce(F.col("kth") + 2 * half, F.lit(4.0))
+    if within_miles is not None:
+        reach = F.least(reach, F.lit(chord_for_miles(within_miles) + half))
+    shifts = F.array(*[F.struct(*[F.lit(d).alias(f"d{a}") for a, d in zip("xyz", shift)]) for shift in _NEIGHBOURS])
+    around = (cells.join(kth, "cell", "left").select("cell", (reach * (1 + 1e-9)).alias("reach"))
+              .withColumn("level", F.least(F.lit(FINEST), F.greatest(F.lit(0), F.floor(F.log2(4 / F.col("reach"))).cast("int"))))
+              .select("*", F.inline(shifts)))
+    around = around.select("cell", "reach", "level", *[F.expr(f"shiftright(cell.{a}, {FINEST} - level) + d{a}").alias(a) for a in "xyz"])
+    return around.join(nested, grid).where(away <= F.col("reach")).drop("reach", *grid, "ux", "uy", "uz")
+
+
+def nearest_places(
+    points: DataFrame, places: DataFrame, key: list[str], k: int, within_miles: float | None = None,
+    place_id: str = "zipcode", carry: tuple[str, ...] = (), point_lat: str = "latitude", point_lon: str = "longitude",
+    place_lat: str = "lat", place_lon: str = "lon", distance: str = "miles",
+) -> DataFrame:
+    """For each point key, its ``k`` nearest places: an array ``nearest`` of (distance, place id, carried columns).
+
+    The array is ordered by distance, equal distances by place id, and shorter
+    where fewer places exist or lie within ``within_miles``; keys without any
+    are absent, and so are points without finite coordinates.  Searching is done
+    once per small grid cell that holds points, however many those are; a point
+    is then compared only with the few places that may be nearest in its cell.
+    """
+    def cell(lat: str, lon: str) -> list:
+        return [F.floor((v + 1.5) / (4.0 / 2 ** FINEST)).cast("int").alias(a) for a, v in zip("xyz", unit_vector(lat, lon))]
+
+    def finite(df: DataFrame, lat: str, lon: str) -> DataFrame:
+        return df.where((F.abs(lat) < float("inf")) & (F.abs(lon) < float("inf")))
+
+    point_cols = list(dict.fromkeys([*key, point_lat, point_lon]))
+    spots = materialize(finite(points, point_lat, point_lon).select(*point_cols).distinct()
+                        .withColumn("cell", F.struct(*cell(point_lat, point_lon))), "lookup-points")
+    located = finite(places, place_lat, place_lon).select(
+        F.struct(place_id, *carry).alias("place"), F.col(place_lat).alias("place_lat"), F.col(place_lon).alias("place_lon"),
+        *[v.alias(f"u{a}") for a, v in zip("xyz", unit_vector(place_lat, place_lon))], *cell(place_lat, place_lon))
+    pairs = spots.join(_candidates(spots.select("cell").distinct(), located, k, within_miles), "cell").withColumn(
+        distance, haversine_miles(point_lat, point_lon, "place_lat", "place_lon"))
+    if within_miles is not None:
+        pairs = pairs.where(F.col(distance) <= F.lit(float(within_miles)))
+    found = F.struct(distance, *[F.col("place").getField(c).alias(c) for c in (place_id, *carry)])
+    if k == 1:
+        return pairs.groupBy(*key).agg(F.array(F.min(found)).alias("nearest"))
+    return pairs.groupBy(*key).agg(F.slice(F.array_sort(F.collect_list(found)), 1, k).alias("nearest"))
+
+
 def nearest_place(
     points: DataFrame, places: DataFrame, key: list[str], radius_miles: float,
     place_id: str = "zipcode", point_lat: str = "latitude", point_lon: str = "longitude",
@@ -69,16 +146,10 @@ def nearest_place(
 ) -> DataFrame:
     """For each point key, the nearest place within the radius: key, ``place_id``, distance.
 
-    Equal distances go to the smaller place id.  Keys with no place in range
-    are absent.  The minimum is a hash aggregate with a map-side partial step.
+    Equal distances go to the smaller place id.  Keys with no place in range are absent.
     """
-    point_cols = list(dict.fromkeys([*key, point_lat, point_lon]))
-    pairs = radius_pairs(points.select(*point_cols).distinct(),
-                         places.select(place_id, place_lat, place_lon), radius_miles,
-                         point_lat, point_lon, place_lat, place_lon, distance)
-    best = pairs.groupBy(*key).agg(F.min(F.struct(distance, place_id)).alias("_best"))
-    return best.select(*key, F.col("_best").getField(place_id).alias(place_id),
-                       F.col("_best").getField(distance).alias(distance))
+    found = nearest_places(points, places, key, 1, radius_miles, place_id, (), point_lat, point_lon, place_lat, place_lon, distance)
+    return found.select(*key, F.col("nearest")[0][place_id].alias(place_id), F.col("nearest")[0][distance].alias(distance))
 
 
 def impute_nearest(

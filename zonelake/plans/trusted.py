@@ -155,21 +155,17 @@ def check_features(feats: DataFrame, centroids: DataFrame, radius_miles: float =
     """Located features with the imputed ``zipcode`` and a ``reason`` for those dropped.
 
     Missing postcodes are looked up once per distinct point with NULL
-    postcode; features keeping their postcode are not joined at all.
+    postcode.  Features that keep their postcode get a join key that no point has.
     """
     complete = all_not_null(["latitude", "longitude", "shop", "name", "index"])
-    incomplete = feats.where(~complete).select(
-        *feats.columns, F.lit(None).cast("string").alias("zipcode"), F.lit("missing_field").alias("reason"))
-    usable = feats.where(complete)
-    has_code = usable.where(F.col("postcode").isNotNull()).select(
-        *feats.columns, F.col("postcode").alias("zipcode"), F.lit(None).cast("string").alias("reason"))
-    lacking = usable.where(F.col("postcode").isNull())
+    lacking = feats.where(complete & F.col("postcode").isNull())
     found = nearest_place(lacking, centroids, ["latitude", "longitude"], radius_miles).select(
-        "latitude", "longitude", F.col("zipcode").alias("_zip"))
-    imputed = lacking.join(found, ["latitude", "longitude"], "left").select(
-        *feats.columns, F.col("_zip").alias("zipcode"),
-        F.when(F.col("_zip").isNull(), F.lit("no_zip_nearby")).alias("reason"))
-    return incomplete.unionByName(has_code).unionByName(imputed)
+        F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), F.col("zipcode").alias("_zip"))
+    no_point = F.when(complete & F.col("postcode").isNull(), 0.0).otherwise(1000.0)
+    looked_up = feats.join(found, (F.col("latitude") + no_point == F.col("_lat")) & (F.col("longitude") == F.col("_lon")), "left")
+    zipcode = F.when(complete, F.coalesce("postcode", "_zip"))
+    reason = F.when(~complete, "missing_field").when(zipcode.isNull(), "no_zip_nearby")
+    return looked_up.select(*feats.columns, zipcode.alias("zipcode"), reason.alias("reason"))
 
 
 def clean_shops(pages: DataFrame, centroids: DataFrame, radius_miles: float = RADIUS_MILES) -> DataFrame:
