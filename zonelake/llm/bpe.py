@@ -14,11 +14,15 @@ tokens, as in the tokenizers library.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from os.path import commonprefix
+from typing import NamedTuple
 
 import pandas as pd
 import regex
@@ -31,8 +35,10 @@ from zonelake.sources.inputs import raw_table
 VOCABULARY = "word_bpe_49k.json"
 END = "</w>"
 NEVER = 1 << 60
-#: Encodings of distinct words that a task keeps before it starts anew.
-CACHED_WORDS = 250_000
+#: Encodings of distinct words that a Python worker keeps, from task to task, before it starts anew.
+CACHED_WORDS = 500_000
+#: Pairs of tokens that it keeps likewise.
+CACHED_PAIRS = 1_000_000
 
 
 def byte_symbols() -> str:
@@ -45,6 +51,15 @@ def byte_symbols() -> str:
     return "".join(chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256))
 
 
+class Tail(NamedTuple):
+    """What the end of a prefix tells about its last token."""
+
+    text: str
+    tokens: list[tuple[str, int]]
+    last_tokens: list[tuple[str, int]]
+    after: dict[str, Tail]
+
+
 class WordEncoder:
     """Encodes texts with one vocabulary file."""
 
@@ -65,13 +80,17 @@ class WordEncoder:
             left, right = pair if isinstance(pair, list) else pair.split(" ")
             self.ranks[left, right] = rank
             self.parts.setdefault(left + right, (left, right, rank))
-        self.longest = max(len(t.removesuffix(END)) for t in self.vocabulary)
         self.pairs: dict[tuple[str, str], bool] = {}
         self.reachable = {t for t in self.vocabulary if t not in self.parts}
         for token, (left, right, rank) in sorted(self.parts.items(), key=lambda item: item[1][2]):
             if left in self.reachable and right in self.reachable and self._follows(left, right, rank):
                 self.reachable.add(token)
-        self.chunks: dict[str, tuple[str, str]] = {}
+        stems = {t.removesuffix(END) for t in self.reachable}
+        self.beginnings = {stem[:k] for stem in stems for k in range(len(stem) + 1)}
+        self.tails: dict[str, Tail] = {}
+        self.chunks: dict[str, str] = {}
+        self.id_text = {t: str(n) for t, n in self.vocabulary.items()}
+        self.text_of = {str(n): t for t, n in (self.vocabulary | self.special).items()}
 
     def _edge(self, token: str, side: int) -> list[tuple[str, int]]:
         """The pieces that stand at one end of a token while it is built, each with the rank that ends it."""
@@ -99,41 +118,58 @@ class WordEncoder:
                 j += 1
 
     def follows(self, left: str, right: str) -> bool:
-        found = self.pairs.get((left, right))
-        if found is None:
-            found = self.pairs[left, right] = self._follows(left, right)
+        """:meth:`_follows`, remembered."""
+        if len(self.pairs) > CACHED_PAIRS:
+            self.pairs.clear()
+        found = self.pairs[left, right] = self._follows(left, right)
         return found
 
-    def _last_token(self, path: str, end: str, states: list[tuple[str, int]]) -> tuple[str, int]:
-        """The last token of the encoding of ``path``, and the length of what stands before it."""
-        size, reachable, follows = len(path), self.reachable, self.follows
-        for start in range(max(0, size - self.longest), size):
-            token = path[start:] + end
-            if token in reachable and (not start or follows(states[start][0], token)):
-                return token, start
-        raise ValueError(f"no token ends {path!r}")
-
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[str]]:
-        """The tokens of each distinct word, by one walk over their trie."""
-        spelled = {w.encode().decode("latin-1").translate(self.symbols): w for w in words}
-        states: list[tuple[str, int]] = [("", 0)]
-        path, found = "", {}
+    def _tail(self, text: str) -> Tail:
+        """The longest end of ``text`` that begins a token, with the tokens that end it, longest first."""
+        while text not in self.beginnings:
+            text = text[1:]
+        tail = self.tails.get(text)
+        if tail is None:
+            ends = [text[k:] for k in range(len(text))]
+            tail = self.tails[text] = Tail(text, [(t, len(t)) for t in ends if t in self.reachable],
+                                           [(t + END, len(t)) for t in ends if t + END in self.reachable], {})
+        return tail
+
+    def encode_words(self, words: Iterable[str]) -> dict[str, str]:
+        """The ids of each distinct word's tokens, joined by spaces, by one walk over their trie."""
+        spelled = {w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(self.symbols): w for w in words}
+        # For each prefix on the path to the current word: its last token, where that starts, and its tail.
+        states = [("", 0, self._tail(""))]
+        path, found, id_text, pairs, follows = "", {}, self.id_text, self.pairs, self.follows
         for word in sorted(spelled):
-            stem, shared = word[:-1], 0
-            for a, b in zip(path, stem):
-                if a != b:
-                    break
-                shared += 1
+            stem = word[:-1]
+            shared = size = len(commonprefix((path, stem)))
             del states[shared + 1:]
-            for depth in range(shared + 1, len(stem) + 1):
-                states.append(self._last_token(stem[:depth], "", states))
+            tail = states[shared][2]
+            for character in word[shared:]:
+                size += 1
+                further = tail.after.get(character)
+                if further is None:
+                    further = tail.after[character] = self._tail(tail.text + character)
+                tail = further
+                for token, length in tail.tokens if size < len(word) else tail.last_tokens:
+                    start = size - length
+                    if not start:
+                        break
+                    before = states[start][0]
+                    fits = pairs.get((before, token))
+                    if fits or fits is None and follows(before, token):
+                        break
+                else:
+                    raise ValueError(f"no token ends {word[:size]!r}")
+                states.append((token, start, tail))
+            states.pop()
             path = stem
-            token, start = self._last_token(word, END, states)
-            tokens = [token]
+            ids = [id_text[token]]
             while start:
-                token, start = states[start]
-                tokens.append(token)
-            found[spelled[word]] = tokens[::-1]
+                token, start, _ = states[start]
+                ids.append(id_text[token])
+            found[spelled[word]] = " ".join(ids[::-1])
         return found
 
     def _chunks_of(self, text: str) -> list[str]:
@@ -143,35 +179,44 @@ class WordEncoder:
             if part in self.special:
                 found.append(part)
                 continue
-            part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            part = part.lower() if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             # Only the exact string is special: one that appears by lower-casing gets a space, which splitting drops.
             runs = regex.findall(r"\P{White_Space}+", part) if regex.search("[\x1c-\x1f]", part) else part.split()
             found += (f" {run}" if run in self.special else run for run in runs) if "<|" in part else runs
         return found
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[tuple[int, str, str]]:
-        """For each text: the number of tokens, their ids and their strings, both joined by spaces."""
+    def encode(self, texts: Iterable[str | None]) -> Iterator[tuple[int, str]]:
+        """For each text: the number of tokens and their ids, joined by spaces."""
         split = [self._chunks_of(t) if t else [] for t in texts]
         if len(self.chunks) > CACHED_WORDS:
             self.chunks.clear()
-            self.pairs.clear()
-        fresh = set().union(*split) - self.chunks.keys()
-        pieces = {chunk: self.pieces.findall(chunk) for chunk in fresh if chunk not in self.special}
-        tokens = self.encode_words({piece for found in pieces.values() for piece in found})
-        for special in fresh & self.special.keys():
-            self.chunks[special] = (str(self.special[special]), special)
-        number = self.vocabulary
-        for chunk, found in pieces.items():
-            whole = tokens[found[0]] if len(found) == 1 else [token for piece in found for token in tokens[piece]]
-            self.chunks[chunk] = (" ".join([str(number[t]) for t in whole]), " ".join(whole))
         known = self.chunks
+        fresh = set().union(*split) - known.keys()
+        for special in fresh & self.special.keys():
+            known[special] = str(self.special[special])
+        # A chunk of ASCII letters is one word.
+        plain = {chunk for chunk in fresh if chunk.isascii() and chunk.isalpha()}
+        pieces = {chunk: self.pieces.findall(chunk) for chunk in fresh - plain - self.special.keys()}
+        known.update(self.encode_words(plain.union(*pieces.values()) - known.keys()))
+        known.update([(chunk, " ".join([known[piece] for piece in found])) for chunk, found in pieces.items()])
         for chunks in split:
-            ids, strings = zip(*[known[c] for c in chunks]) if chunks else ((), ())
-            ids = " ".join(ids)
-            yield ids.count(" ") + bool(ids), ids, " ".join(strings)
+            joined = " ".join(map(known.__getitem__, chunks))
+            yield joined.count(" ") + bool(joined), joined
+
+    def decode(self, ids: str) -> str:
+        """The text of ids joined by spaces: token strings with a space between them, as this kind of vocabulary has no decoder."""
+        return " ".join(map(self.text_of.__getitem__, ids.split(" "))) if ids else ""
+
+
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker; it stays, so garbage collection needn't look through it again."""
+    encoder = WordEncoder(path)
+    gc.freeze()
+    return encoder
 
 
-def _in_slices(texts: pd.Series, chars: int = 2_000_000) -> Iterator[list[str | None]]:
+def _in_slices(texts: pd.Series, chars: int = 4_000_000) -> Iterator[list[str | None]]:
     """Parts of a batch that hold about so many characters, so that memory doesn't grow with the batch."""
     part, size = [], 0
     for text in texts:
@@ -187,10 +232,10 @@ def _in_slices(texts: pd.Series, chars: int = 2_000_000) -> Iterator[list[str |
 def encoded(text: Column, vocabulary: str) -> Column:
     """Struct of ``n_tokens`` and ``ids`` (joined by spaces) for a text column."""
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(vocabulary)
+        encoder = word_encoder(vocabulary)
         for texts in batches:
             for part in _in_slices(texts):
-                yield pd.DataFrame([row[:2] for row in encoder.encode(part)], columns=["n_tokens", "ids"])
+                yield pd.DataFrame(encoder.encode(part), columns=["n_tokens", "ids"])
 
     return pandas_udf(encode, "n_tokens long, ids string")(text)
 
@@ -201,10 +246,10 @@ def encoded_digests(text: Column, vocabulary: str) -> Column:
         return hashlib.sha256(value.encode()).hexdigest()
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(vocabulary)
+        encoder = word_encoder(vocabulary)
         for texts in batches:
             for part in _in_slices(texts):
-                rows = [(n, digest(ids), digest(decoded)) for n, ids, decoded in encoder.encode(part)]
+                rows = [(n, digest(ids), digest(encoder.decode(ids))) for n, ids in encoder.encode(part)]
                 yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return pandas_udf(encode, "n_tokens long, ids_sha256 string, decoded_sha256 string")(text)
