@@ -8,15 +8,20 @@ longest pairs, which leaves few templates to compare with.  For notices that
 share their line or paragraph with other text, the sentences of a line and all
 runs of as many words as the template has, around such a pair, are compared too.
 
+Relatives such as GPL and LGPL differ by a word or a number.  These marks must be
+the same in the text and the template, however similar the rest is.  Wordings that
+several licences share are reported under the family's name.
+
 Only DataFrame functions are used.  NULL and empty texts match nothing, repeated
-rows match alike, and a part that fits several templates is reported for each.  A
-notice on one line of a longer paragraph is reported for the line and the paragraph.
+rows match alike, and of a licence's templates that fit a part the best is reported.
+A notice on one line of a longer paragraph is reported for the line and the paragraph.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +29,32 @@ from pyspark.sql import functions as F
 from zonelake.sources.inputs import raw_table
 
 MIN_DICE = 0.8
+#: Words and numbers that tell a licence from its relatives.
+MARKS = ("lesser", "affero", "sa", "nc", "nd", "sharealike", "noncommercial", "noderivatives", "noderivs", *"0123456789")
+
+
+def _gnu_templates() -> Iterator[tuple[str, str]]:
+    for licence, name, versions in (("GPL", "General", "23"), ("LGPL", "Lesser General", "23"), ("AGPL", "Affero General", "3")):
+        yield licence, f"This work is licensed under the GNU {name} Public License."
+        for version in versions:
+            yield f"{licence}-{version}.0", f"This work is licensed under the GNU {name} Public License, version {version}."
+            yield f"{licence}-{version}.0", (
+                f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License "
+                f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+    yield "LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."
+    yield "LGPL-2.1", ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+                       "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.")
+
+
+def _creative_commons_templates() -> Iterator[tuple[str, str]]:
+    terms = {"SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+    for version, scope in (("4.0", "International"), ("3.0", "Unported")):
+        for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+            name = "-".join(["Attribution", *[terms[t] for t in kind.split("-")[1:]]])
+            yield f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}."
+            yield f"CC-{kind}-{version}", f"This work is licensed under a Creative Commons {name} {version} {scope} License."
+
+
 #: Licence, and the wording of a notice or of one paragraph of the licence text.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -36,24 +67,25 @@ TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                "option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met:"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+            "that the following conditions are met:"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                     "products derived from this software without specific prior written permission."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("All rights reserved", "All rights reserved."),
+    *_gnu_templates(), *_creative_commons_templates(),
 )
 
 
+def marks_in(words: list[str]) -> list[str]:
+    return sorted(set(words) & set(MARKS))
+
+
 def word_pairs(words: list[str]) -> set[str]:
     return {f"{a} {b}" for a, b in zip(words, words[1:])}
 
@@ -66,13 +98,13 @@ def template_table(spark: SparkSession, templates: tuple = TEMPLATES, min_dice:
     """
     rows = []
     for number, (licence, wording) in enumerate(templates):
-        pairs = word_pairs(re.sub(r"[^a-z0-9]+", " ", wording.lower()).split())
+        words = re.findall(r"[a-z0-9]+", wording.lower())
+        pairs = word_pairs(words)
         need = math.ceil(len(pairs) * min_dice / (2 - min_dice) - 1e-9)
         sought = sorted(pairs, key=lambda p: (-len(p), p))[: len(pairs) - need + 1]
         low, high = need, math.floor(len(pairs) * (2 - min_dice) / min_dice + 1e-9)
-        length = len(re.findall(r"[a-z0-9]+", wording.lower())) - 1
-        rows += [(number, licence, sorted(pairs), length, low, high, pair) for pair in sought]
-    return spark.createDataFrame(rows, "template int, license string, pairs array<string>, length int, low int, high int, pair string")
+        rows += [(number, licence, sorted(pairs), marks_in(words), len(words) - 1, low, high, pair) for pair in sought]
+    return spark.createDataFrame(rows, "template int, license string, pairs array<string>, marks array<string>, length int, low int, high int, pair string")
 
 
 def _plain(text: Column) -> Column:
@@ -106,13 +138,17 @@ def _dice(found: Column, pairs: Column) -> Column:
     return 2 * F.size(F.array_intersect(found, pairs)) / (F.size(found) + F.size(pairs))
 
 
+def _same_marks(words: Column, marks: Column) -> Column:
+    return F.array_sort(F.array_intersect(F.array(*map(F.lit, MARKS)), words)) == marks
+
+
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   templates: tuple = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
-    """One row per document, part of it, and template that it matches.
+    """One row per document, part of it, and licence found there.
 
     Columns: the id, ``part`` (line or paragraph, or "in line" or "in paragraph"
     if only a passage of it matches), ``number`` (of the line or paragraph, from
-    0), ``license``, ``template`` and ``dice``.
+    0), ``license``, and the ``template`` that fits best with its ``dice``.
     """
     wanted = template_table(docs.sparkSession, templates, min_dice)
     low, high, longest = wanted.agg(F.min("low"), F.max("high"), F.max("length")).first()
@@ -131,17 +167,19 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              .where(F.col("block") | F.size("found").between(low, high)))
     size, length, at = F.size("found"), F.col("length"), F.col("at") + 1
     starts = F.sequence(F.greatest(F.lit(1), at - length + 1), F.least(at, size - length + 1))
-    best = F.array_max(F.transform(starts, lambda start: _dice(F.array_distinct(F.slice("found", start, length)), F.col("pairs"))))
+    best = F.array_max(F.transform(starts, lambda start: F.when(
+        _same_marks(F.slice(words, start, length + 1), F.col("marks")), _dice(F.array_distinct(F.slice("found", start, length)), F.col("pairs")))))
     matches = (sized.select("*", F.posexplode("found").alias("at", "pair")).join(F.broadcast(wanted), "pair")
-               .where(F.when(F.col("block"), size > length).otherwise(size.between(F.col("low"), F.col("high"))))
+               .where(F.when(F.col("block"), size > length).otherwise(size.between(F.col("low"), F.col("high")) & _same_marks(words, F.col("marks"))))
                .withColumn("dice", F.when(F.col("block"), best).otherwise(_dice(F.col("found"), F.col("pairs"))))
                .where(F.col("dice") >= min_dice))
     # A part that matches as a whole is not reported again for a passage of it.
     is_whole = ~F.col("block") & ~F.col("part").startswith("in ")
     unit = F.regexp_replace("part", "^in ", "").alias("unit")
-    return (matches.groupBy(doc_id, unit, "number", "license", "template").agg(F.max(F.struct(is_whole.alias("whole"), "dice")).alias("m"))
+    best_fit = F.max(F.struct(is_whole.alias("whole"), "dice", (-F.col("template")).alias("first"))).alias("m")
+    return (matches.groupBy(doc_id, unit, "number", "license").agg(best_fit)
             .select(doc_id, F.when(F.col("m.whole"), F.col("unit")).otherwise(F.concat(F.lit("in "), F.col("unit"))).alias("part"),
-                    "number", "license", "template", "m.dice"))
+                    "number", "license", (-F.col("m.first")).alias("template"), "m.dice"))
 
 
 def license_query(spark: SparkSession, root: str) -> DataFrame:
