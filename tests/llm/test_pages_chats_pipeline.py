@@ -5,7 +5,9 @@ from __future__ import annotations
 import html
 import os
 import re
+import time
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.helpers import rows
@@ -39,6 +41,58 @@ def test_tree_matching_keeps_order():
     assert pages.align(page, reference) == (0, -1, 1, 2, 4)
 
 
+def plain_gain(page, reference):
+    """The most elements that can match, by trying every order-keeping choice of children."""
+    (labels, children), (other_labels, other_children) = pages._tree(page), pages._tree(reference)
+
+    def gain(own, others):
+        if not own or not others:
+            return 0
+        a, b = own[0], others[0]
+        both = 1 + gain(children[a], other_children[b]) + gain(own[1:], others[1:]) if labels[a] == other_labels[b] else 0
+        return max(both, gain(own[1:], others), gain(own, others[1:]))
+
+    return gain(children[-1], other_children[-1])
+
+
+def test_alignment_matches_as_many_elements_as_possible():
+    random = np.random.default_rng(2)
+    for _ in range(150):
+        trees = []
+        for _ in range(2):
+            depth, lines = 0, []
+            for _ in range(random.integers(1, 9)):
+                depth = int(random.integers(1, depth + 2))
+                lines.append(f"{depth} {'pd'[random.integers(2)]}")
+            trees.append("\n".join(lines))
+        slots = pages.align(*trees)
+        used = [s for s in slots if s >= 0]
+        assert len(used) == len(set(used)) == plain_gain(*trees)
+
+
+def test_many_and_deep_elements_are_aligned_in_bounded_time():
+    began = time.process_time()
+    wide = pages.align("\n".join(["1 a", *["2 p", "2 d"] * 3000]), "\n".join(["1 a", *["2 d", "2 p"] * 3000]))
+    deep = pages.align("\n".join(f"{k} d" for k in range(1, 3000)), "\n".join(["1 p", *[f"{k} d" for k in range(1, 3000)]]))
+    assert sum(s >= 0 for s in wide) == 6000 and sum(s >= 0 for s in deep) == 2999
+    assert time.process_time() - began < 60
+
+
+def test_wrapper_decides_before_names_do(spark):
+    # Made-up hosts. First: bodies outside the article element. Second: titles in headers, class names of running text.
+    # Third: one constant box among few or many paragraphs. Fourth: a box deep inside the page.
+    box = "<section><b>Join us</b> today</section>"
+    made = [("a", k, f"<article>Teaser {k}</article><div><p>Body {k}</p></div>{box}", f"Teaser {k}\nBody {k}") for k in range(9)]
+    made += [("b", k, f"<article><header class='entry-header'><h1>Title {k}</h1></header><p class='related work'>Work {k}</p>"
+                      f"<div class='comments'>Nice {k}</div></article>", f"Title {k}\nWork {k}") for k in range(9)]
+    made += [("c", k, "<main>" + "".join(f"<p>{k} {n}</p>" for n in range(10 * k)) + box + "".join(f"<p>{k} x {n}</p>" for n in range(12 * k)) + "</main>",
+              "\n".join([f"{k} {n}" for n in range(10 * k)] + [f"{k} x {n}" for n in range(12 * k)])) for k in range(9)]
+    made += [("d", k, "<div>" * 100 + f"{box}<p>Deep {k}</p>", f"Deep {k}") for k in range(9)]
+    table = spark.createDataFrame([(n, f"http://{host}.example/{k}", page) for n, (host, k, page, _) in enumerate(made)], "page_id long, url string, html string")
+    got = dict(rows(pages.extract_text(table).select("page_id", "text")))
+    assert got == {n: text for n, (*_, text) in enumerate(made)}
+
+
 def test_escaping_is_reversible(spark):
     # Texts made up to imitate control strings and escapes.
     made = ["\\:<|end|>\\", "<s></s><<SYS>>[INST]\\\\:<</SYS>>", "<\\:|end|>$1", "", "<|text|><|turn|>", "<<|end|>|end|>"]

@@ -6,8 +6,8 @@ one slot.  A slot that holds the same text on every page is template; slots
 whose text varies are content.  Copies of one page say nothing about a template,
 so they count once, and hosts with few different pages have no wrapper.
 
-Elements that declare themselves as menus, adverts, comments and the like are
-never content, and where a page has an article element, its text lies there.
+Adverts, link lists and readers' comments vary from page to page as articles do.
+They are told apart afterwards, by what their elements declare themselves to be.
 
 A NULL or empty page gives an empty text; a NULL or odd address counts as a host
 of its own; repeated rows give repeated results.
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,45 +33,48 @@ from zonelake.sources.inputs import raw_table
 INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong "
              "sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("head title script style noscript template svg iframe object select button textarea form nav footer header aside dialog menu".split())
+#: Elements whose text isn't shown.
+UNSEEN = set("head title script style noscript template svg iframe object select button textarea".split())
+#: Elements that hold something other than the article.
+ASIDE = set("form nav footer header aside dialog menu".split())
+#: Elements of running text; their classes say how they look, not what they are.
+TEXT = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th tr tbody figure figcaption html body article main".split())
 CLOSED_BY_BLOCKS = "p"
 ITEMS = {"li": "ul ol menu", "tr": "table", "td": "tr", "th": "tr", "dt": "dl", "dd": "dl", "option": "select"}
 #: Words in a class, id or role that declare an element as something other than the article.
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|"
-    r"footer|header|masthead|menu|modal|nav|navbar|navigation|navi|newsletter|notices?|pagination|popup|promo|promotion|"
+    r"footer|menu|modal|nav|navbar|navigation|navi|newsletter|notices?|pagination|popup|promo|promotion|"
     r"related|search|share|sharing|sidebar|signup|social|sponsored|sponsor|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: The same for elements outside an article; inside, such an element holds the article's own title.
+HEADING = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
 ARTICLE = {"article", "main"}
 #: A host needs so many different pages for a wrapper, and a template slot must be on this share of them.
 MIN_PAGES = 8
 MIN_SHARE = 0.5
-#: Elements nested deeper count as children of the element at this depth.
-MAX_DEPTH = 60
-#: Children this far out of step are not compared when trees are aligned.
-BAND = 30
-#: Wrappers are broadcast up to this many bytes, and joined by a shuffle beyond.
+#: Reference trees and wrappers are broadcast up to this many bytes, and joined by a shuffle beyond.
 MAX_BROADCAST_BYTES = 64_000_000
 
 
 class PageReader(HTMLParser):
-    """Collects the block elements of a page in order, and the text blocks that may be content."""
+    """Collects the block elements of a page and its visible text blocks, both in page order."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         #: (depth, label) of each block element in page order.
         self.nodes: list[tuple[int, str]] = []
-        #: (element number, inside an article element, text).
+        #: (element number, declared to be something other than the article, text).
         self.blocks: list[tuple[int, bool, str]] = []
-        #: Open elements: tag, number, unseen, in an article.
-        self.open: list[tuple[str, int, bool, bool]] = [("", -1, False, False)]
+        #: Open elements: tag, number, unseen, declared as something else, in an article.
+        self.open: list[tuple[str, int, bool, bool, bool]] = [("", -1, False, False, False)]
         self.parts: list[str] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            _, number, _, in_article = self.open[-1]
-            self.blocks.append((number, in_article, text))
+            _, number, _, other, _ = self.open[-1]
+            self.blocks.append((number, other, text))
 
     def close_tag(self, tag: str, within: str = "") -> None:
         for k in range(len(self.open) - 1, 0, -1):
@@ -93,13 +97,12 @@ class PageReader(HTMLParser):
             self.close_tag(tag, ITEMS[tag])
         if tag in VOID:
             return
-        _, _, unseen, in_article = self.open[-1]
+        _, _, unseen, other, in_article = self.open[-1]
         label = f"{tag}.{declared.split()[0]}" if declared.strip() else tag
-        self.nodes.append((min(len(self.open), MAX_DEPTH), label))
-        header_inside = tag == "header" and in_article
-        unseen = unseen or tag in UNSEEN and not header_inside or bool(
-            declared and tag not in ("html", "body", *ARTICLE) and BOILERPLATE.search(declared))
-        self.open.append((tag, len(self.nodes) - 1, unseen, in_article or tag in ARTICLE))
+        self.nodes.append((len(self.open), label))
+        other = other or tag in ASIDE and not (tag == "header" and in_article) or bool(
+            declared and tag not in TEXT and (BOILERPLATE.search(declared) or not in_article and HEADING.search(declared)))
+        self.open.append((tag, len(self.nodes) - 1, unseen or tag in UNSEEN, other, in_article or tag in ARTICLE))
 
     def handle_endtag(self, tag: str) -> None:
         if any(tag == o[0] for o in self.open):
@@ -111,14 +114,13 @@ class PageReader(HTMLParser):
             self.parts.append(data)
 
 
-def read_page(html: str | None) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
-    """Block elements (depth, label), and candidate text blocks (element number, text)."""
+def read_page(html: str | None) -> tuple[list[tuple[int, str]], list[tuple[int, bool, str]]]:
+    """Block elements (depth, label), and text blocks (element number, declared as something else, text)."""
     reader = PageReader()
     reader.feed(html or "")
     reader.close()
     reader.flush()
-    inside = [b for b in reader.blocks if b[1]]
-    return reader.nodes, [(number, text) for number, _, text in inside or reader.blocks]
+    return reader.nodes, reader.blocks
 
 
 def skeleton(nodes: list[tuple[int, str]]) -> str:
@@ -140,6 +142,81 @@ def _tree(lines: str) -> tuple[list[str], list[list[int]]]:
     return labels, [*children, top]
 
 
+class _Matcher:
+    """Simple tree matching of two trees, in memory that grows with the number of children, not its square."""
+
+    def __init__(self, page: str, reference: str):
+        (self.labels, self.children), (self.other_labels, self.other_children) = _tree(page), _tree(reference)
+        numbers: dict[str, int] = {}
+        self.own, self.other = (np.array([numbers.setdefault(x, len(numbers)) for x in labels], np.int64) for labels in (self.labels, self.other_labels))
+        #: Matched elements below pairs of equal elements that both have children, themselves included.
+        self.sizes: dict[tuple[int, int], int] = {}
+
+    def _weights(self, a: int, others: np.ndarray) -> np.ndarray:
+        """What matching one element with each of the others gains."""
+        gains = (self.other[others] == self.own[a]).astype(np.int64)
+        if self.children[a]:
+            for k in np.flatnonzero(gains).tolist():
+                gains[k] = self.sizes.get((a, int(others[k])), 1)
+        return gains
+
+    def _best(self, own: list[int], others: np.ndarray) -> np.ndarray:
+        """The most that all of ``own`` can gain with the first 0, 1, ... others, order kept."""
+        row = np.zeros(len(others) + 1, np.int64)
+        for a in own:
+            row[1:] = np.maximum(row[1:], row[:-1] + self._weights(a, others))
+            np.maximum.accumulate(row, out=row)
+        return row
+
+    def _trimmed(self, own: list[int], others: list[int]) -> int:
+        """How many of the first elements are childless and equal on both sides; matching those is always best."""
+        same = 0
+        while same < min(len(own), len(others)) and self.own[own[same]] == self.other[others[same]] and not (
+                self.children[own[same]] or self.other_children[others[same]]):
+            same += 1
+        return same
+
+    def measure(self, own: list[int], others: list[int]) -> None:
+        """Fill ``sizes`` for all pairs that may match among these children and below, without recursion."""
+        def pairs(own: list[int], others: list[int]) -> list[tuple[int, int]]:
+            same = self._trimmed(own, others)
+            parents: dict[int, list[int]] = {}
+            for b in others[same:]:
+                if self.other_children[b]:
+                    parents.setdefault(int(self.other[b]), []).append(b)
+            return [(a, b) for a in own[same:] if self.children[a] for b in parents.get(int(self.own[a]), ()) if (a, b) not in self.sizes]
+
+        waiting = pairs(own, others)
+        while waiting:
+            a, b = waiting[-1]
+            missing = [] if (a, b) in self.sizes else pairs(self.children[a], self.other_children[b])
+            if missing:
+                waiting += missing
+                continue
+            waiting.pop()
+            if (a, b) not in self.sizes:
+                same = self._trimmed(self.children[a], self.other_children[b])
+                self.sizes[a, b] = 1 + same + int(self._best(self.children[a][same:], np.array(self.other_children[b][same:], np.int64))[-1])
+
+    def matches(self, own: list[int], others: list[int]) -> Iterator[tuple[int, int]]:
+        """The pairs of a best matching: the elements are halved, and the others cut where both halves gain most."""
+        same = self._trimmed(own, others)
+        yield from zip(own[:same], others[:same])
+        waiting = [(own[same:], np.array(others[same:], np.int64))]
+        while waiting:
+            own, others = waiting.pop()
+            if not own or not len(others):
+                continue
+            if len(own) == 1:
+                gains = self._weights(own[0], others)
+                if gains.max():
+                    yield own[0], int(others[gains.argmax()])
+                continue
+            half = len(own) // 2
+            cut = int((self._best(own[:half], others) + self._best(own[half:][::-1], others[::-1])[::-1]).argmax())
+            waiting += [(own[:half], others[:cut]), (own[half:], others[cut:])]
+
+
 @lru_cache(maxsize=4096)
 def align(page: str, reference: str) -> tuple[int, ...]:
     """Simple tree matching: for each element of the page, its place in the reference tree, or -1.
@@ -147,59 +224,17 @@ def align(page: str, reference: str) -> tuple[int, ...]:
     Elements match if their labels are equal and their parents match; among the
     children, order is kept and the number of matched elements is greatest.
     """
-    (labels, children), (ref_labels, ref_children) = _tree(page), _tree(reference)
     if page == reference:
-        return tuple(range(len(labels)))
-    slots = [-1] * len(labels)
-    sizes: dict[tuple[int, int], int] = {}
-
-    def table(own: list[int], other: list[int]) -> list[list[int]]:
-        best = [[0] * (len(other) + 1) for _ in range(len(own) + 1)]
-        slope = len(other) / max(1, len(own))
-        for i in range(1, len(own) + 1):
-            row, above, middle = best[i], best[i - 1], int(i * slope)
-            for j in range(1, len(other) + 1):
-                row[j] = max(above[j], row[j - 1])
-                if abs(j - middle) <= BAND or abs(j - i) <= BAND:
-                    row[j] = max(row[j], above[j - 1] + size(own[i - 1], other[j - 1]))
-        return best
-
-    def size(a: int, b: int) -> int:
-        if labels[a] != ref_labels[b]:
-            return 0
-        if not children[a] or not ref_children[b]:
-            return 1
-        if (a, b) not in sizes:
-            own, other, same = trimmed(children[a], ref_children[b])
-            sizes[a, b] = 1 + same + (table(own, other)[-1][-1] if own and other else 0)
-        return sizes[a, b]
-
-    def trimmed(own: list[int], other: list[int]) -> tuple[list[int], list[int], int]:
-        """Without the first childless elements that are equal on both sides; matching those is always best."""
-        same = 0
-        while same < min(len(own), len(other)) and labels[own[same]] == ref_labels[other[same]] and not (
-                children[own[same]] or ref_children[other[same]]):
-            same += 1
-        return own[same:], other[same:], same
-
-    waiting = [(children[-1], ref_children[-1])]
+        return tuple(range(page.count("\n") + 1 if page else 0))
+    matcher = _Matcher(page, reference)
+    slots = [-1] * len(matcher.labels)
+    waiting = [(matcher.children[-1], matcher.other_children[-1])]
+    matcher.measure(*waiting[0])
     while waiting:
-        own, other = waiting.pop()
-        rest, other_rest, same = trimmed(own, other)
-        for a, b in zip(own[:same], other[:same]):
+        for a, b in matcher.matches(*waiting.pop()):
             slots[a] = b
-        if not rest or not other_rest:
-            continue
-        best, i, j = table(rest, other_rest), len(rest), len(other_rest)
-        while i and j:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                slots[rest[i]] = other_rest[j]
-                waiting.append((children[rest[i]], ref_children[other_rest[j]]))
+            if matcher.children[a] and matcher.other_children[b]:
+                waiting.append((matcher.children[a], matcher.other_children[b]))
     return tuple(slots)
 
 
@@ -210,7 +245,7 @@ def _outlines(pages: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         rows = []
         for html in series:
             nodes, blocks = read_page(html)
-            rows.append((skeleton(nodes), [n for n, _ in blocks], [digest(t) for _, t in blocks], digest("\n".join(t for _, t in blocks))))
+            rows.append((skeleton(nodes), [n for n, _, _ in blocks], [digest(t) for *_, t in blocks], digest("\n".join(t for *_, t in blocks))))
         yield pd.DataFrame(rows, columns=["tree", "places", "hashes", "page"])
 
 
@@ -223,13 +258,19 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)), F.lit(""))
 
 
+def _sent_if_small(hosts: DataFrame, size: Column) -> DataFrame:
+    """A table of hosts, broadcast unless it is large, so that the pages of one host stay spread over all tasks."""
+    total = hosts.agg(F.sum(size)).first()[0] or 0
+    return F.broadcast(hosts) if total <= MAX_BROADCAST_BYTES else hosts.hint("merge")
+
+
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """One row per host with template slots among its text: host, reference tree, and those slots."""
     outline = pandas_udf(_outlines, "tree string, places array<int>, hashes array<bigint>, page bigint")
     outlines = materialize(pages.select(host_of(F.col("url")).alias("host"), outline(F.col("html")).alias("o")).select("host", "o.*")
                            .dropDuplicates(["host", "page"]), "outlines")
-    hosts = outlines.groupBy("host").agg(F.count("*").alias("pages"), F.min_by("tree", "page").alias("reference")).where(
-        F.col("pages") >= MIN_PAGES)
+    hosts = _sent_if_small(materialize(outlines.groupBy("host").agg(F.count("*").alias("pages"), F.min_by("tree", "page").alias("reference"))
+                                       .where(F.col("pages") >= MIN_PAGES), "hosts"), F.length("reference"))
     slots = pandas_udf(_slots, "array<int>")
     aligned = outlines.join(hosts, "host").select(
         "host", "pages", "reference", F.inline(F.arrays_zip(slots("tree", "reference", "places").alias("slot"), F.col("hashes").alias("hash"))))
@@ -248,15 +289,13 @@ def _texts(columns: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterato
             if reference is not None and template is not None and len(template):
                 aligned, fixed = align(skeleton(nodes), reference), set(template)
                 blocks = [b for b in blocks if b[0] < 0 or aligned[b[0]] not in fixed]
-            texts.append("\n".join(text for _, text in blocks))
+            texts.append("\n".join(text for _, other, text in blocks if not other))
         yield pd.Series(texts, dtype=object)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url, ``text`` of the article (blocks joined by line feeds), and its length ``n_chars``."""
-    wrappers = materialize(induce_wrappers(pages), "wrappers")
-    size = wrappers.agg(F.sum(F.length("reference") + 8 * F.size("template"))).first()[0] or 0
-    wrappers = F.broadcast(wrappers) if size <= MAX_BROADCAST_BYTES else wrappers.hint("merge")
+    wrappers = _sent_if_small(materialize(induce_wrappers(pages), "wrappers"), F.length("reference") + 8 * F.size("template"))
     wrapped = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).join(wrappers, "host", "left")
     text = pandas_udf(_texts, "string")("html", "reference", "template")
     return wrapped.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
