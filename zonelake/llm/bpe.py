@@ -36,9 +36,9 @@ VOCABULARY = "word_bpe_49k.json"
 END = "</w>"
 NEVER = 1 << 60
 #: Encodings of distinct words that a Python worker keeps, from task to task, before it starts anew.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 #: Pairs of tokens that it keeps likewise.
-CACHED_PAIRS = 1_000_000
+CACHED_PAIRS = 250_000
 
 
 def byte_symbols() -> str:
