@@ -210,7 +210,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
-    """One encoder for all tasks of a Python worker; it stays, so garbage collection needn't look through it again."""
+    """One encoder for many tasks of a Python worker; it stays, so garbage collection needn't look through it again."""
     encoder = WordEncoder(path)
     gc.freeze()
     return encoder
@@ -230,11 +230,15 @@ def _in_slices(texts: pd.Series, chars: int = 4_000_000) -> Iterator[list[str |
 
 
 def encoded(text: Column, vocabulary: str) -> Column:
-    """Struct of ``n_tokens`` and ``ids`` (joined by spaces) for a text column."""
+    """Struct of ``n_tokens`` and ``ids`` (joined by spaces) for a text column.
+
+    Ids of whole texts take much memory beside the encoder, so here it goes when
+    its task ends, and leaves the executor's memory to what runs next.
+    """
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(vocabulary)
+        encoder = WordEncoder(vocabulary)
         for texts in batches:
-            for part in _in_slices(texts):
+            for part in _in_slices(texts, 1_000_000):
                 yield pd.DataFrame(encoder.encode(part), columns=["n_tokens", "ids"])
 
     return pandas_udf(encode, "n_tokens long, ids string")(text)
