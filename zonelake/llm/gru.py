@@ -50,9 +50,19 @@ def shaped(values: np.ndarray) -> dict[str, np.ndarray]:
     return {k: np.array(v, np.float32).reshape(s) for (k, s), v in zip(SHAPES.items(), np.split(values, ends[:-1]))}
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _exponentials(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Softmax scores of each state, their exponentials, and the sums of those.
+
+    States lie within -1 and 1, which bounds the scores: less the greatest
+    possible one, no exponential overflows.  Only large weights need each row's own maximum.
+    """
+    reach = np.abs(weights).sum(axis=0)
+    scores = states @ weights
+    scores += bias - (bias + reach).max()
+    if reach.max() > 40:
+        scores -= scores.max(axis=1, keepdims=True)
+    powers = np.exp(scores)
+    return scores, powers, powers @ np.ones(powers.shape[1], np.float32)
 
 
 def lanes(texts: list[np.ndarray], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -88,66 +98,85 @@ def lanes(texts: list[np.ndarray], width: int) -> Iterator[tuple[np.ndarray, np.
 
 
 def _run(w: dict[str, np.ndarray], words: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """States after each step, and what the backward pass needs."""
+    """States after each step, and what the backward pass needs; all are steps x units x lanes."""
     steps, width = words.shape
-    gates = w["embed"][words.ravel()] @ w["wx"] + w["b"]
-    gates = gates.reshape(steps, width, 3 * HIDDEN)
-    keep = (words != 0)[:, :, None].astype(np.float32)
-    before, states = np.empty((steps, width, HIDDEN), np.float32), np.empty((steps, width, HIDDEN), np.float32)
-    opened, fresh, inner = np.empty((steps, width, 2 * HIDDEN), np.float32), np.empty_like(states), np.empty_like(states)
-    recurrent = np.concatenate((w["u"], w["un"]), axis=1)
+    gates = np.matmul(w["wx"].T, w["embed"][words].transpose(0, 2, 1))
+    gates += w["b"][:, None]
+    keep = (words != 0).astype(np.float32)
+    before, states = np.empty((steps, HIDDEN, width), np.float32), np.empty((steps, HIDDEN, width), np.float32)
+    opened, fresh, inner = np.empty((steps, 2 * HIDDEN, width), np.float32), np.empty_like(states), np.empty_like(states)
+    recurrent = np.concatenate((w["u"], w["un"]), axis=1).T.copy()
     begins = (words == 0).any(axis=1)
     for t in range(steps):
         if begins[t]:
             state = state * keep[t]
         before[t] = state
-        carried = state @ recurrent
-        rz = 1 / (1 + np.exp(-(gates[t, :, :2 * HIDDEN] + carried[:, :2 * HIDDEN])))
-        inner[t] = carried[:, 2 * HIDDEN:]
-        new = np.tanh(gates[t, :, 2 * HIDDEN:] + rz[:, :HIDDEN] * inner[t])
-        state = new + rz[:, HIDDEN:] * (state - new)
-        opened[t], fresh[t], states[t] = rz, new, state
+        carried = recurrent @ state
+        rz, new = opened[t], fresh[t]
+        np.add(gates[t, :2 * HIDDEN], carried[:2 * HIDDEN], out=rz)
+        np.exp(np.negative(rz, out=rz), out=rz)
+        rz += 1
+        np.reciprocal(rz, out=rz)
+        inner[t] = carried[2 * HIDDEN:]
+        np.multiply(rz[:HIDDEN], inner[t], out=new)
+        new += gates[t, 2 * HIDDEN:]
+        np.tanh(new, out=new)
+        state = np.subtract(state, new, out=states[t])
+        state *= rz[HIDDEN:]
+        state += new
     return states, before, opened, fresh, inner, keep
 
 
 def _predict(w: dict[str, np.ndarray], states: np.ndarray, target: np.ndarray, grads: dict | None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log probability of each target word (of its class alone, for other words), and the states' gradient."""
-    groups = target // CLASS_SIZE
-    rows = np.arange(len(target))
-    classes = _log_softmax(states @ w["wc"] + w["bc"])
-    found = classes[rows, groups].astype(np.float64)
+    order = np.argsort((target // CLASS_SIZE).astype(np.int16), kind="stable")
+    states, target = states[order], target[order]
+    groups, rows = target // CLASS_SIZE, np.arange(len(target))
+    scores, powers, sums = _exponentials(states, w["wc"], w["bc"])
+    inside = scores[rows, groups] - np.log(sums)
     back = None
     if grads is not None:
-        wrong = np.exp(classes)
+        wrong = powers / sums[:, None]
         wrong[rows, groups] -= 1
         grads["wc"], grads["bc"] = states.T @ wrong, wrong.sum(axis=0)
         grads["ww"], grads["bw"] = np.zeros_like(w["ww"]), np.zeros_like(w["bw"])
         back = wrong @ w["wc"].T
-    order = np.argsort(groups, kind="stable")
-    edges = np.searchsorted(groups[order], np.arange(CLASSES + 1))
+    edges = np.searchsorted(groups, np.arange(CLASSES + 1))
     for c in range(CLASSES):
-        mine = order[edges[c]:edges[c + 1]]
-        if not len(mine):
+        mine = slice(edges[c], edges[c + 1])
+        if edges[c] == edges[c + 1]:
             continue
-        inside, place = _log_softmax(states[mine] @ w["ww"][c] + w["bw"][c]), target[mine] % CLASS_SIZE
-        found[mine] += inside[np.arange(len(mine)), place]
+        rows, place = np.arange(edges[c + 1] - edges[c]), target[mine] % CLASS_SIZE
+        scores, powers, sums = _exponentials(states[mine], w["ww"][c], w["bw"][c])
+        inside[mine] += scores[rows, place] - np.log(sums)
         if grads is not None:
-            wrong = np.exp(inside)
-            wrong[np.arange(len(mine)), place] -= 1
-            grads["ww"][c], grads["bw"][c] = states[mine].T @ wrong, wrong.sum(axis=0)
-            back[mine] += wrong @ w["ww"][c].T
+            powers /= sums[:, None]
+            powers[rows, place] -= 1
+            grads["ww"][c], grads["bw"][c] = states[mine].T @ powers, powers.sum(axis=0)
+            back[mine] += powers @ w["ww"][c].T
+    found = np.empty(len(target))
+    found[order] = inside
+    if back is not None:
+        unsorted = np.empty_like(back)
+        unsorted[order] = back
+        back = unsorted
     return found, back
 
 
+def _by_word(states: np.ndarray) -> np.ndarray:
+    """Steps x units x lanes as one row per word."""
+    return states.transpose(0, 2, 1).reshape(-1, states.shape[1])
+
+
 def score(w: dict[str, np.ndarray], texts: list[np.ndarray], width: int = 1024) -> np.ndarray:
     """Log10 probability of each text's words (other words: of being one), its end included."""
     total, state = np.zeros(len(texts)), None
     for words, target, owner in lanes(texts, width) if texts else ():
-        state = np.zeros((words.shape[1], HIDDEN), np.float32) if state is None else state[:words.shape[1]]
+        state = np.zeros((HIDDEN, words.shape[1]), np.float32) if state is None else state[:, :words.shape[1]]
         states = _run(w, words, state)[0]
         state = states[-1]
         real = owner.ravel() >= 0
-        found = _predict(w, states.reshape(-1, HIDDEN)[real], target.ravel()[real], None)[0]
+        found = _predict(w, _by_word(states)[real], target.ravel()[real], None)[0]
         total += np.bincount(owner.ravel()[real], found, len(texts))
     return total / np.log(10)
 
@@ -164,7 +193,7 @@ class Trainer:
     def learn(self, texts: list[np.ndarray], width: int = LANES) -> None:
         state = None
         for words, target, owner in lanes(texts, width) if texts else ():
-            state = np.zeros((words.shape[1], HIDDEN), np.float32) if state is None else state[:words.shape[1]]
+            state = np.zeros((HIDDEN, words.shape[1]), np.float32) if state is None else state[:, :words.shape[1]]
             state = self._window(words, target, owner.ravel() >= 0, state)
 
     def _window(self, words: np.ndarray, target: np.ndarray, real: np.ndarray, state: np.ndarray) -> np.ndarray:
@@ -172,27 +201,28 @@ class Trainer:
         states, before, opened, fresh, inner, keep = _run(w, words, state)
         count = int(real.sum())
         back = np.zeros((len(real), HIDDEN), np.float32)
-        back[real] = _predict(w, states.reshape(-1, HIDDEN)[real], target.ravel()[real], grads)[1]
-        back = back.reshape(states.shape)
-        gates, candidate = np.empty((*words.shape, 3 * HIDDEN), np.float32), np.empty_like(states)
+        back[real] = _predict(w, _by_word(states)[real], target.ravel()[real], grads)[1]
+        back = np.ascontiguousarray(back.reshape(*words.shape, HIDDEN).transpose(0, 2, 1))
+        r, z = opened[:, :HIDDEN], opened[:, HIDDEN:]
+        to_fresh, to_reset, to_update = (1 - z) * (1 - fresh * fresh), inner * r * (1 - r), (before - fresh) * z * (1 - z)
+        gates, candidate = np.empty((len(words), 3 * HIDDEN, words.shape[1]), np.float32), np.empty_like(states)
         later = np.zeros_like(state)
-        recurrent = np.concatenate((w["u"], w["un"]), axis=1).T
-        through = np.empty((words.shape[1], 3 * HIDDEN), np.float32)
         for t in range(len(words) - 1, -1, -1):
-            r, z, n = opened[t, :, :HIDDEN], opened[t, :, HIDDEN:], fresh[t]
-            d = back[t] + later
-            dn = d * (1 - z) * (1 - n * n)
-            gates[t, :, :HIDDEN] = dn * inner[t] * r * (1 - r)
-            gates[t, :, HIDDEN:2 * HIDDEN] = d * (before[t] - n) * z * (1 - z)
-            gates[t, :, 2 * HIDDEN:] = dn
-            candidate[t] = dn * r
-            through[:, :2 * HIDDEN], through[:, 2 * HIDDEN:] = gates[t, :, :2 * HIDDEN], candidate[t]
-            later = (d * z + through @ recurrent) * keep[t]
-        gates, past = gates.reshape(-1, 3 * HIDDEN), before.reshape(-1, HIDDEN)
-        grads |= {"u": past.T @ gates[:, :2 * HIDDEN], "un": past.T @ candidate.reshape(-1, HIDDEN), "b": gates.sum(axis=0),
-                  "wx": w["embed"][words.ravel()].T @ gates}
-        inputs = gates @ w["wx"].T
-        order = np.argsort(words.ravel(), kind="stable")
+            d = back[t]
+            d += later
+            dn = np.multiply(d, to_fresh[t], out=gates[t, 2 * HIDDEN:])
+            np.multiply(dn, to_reset[t], out=gates[t, :HIDDEN])
+            np.multiply(d, to_update[t], out=gates[t, HIDDEN:2 * HIDDEN])
+            np.multiply(dn, r[t], out=candidate[t])
+            later = w["u"] @ gates[t, :2 * HIDDEN]
+            later += w["un"] @ candidate[t]
+            later += d * z[t]
+            later *= keep[t]
+        by_lane = gates.transpose(0, 2, 1)
+        grads |= {"u": np.matmul(before, by_lane[:, :, :2 * HIDDEN]).sum(axis=0), "un": np.matmul(before, candidate.transpose(0, 2, 1)).sum(axis=0),
+                  "b": gates.sum(axis=(0, 2)), "wx": np.matmul(w["embed"][words].transpose(0, 2, 1), by_lane).sum(axis=0)}
+        inputs = np.matmul(by_lane, w["wx"].T).reshape(-1, INPUT)
+        order = np.argsort(words.ravel().astype(np.int16), kind="stable")
         seen, starts = np.unique(words.ravel()[order], return_index=True)
         grads["embed"] = np.zeros_like(w["embed"])
         grads["embed"][seen] = np.add.reduceat(inputs[order], starts)

@@ -4,7 +4,8 @@ Token counts over all training documents give a unigram model (the base score),
 the vocabulary of the recurrent model, and the probabilities of words outside
 that vocabulary.  The recurrent model learns from all training documents too:
 in each round, every task trains a copy on its own documents, and the copies
-are averaged.  Four fifths of the documents, chosen by a checksum of the id,
+are averaged.  Texts are split into words once to count these and once to
+number them; training and scoring read the numbers.  Four fifths of the documents, chosen by a checksum of the id,
 are for training; all are scored.
 
 A text is its words, A-Z lower-cased, and one end token.  NULL counts as empty.
@@ -16,9 +17,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +36,7 @@ FOLDS, HELD_OUT = 5, 1
 #: The end of a text among the words; no word holds a space.
 END = " "
 #: Counts of the most frequent words go to every task; those of all others are joined.
-SHARED_WORDS = 50_000
+SHARED_WORDS = 200_000
 #: Training rounds, each over its own share (in sixteenths) of the training documents.
 ROUNDS = ((0, 1), (1, 4), (4, 16))
 #: Copies of the model are averaged in this many groups first.
@@ -89,22 +92,57 @@ class Vocabulary:
         self.counts[gru.SIZE] = max(0, tokens - sum(inside))
         self.other_distinct = max(0, distinct - sum(n > 0 for n in inside))
 
-    def numbers(self, text: str | None) -> np.ndarray:
+    def numbers(self, tokens: list[bytes]) -> np.ndarray:
         """The number of each word; 0 for words whose counts are not shared."""
-        tokens, number = lower_words(text), self.number
-        return np.array([number.get(w, 0) for w in tokens], np.int64)
+        return np.fromiter(map(self.number.get, tokens, repeat(0)), np.int64, len(tokens))
 
     @staticmethod
     def inputs(numbers: np.ndarray) -> np.ndarray:
         """The same for the recurrent model, which has one number for all words beyond its vocabulary."""
-        return np.where((numbers == 0) | (numbers >= gru.SIZE), gru.SIZE, numbers).astype(np.int32)
+        return np.where((numbers == 0) | (numbers >= gru.SIZE), gru.SIZE, numbers).astype(np.uint16)
 
 
-def _train(vocabulary, weights) -> callable:
+def _number(vocabulary) -> callable:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        v = vocabulary.value
+        for batch in batches:
+            inputs, sums, rare, times, ends = [], [], [], [], [0]
+            for text in batch["text"]:
+                tokens = lower_words(text.as_py())
+                numbers = v.numbers(tokens)
+                others = Counter(tokens[k] for k in np.flatnonzero(numbers == 0).tolist())
+                rare += others
+                times += others.values()
+                ends.append(len(rare))
+                shared = numbers[numbers > 0]
+                beyond = shared[shared >= gru.SIZE]
+                inputs.append(v.inputs(numbers).tobytes())
+                sums.append((len(tokens) + 1, len(shared) + (v.ends > 0), v.log_count[shared].sum() + v.log_count[0],
+                             v.log_count[beyond].sum(), len(tokens) - len(shared) + len(beyond)))
+            n_tokens, n_shared, base, outer, n_other = zip(*sums) if sums else ([],) * 5
+            offsets = pa.array(ends, pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"], batch["id"], pa.array(inputs, pa.binary()), pa.array(n_tokens, pa.int64()), pa.array(n_shared, pa.int64()),
+                 pa.array(base, pa.float64()), pa.array(outer, pa.float64()), pa.array(n_other, pa.int64()),
+                 pa.ListArray.from_arrays(offsets, pa.array(rare, pa.string())), pa.ListArray.from_arrays(offsets, pa.array(times, pa.int64()))],
+                ["row", "id", "words", "n_tokens", "n_shared", "base", "outer", "n_other", "rare", "times"])
+
+    return number
+
+
+def number_texts(texts: DataFrame, vocabulary) -> DataFrame:
+    """Texts (``id``, ``text``) as the model's word numbers, with sums over the words whose counts are shared, and all other words."""
+    columns = (f"row long, id {texts.schema['id'].dataType.simpleString()}, words binary, n_tokens long, n_shared long, "
+               "base double, outer double, n_other long, rare array<string>, times array<long>")
+    rows = texts.select(F.monotonically_increasing_id().alias("row"), "id", "text")
+    return materialize(rows.mapInArrow(_number(vocabulary), columns), "numbered-texts")
+
+
+def _train(weights) -> callable:
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trainer = gru.Trainer(gru.shaped(weights.value))
         for batch in batches:
-            trainer.learn([vocabulary.value.inputs(vocabulary.value.numbers(t)) for t in batch["text"]])
+            trainer.learn([np.frombuffer(words, np.uint16) for words in batch["words"]])
         if trainer.words:
             values = gru.flat(trainer.w).astype(np.float32)
             yield pd.DataFrame({"part": [TaskContext.get().partitionId() % GROUPS], "words": [trainer.words], "weights": [values.tobytes()]})
@@ -121,53 +159,23 @@ def _average(copies: pd.DataFrame) -> pd.DataFrame:
 
 
 def train_model(texts: DataFrame, vocabulary) -> np.ndarray:
-    """Weights learned from all texts (columns ``text`` and ``share``, 0 to 15)."""
+    """Weights learned from all numbered texts (columns ``words`` and ``share``, 0 to 15)."""
     weights = gru.flat(gru.first_weights(vocabulary.value.counts))
     schema = "part int, words long, weights binary"
     for low, high in ROUNDS:
         shared = texts.sparkSession.sparkContext.broadcast(weights)
-        copies = texts.where((F.col("share") >= low) & (F.col("share") < high)).select("text").mapInPandas(_train(vocabulary, shared), schema)
+        copies = texts.where((F.col("share") >= low) & (F.col("share") < high)).select("words").mapInPandas(_train(shared), schema)
         means = copies.groupBy("part").applyInPandas(_average, schema).toPandas()
         if len(means):
             weights = np.frombuffer(_average(means)["weights"][0], np.float32)
     return weights
 
 
-def _rare_words(vocabulary) -> callable:
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            known = vocabulary.value.number
-            ids, texts, words, counts = [], [], [], []
-            for doc, text, key in zip(batch["id"], batch["text"], batch["key"]):
-                rare = Counter(w for w in lower_words(text) if w not in known)
-                # One marker per row tells how often the document occurs; a word can't begin with a space.
-                rare[b" %d" % key] = 1
-                ids += [doc] * len(rare)
-                texts += [key] * len(rare)
-                words += rare
-                counts += rare.values()
-                if len(words) > 500_000:
-                    yield pd.DataFrame({"id": ids, "key": texts, "word": [w.decode() for w in words], "n": counts})
-                    ids, texts, words, counts = [], [], [], []
-            yield pd.DataFrame({"id": ids, "key": texts, "word": [w.decode() for w in words], "n": counts})
-
-    return count
-
-
-def _scores(vocabulary, weights) -> callable:
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+def _scores(weights) -> callable:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = gru.shaped(weights.value)
         for series in batches:
-            v = vocabulary.value
-            numbers = [v.numbers(t) for t in series]
-            recurrent = gru.score(model, [v.inputs(x) for x in numbers])
-            rows = []
-            for x, inside in zip(numbers, recurrent):
-                shared = x[x > 0]
-                beyond = shared[shared >= gru.SIZE]
-                rows.append((len(x) + 1, len(shared) + (v.ends > 0), v.log_count[shared].sum() + v.log_count[0],
-                             inside + v.log_count[beyond].sum(), int((x == 0).sum()) + len(beyond)))
-            yield pd.DataFrame(rows, columns=["n_tokens", "n_shared", "base", "inside", "n_other"])
+            yield pd.Series(gru.score(model, [np.frombuffer(words, np.uint16) for words in series]))
 
     return score
 
@@ -181,29 +189,25 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     total = counts.agg(F.sum("n"), F.count("*")).first()
     top = frequent_words(counts)
     vocabulary = context.broadcast(Vocabulary(top, total[0] or 0, total[1]))
-    shares = training.select("text", F.pmod(F.xxhash64("id"), F.lit(16)).alias("share"))
+    numbered = number_texts(named, vocabulary)
+    shares = numbered.where(~held_out(F.col("id"))).select("words", F.pmod(F.xxhash64("id"), F.lit(16)).alias("share"))
     weights = context.broadcast(train_model(shares, vocabulary))
 
-    keyed = named.withColumn("key", F.xxhash64("id", "text"))
-    rare = keyed.mapInPandas(_rare_words(vocabulary), f"id {docs.schema[doc_id].dataType.simpleString()}, key long, word string, n long")
-    marker = F.startswith("word", F.lit(" "))
-    logs = F.log10(F.coalesce("c", F.lit(0)) + 0.5)
-    beyond = (rare.join(counts.where(F.col("word") != END).select("word", F.col("n").alias("c")), "word", "left")
-              .groupBy("id", "key").agg(F.sum(F.when(marker, 1).otherwise(0)).alias("copies"),
-                                        F.sum(F.when(~marker, F.col("n") * logs)).alias("logs"),
-                                        F.sum(F.when(~marker & (F.col("c") > 0), F.col("n"))).alias("known"))
-              .select(F.col("id").alias("i"), F.col("key").alias("k"), (F.coalesce("logs", F.lit(0.0)) / F.col("copies")).alias("logs"),
-                      (F.coalesce("known", F.lit(0)) / F.col("copies")).cast("bigint").alias("known")))
-    struct = "n_tokens long, n_shared long, base double, inside double, n_other long"
-    scored = keyed.select("id", "key", pandas_udf(_scores(vocabulary, weights), struct)("text").alias("s"))
+    rare = numbered.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("times").alias("times"))))
+    beyond = (rare.join(counts, "word", "left").groupBy("row")
+              .agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("logs"),
+                   F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("known")))
+    scored = numbered.select(
+        "row", "id", "n_tokens", "n_shared", "base", "outer", "n_other", pandas_udf(_scores(weights), "double")("words").alias("inside"))
     v = vocabulary.value
     mass = float(np.log10(v.tokens + 0.5 * (v.distinct + 1)))
     other_mass = float(np.log10(v.counts[gru.SIZE] + 0.5 * (v.other_distinct + 1)))
-    return scored.join(beyond, F.col("id").eqNullSafe(F.col("i")) & (F.col("key") == F.col("k"))).select(
-        F.col("id").alias(doc_id), held_out(F.col("id")).alias("held_out"), "s.n_tokens",
-        (F.col("s.n_shared") + F.col("known")).alias("n_known"), F.lit(v.tokens).cast("bigint").alias("train_tokens"),
-        (F.col("s.base") + F.col("logs") - F.col("s.n_tokens") * mass).alias("base_score"),
-        (F.col("s.inside") + F.col("logs") - F.col("s.n_other") * other_mass).alias("score"))
+    logs = F.coalesce("logs", F.lit(0.0))
+    return scored.join(beyond, "row", "left").select(
+        F.col("id").alias(doc_id), held_out(F.col("id")).alias("held_out"), "n_tokens",
+        (F.col("n_shared") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(v.tokens).cast("bigint").alias("train_tokens"),
+        (F.col("base") + logs - F.col("n_tokens") * mass).alias("base_score"),
+        (F.col("inside") + F.col("outer") + logs - F.col("n_other") * other_mass).alias("score"))
 
 
 def language_model_query(spark: SparkSession, root: str) -> DataFrame:
