@@ -216,3 +216,24 @@ def keep_uncontaminated(docs: DataFrame, items: DataFrame, text: str = "text", *
 def contamination_query(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items found in the documents, one row per document and item."""
     return leaked_items(raw_table(spark, root, "documents"), split_items(raw_table(spark, root, "benchmark")))
+
+
+def leaked_items_by_source(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text",
+                           **limits: float) -> DataFrame:
+    """Per document source: its documents, those that leak items, their share, and the distinct items leaked.
+
+    Sources without leaks are listed with zeros; documents without a source form one of their own.
+    """
+    named = docs.select(F.struct(F.col(f"`{source}`").alias("source"), F.col(f"`{doc_id}`").alias("id")).alias("document"),
+                        F.col(f"`{text}`").alias("text"))
+    leaks = leaked_items(named, items, "document", "text", **limits).groupBy(F.col("document.source").alias("from")).agg(
+        F.countDistinct("document").alias("leaking"), F.countDistinct("item_id").alias("items"))
+    totals = named.groupBy("document.source").agg(F.countDistinct("document").alias("documents"))
+    return totals.join(leaks, F.col("source").eqNullSafe(F.col("from")), "left").select(
+        "source", "documents", F.coalesce("leaking", F.lit(0)).alias("leaking_documents"),
+        (F.coalesce("leaking", F.lit(0)) / F.col("documents")).alias("leaking_share"), F.coalesce("items", F.lit(0)).alias("leaked_items"))
+
+
+def leaked_items_by_source_query(spark: SparkSession, root: str) -> DataFrame:
+    """Which document sources leak benchmark items, and how many."""
+    return leaked_items_by_source(raw_table(spark, root, "documents"), split_items(raw_table(spark, root, "benchmark")))
