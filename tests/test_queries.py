@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from zonelake.plans import (drift, formatted, history, landing, markets, products, profiles, reports, shopping_areas, tiles,
-                            trusted, zones)
+from zonelake.plans import (baskets, drift, formatted, history, landing, markets, products, profiles, reports, shopping_areas,
+                            similar_markets, tiles, trusted, zones)
 from tests.helpers import assert_same_rows, duck, rows
 
 CASES = {
@@ -41,6 +41,8 @@ CASES = {
     "shop_catchments": (markets.shop_catchments_query, markets.SHOP_CATCHMENTS_SQL),
     "estimate_missing_income": (markets.estimate_missing_income_query, markets.ESTIMATE_MISSING_INCOME_SQL),
     "shopping_areas": (shopping_areas.shopping_areas_job, shopping_areas.SHOPPING_AREAS_SQL),
+    "similar_zips": (similar_markets.similar_zips_query, similar_markets.SIMILAR_ZIPS_SQL),
+    "products_bought_together": (baskets.products_bought_together_query, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "order_batch_drift": (drift.order_batch_drift_query, drift.ORDER_BATCH_DRIFT_SQL),
     "zip_sales_summary": (reports.zip_sales_summary_query, reports.ZIP_SALES_SUMMARY_SQL),
     "sales_by_state_category": (reports.sales_by_state_category_query, reports.SALES_BY_STATE_CATEGORY_SQL),

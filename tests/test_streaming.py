@@ -1,7 +1,6 @@
 import datetime as dt
 import os
 
-
 from zonelake.plans.reports import zip_sales_summary
 from zonelake.plans.trusted import clean_orders
 from zonelake.schemas import STORE_ORDERS, with_snapshot_date
@@ -94,3 +93,20 @@ def test_compaction_does_not_change_the_result(spark, scratch):
                                  compact_every=every).awaitTermination()
         assert_same_rows(rows(read_trusted_orders(spark, state)), rows(clean_orders(everything)))
         assert_same_rows(rows(read_zip_summary(spark, summary)), rows(zip_sales_summary(clean_orders(everything))))
+
+
+def test_untouched_buckets_keep_their_files(spark, scratch):
+    days = [dt.date(2024, 1, d) for d in (1, 2)]
+    source, state, summary, checkpoint = (os.path.join(scratch, p) for p in ("landing", "state", "summary", "checkpoint"))
+    first = [_line(k, f"o{k}", "c1", f"{10000 + k}", days[0]) for k in range(40)]
+    second = [_line(100, "o100", "c2", "10003", days[1])]
+    written = []
+    for lines in (first, second):
+        spark.createDataFrame(lines, with_snapshot_date(STORE_ORDERS)).coalesce(1).write.mode("append").partitionBy(
+            "snapshot_date").parquet(source)
+        start_trusted_orders(spark, source, state, checkpoint, summary, compact_every=1).awaitTermination()
+        written.append([sorted(os.listdir(f"{path}/rows/write={len(written)}")) for path in (f"{state}/base", summary)])
+    assert all(len(buckets) > 10 for buckets in written[0]) and [len(buckets) for buckets in written[1]] == [1, 1]
+    everything = spark.createDataFrame(first + second, with_snapshot_date(STORE_ORDERS))
+    assert_same_rows(rows(read_trusted_orders(spark, state)), rows(clean_orders(everything)))
+    assert_same_rows(rows(read_zip_summary(spark, summary)), rows(zip_sales_summary(clean_orders(everything))))

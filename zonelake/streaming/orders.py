@@ -1,22 +1,22 @@
 """Trusted order lines maintained from a stream of landed order batches.
 
 The stream's ``foreachBatch`` sink keeps the trusted state as a compacted
-base plus one delta per micro-batch:
+base plus one delta per micro-batch, both in buckets of ZIP keys.  Copies of a
+line share their postal code, so they meet in one bucket:
 
 * every micro-batch writes only its own accepted duplicate groups, as the
-  partition ``batch=<id>`` of the deltas (dynamic partition overwrite, so a
+  partitions ``batch=<id>`` of the deltas (dynamic partition overwrite, so a
   replayed batch replaces its delta instead of adding to it);
-* every ``compact_every`` batches the base and the newer deltas are merged
-  into a new base version (see :func:`zonelake.sources.tables.write_version`);
-* readers merge the newest base with the deltas after it, keeping each
-  group's smallest row id, the same rule a batch job applies.
+* every ``compact_every`` batches the deltas since the last time are merged into
+  the base; buckets without any keep their files (see :mod:`zonelake.sources.buckets`);
+* readers merge the base with the deltas after it, keeping each group's
+  smallest row id, the same rule a batch job applies.
 
-A micro-batch therefore writes in proportion to its own size, and a
-restarted query that replays its last batch rebuilds exactly the same files:
+A restarted query that replays its last batch rebuilds exactly the same files:
 the final table is exactly-once.  The merged state keeps ``customer_name``
 because it is part of the duplicate rule; :func:`trusted_orders` drops it.
-The per-ZIP summary is updated incrementally: only ZIPs touched by a
-micro-batch are recomputed.
+The per-ZIP summary lies in the same buckets: a micro-batch reads and writes
+only those that its lines touch.
 """
 
 from __future__ import annotations
@@ -27,16 +27,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from zonelake.plans.products import keyed
+from zonelake.functions.postcodes import zip5
 from zonelake.plans.reports import zip_sales_summary
 from zonelake.plans.trusted import CLEAN_ORDER_COLUMNS, US
 from zonelake.schemas import STORE_ORDERS, with_snapshot_date
-from zonelake.sources.tables import latest_version, overwrite_partitions, read_latest, read_version, write_version
+from zonelake.sources.buckets import BucketedTable, bucket_of
+from zonelake.sources.tables import overwrite_partitions
 
 BODY = [f.name for f in STORE_ORDERS.fields if f.name != "row_id"]
 # Merged state: one row per duplicate group, customer name kept because it is part of the group.
 STATE = STORE_ORDERS
-DELTA = T.StructType(list(STATE.fields) + [T.StructField("batch", T.LongType())])
+DELTA = T.StructType(list(STATE.fields) + [T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())])
+#: Parts of the state by ZIP key; fixed for the life of a table.
+BUCKETS = 64
 SUMMARY = T.StructType([
     T.StructField("zipcode", T.StringType()), T.StructField("lines", T.LongType()),
     T.StructField("orders", T.LongType()), T.StructField("customers", T.LongType()),
@@ -65,29 +68,40 @@ def _deltas(state_path: str) -> str:
     return f"{state_path}/deltas"
 
 
-def _base(state_path: str) -> str:
-    return f"{state_path}/base"
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def merged_state(spark: SparkSession, state_path: str, upto: int | None = None) -> DataFrame:
-    """The state after batch ``upto`` (default: everything stored): newest base merged with later deltas."""
-    limit = None if upto is None else upto + 1
-    base_version = latest_version(spark, _base(state_path), before=limit)
-    parts = [] if base_version is None else [read_version(spark, _base(state_path), base_version, STATE)]
+def _base(state_path: str) -> BucketedTable:
+    return BucketedTable(f"{state_path}/base", _ddl(STATE))
+
+
+def _summary(summary_path: str) -> BucketedTable:
+    return BucketedTable(summary_path, _ddl(SUMMARY))
+
+
+def _deltas_between(spark: SparkSession, state_path: str, after: int, upto: int | None) -> DataFrame:
+    """The stored deltas of the batches after one and, if given, up to another."""
     try:
         deltas = spark.read.schema(DELTA).parquet(_deltas(state_path))
     except AnalysisException:
-        deltas = None
-    if deltas is not None:
-        if base_version is not None:
-            deltas = deltas.where(F.col("batch") > F.lit(base_version))
-        if upto is not None:
-            deltas = deltas.where(F.col("batch") <= F.lit(upto))
-        parts.append(deltas.drop("batch"))
-    if not parts:
-        return spark.createDataFrame([], STATE)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return merge_groups(None, rows)
+        return spark.createDataFrame([], DELTA)
+    deltas = deltas.where(F.col("batch") > F.lit(after))
+    return deltas if upto is None else deltas.where(F.col("batch") <= F.lit(upto))
+
+
+def _touched(deltas: DataFrame) -> list[int]:
+    return [r.bucket for r in deltas.select("bucket").distinct().collect()]
+
+
+def merged_state(spark: SparkSession, state_path: str, upto: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+    """The state after batch ``upto`` (default: everything stored), of all buckets or some: the base merged with later deltas."""
+    base, limit = _base(state_path), None if upto is None else upto + 1
+    compacted = max(base.newest(spark, limit).values(), default=-1)
+    deltas = _deltas_between(spark, state_path, compacted, upto)
+    if buckets is not None:
+        deltas = deltas.where(F.col("bucket").isin(*buckets))
+    return merge_groups(base.read(spark, limit, buckets).drop("bucket"), deltas.drop("batch", "bucket"))
 
 
 class TrustedOrdersSink:
@@ -97,41 +111,25 @@ class TrustedOrdersSink:
         self.state_path = state_path
         self.summary_path = summary_path
         self.compact_every = compact_every
-        # Last version written by this run; a restarted query starts empty and lists the tables once.
-        self._written: dict[str, int] = {}
-
-    def _version_before(self, spark: SparkSession, path: str, batch_id: int) -> int | None:
-        known = self._written.get(path)
-        if known is not None and known < batch_id:
-            return known
-        return latest_version(spark, path, before=batch_id)
-
-    def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
-        write_version(df, path, batch_id)
-        self._written[path] = batch_id
+        # Batch of the last compaction; a restarted query looks it up once.
+        self._compacted: int | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        groups = accepted_groups(batch).select("row_id", *BODY)
-        overwrite_partitions(groups.withColumn("batch", F.lit(int(batch_id)).cast("long")),
-                             _deltas(self.state_path), ["batch"])
-        base = self._version_before(spark, _base(self.state_path), batch_id)
-        if batch_id - (-1 if base is None else base) >= self.compact_every:
-            self._write(merged_state(spark, self.state_path, upto=batch_id), _base(self.state_path), batch_id)
+        groups = accepted_groups(batch).select("row_id", *BODY).withColumns(
+            {"batch": F.lit(int(batch_id)).cast("long"), "bucket": bucket_of(zip5("postal_code"), BUCKETS)})
+        overwrite_partitions(groups.hint("rebalance", "bucket"), _deltas(self.state_path), ["batch", "bucket"])
+        if self._compacted is None:
+            self._compacted = max(_base(self.state_path).newest(spark, batch_id + 1).values(), default=-1)
+        if batch_id - self._compacted >= self.compact_every:
+            touched = _touched(_deltas_between(spark, self.state_path, self._compacted, batch_id))
+            merged = merged_state(spark, self.state_path, batch_id, touched)
+            _base(self.state_path).write(merged.withColumn("bucket", bucket_of(zip5("postal_code"), BUCKETS)), batch_id, touched)
+            self._compacted = batch_id
         if self.summary_path is not None:
-            self._update_summary(spark, groups, batch_id)
-
-    def _update_summary(self, spark: SparkSession, groups: DataFrame, batch_id: int) -> None:
-        touched = keyed(trusted_orders(groups)).select("zipcode").distinct()
-        current = keyed(trusted_orders(merged_state(spark, self.state_path, upto=batch_id)))
-        fresh = zip_sales_summary(current.join(touched, "zipcode", "left_semi"))
-        before = self._version_before(spark, self.summary_path, batch_id)
-        if before is None:
-            summary = fresh
-        else:
-            kept = read_version(spark, self.summary_path, before, SUMMARY).join(touched, "zipcode", "left_anti")
-            summary = kept.unionByName(fresh)
-        self._write(summary, self.summary_path, batch_id)
+            touched = _touched(_deltas_between(spark, self.state_path, batch_id - 1, batch_id))
+            fresh = zip_sales_summary(trusted_orders(merged_state(spark, self.state_path, batch_id, touched)))
+            _summary(self.summary_path).write(fresh.withColumn("bucket", bucket_of("zipcode", BUCKETS)), batch_id, touched)
 
 
 def order_batches(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
@@ -159,4 +157,4 @@ def read_trusted_orders(spark: SparkSession, state_path: str) -> DataFrame:
 
 def read_zip_summary(spark: SparkSession, summary_path: str) -> DataFrame:
     """The current per-ZIP summary (empty before any line is accepted)."""
-    return read_latest(spark, summary_path, SUMMARY)
+    return _summary(summary_path).read(spark).select(*SUMMARY.fieldNames())
