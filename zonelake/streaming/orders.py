@@ -1,11 +1,11 @@
 """Trusted order lines maintained from a stream of landed order batches.
 
 The stream's ``foreachBatch`` sink keeps the trusted state as a compacted
-base plus one delta per micro-batch, both in buckets of ZIP keys.  Copies of a
-line share their postal code, so they meet in one bucket:
+base, in buckets of ZIP keys, plus one small delta per micro-batch.  Copies of
+a line share their postal code, so they meet in one bucket:
 
 * every micro-batch writes only its own accepted duplicate groups, as the
-  partitions ``batch=<id>`` of the deltas (dynamic partition overwrite, so a
+  partition ``batch=<id>`` of the deltas (dynamic partition overwrite, so a
   replayed batch replaces its delta instead of adding to it);
 * every ``compact_every`` batches the deltas since the last time are merged into
   the base; buckets without any keep their files (see :mod:`zonelake.sources.buckets`);
@@ -37,7 +37,7 @@ from zonelake.sources.tables import overwrite_partitions
 BODY = [f.name for f in STORE_ORDERS.fields if f.name != "row_id"]
 # Merged state: one row per duplicate group, customer name kept because it is part of the group.
 STATE = STORE_ORDERS
-DELTA = T.StructType(list(STATE.fields) + [T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())])
+DELTA = T.StructType(list(STATE.fields) + [T.StructField("bucket", T.IntegerType()), T.StructField("batch", T.LongType())])
 #: Parts of the state by ZIP key; fixed for the life of a table.
 BUCKETS = 64
 SUMMARY = T.StructType([
@@ -118,7 +118,7 @@ class TrustedOrdersSink:
         spark = batch.sparkSession
         groups = accepted_groups(batch).select("row_id", *BODY).withColumns(
             {"batch": F.lit(int(batch_id)).cast("long"), "bucket": bucket_of(zip5("postal_code"), BUCKETS)})
-        overwrite_partitions(groups.hint("rebalance", "bucket"), _deltas(self.state_path), ["batch", "bucket"])
+        overwrite_partitions(groups, _deltas(self.state_path), ["batch"])
         if self._compacted is None:
             self._compacted = max(_base(self.state_path).newest(spark, batch_id + 1).values(), default=-1)
         if batch_id - self._compacted >= self.compact_every:
