@@ -1,9 +1,11 @@
 """The recurrent model against a plain version that reads one word at a time, and its gradients against differences."""
 
+import functools
+
 import numpy as np
 import pytest
 
-from zonelake.llm import gru
+from zonelake.llm import gru, language_model
 
 
 def _weights(scale):
@@ -64,3 +66,17 @@ def test_gradients_equal_differences():
             scores.append(gru.score(moved, texts).sum() * np.log(10))
         # The first mean holds a tenth of the gradient, which is divided by the words of a full window.
         assert -(scores[0] - scores[1]) / 0.02 == pytest.approx(mean[at] * 10 * gru.FULL, rel=0.02, abs=1e-3)
+
+
+def test_base_scores_do_not_depend_on_the_shared_counts(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    texts = [" ".join(f"w{k}" for k in random.geometric(0.1, n)) for n in random.integers(0, 60, 40)]
+    docs = spark.createDataFrame([*enumerate(texts), (7, texts[7]), (None, None)], "doc_id long, text string")
+
+    def base_scores():
+        rows = language_model.score_documents(docs).select("doc_id", "n_tokens", "n_known", "base_score").collect()
+        return sorted((r["doc_id"] is None, r["doc_id"] or 0, r["n_tokens"], r["n_known"], round(r["base_score"], 6)) for r in rows)
+
+    all_shared = base_scores()
+    monkeypatch.setattr(language_model, "frequent_words", functools.partial(language_model.frequent_words, most=5))
+    assert base_scores() == all_shared and len(all_shared) == 42

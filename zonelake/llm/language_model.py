@@ -79,10 +79,9 @@ def frequent_words(counts: DataFrame, most: int = SHARED_WORDS) -> list[tuple[st
 class Vocabulary:
     """The most frequent words with their counts, the recurrent model's among them, and the totals."""
 
-    def __init__(self, rows: list[tuple[str, int]], tokens: int, distinct: int):
-        self.tokens, self.distinct = tokens, distinct
+    def __init__(self, rows: list[tuple[str, int]], tokens: int, distinct: int, ends: int):
+        self.tokens, self.distinct, self.ends = tokens, distinct, ends
         words = [(w, n) for w, n in rows if w != END]
-        self.ends = dict(rows).get(END, 0)
         self.number = {w.encode(): k for k, (w, _) in enumerate(words, 1)}
         own = [self.ends, *(n for _, n in words)]
         self.log_count = np.log10(np.array(own) + 0.5)
@@ -186,9 +185,9 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     named = docs.select(F.col(f"`{doc_id}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     training = named.where(~held_out(F.col("id")))
     counts = materialize(token_counts(training.select("text")), "token-counts")
-    total = counts.agg(F.sum("n"), F.count("*")).first()
+    total = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == END, F.col("n")))).first()
     top = frequent_words(counts)
-    vocabulary = context.broadcast(Vocabulary(top, total[0] or 0, total[1]))
+    vocabulary = context.broadcast(Vocabulary(top, total[0] or 0, total[1], total[2] or 0))
     numbered = number_texts(named, vocabulary)
     shares = numbered.where(~held_out(F.col("id"))).select("words", F.pmod(F.xxhash64("id"), F.lit(16)).alias("share"))
     weights = context.broadcast(train_model(shares, vocabulary))
