@@ -94,3 +94,14 @@ def test_only_stale_datasets_land(spark, scratch):
         got = landing.refresh_landing(plan, served, scratch + "/landed", DAY)
         assert sorted(rows(got)) == [("fresh", "keep", 0), ("gone", "download", 0), ("old", "download", 2)]
     assert spark.read.parquet(scratch + "/landed").count() == 2
+
+
+def test_many_datasets_land_in_few_folders(spark, scratch):
+    served = spark.range(300).selectExpr("id AS record_id", "concat('feed', id % 100) AS dataset", "'{}' AS payload")
+    plan = served.selectExpr("dataset", "'download' AS action").distinct()
+    assert landing.refresh_landing(plan, served, scratch + "/landed", DAY).where("landed_rows = 3").count() == 100
+    assert len([f for f, _, names in os.walk(scratch + "/landed") if any(n.endswith(".parquet") for n in names)]) <= landing.LANDING_PARTS
+    # Landing one dataset again replaces its records and leaves those that share its folder.
+    newer = served.where("record_id = 7")
+    again = landing.refresh_landing(plan.where("dataset = 'feed7'"), newer, scratch + "/landed", DAY)
+    assert rows(again) == [("feed7", "download", 1)] and spark.read.parquet(scratch + "/landed").count() == 298

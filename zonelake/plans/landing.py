@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,12 +20,15 @@ from zonelake.operators.snapshots import latest_snapshots, snapshot_catalog, sna
 from zonelake.lake import Lake, materialize
 from zonelake.plans.formatted import flat_shop_features
 from zonelake.schemas import DATASETS
+from zonelake.sources.buckets import bucket_of
 from zonelake.sources.inputs import raw_table
 from zonelake.sources.json import read_features_json
 from zonelake.sources.tables import overwrite_partitions, read_table
 
 REQUIRED_DATASETS = ["zip_income", "store_orders", "shop_pages"]
 CATALOG_COLUMNS = ["file_id", "dataset", "file_name", "snapshot_date"]
+#: Folders of one landed day, each with the records of some datasets; fixed for the life of a store.
+LANDING_PARTS = 16
 
 
 def catalog(files: DataFrame) -> DataFrame:
@@ -66,18 +70,32 @@ def refresh_landing(plan: DataFrame, served: DataFrame, store: str, day: dt.date
     ``served`` has the sources' records (record_id, dataset, payload); equal
     records are copies.  They become the dataset's snapshot of ``day`` in
     ``store``, replacing an earlier one of that day; datasets that are fresh
-    are not touched, and nothing is pruned.  Returns the plan with the number
-    of ``landed_rows``, 0 where a source serves nothing.
+    keep their rows, and nothing is pruned.  A day has ``LANDING_PARTS`` folders
+    at most, however many datasets there are; those with new records are
+    rewritten.  Returns the plan with the number of ``landed_rows``, 0 where a
+    source serves nothing.
     """
-    wanted = plan.where(F.col("action") == "download").select("dataset")
-    rows = served.join(wanted, "dataset", "left_semi").distinct().withColumn("snapshot_date", F.lit(day))
-    overwrite_partitions(rows, store, ["dataset", "snapshot_date"])
     spark = plan.sparkSession
+    wanted = plan.where(F.col("action") == "download").select("dataset")
+    rows = materialize(served.join(wanted, "dataset", "left_semi").distinct().withColumns(
+        {"snapshot_date": F.lit(day), "part": bucket_of("dataset", LANDING_PARTS)}), "served-records")
+    overwrite_partitions(rows.unionByName(_kept_beside(rows, store, day)), store, ["snapshot_date", "part"])
     stored = read_table(spark, store, rows.schema).where(F.col("snapshot_date") == F.lit(day))
     landed = stored.join(wanted, "dataset", "left_semi").groupBy("dataset").agg(F.count(F.lit(1)).alias("landed_rows"))
     return plan.join(landed, "dataset", "left").withColumn("landed_rows", F.coalesce("landed_rows", F.lit(0)))
 
 
+def _kept_beside(rows: DataFrame, store: str, day: dt.date) -> DataFrame:
+    """What the day's folders that ``rows`` go to hold of other datasets."""
+    try:
+        stored = read_table(rows.sparkSession, store, rows.schema)
+    except AnalysisException:  # nothing has landed yet
+        return rows.limit(0)
+    touched = [r.part for r in rows.select("part").distinct().collect()]
+    beside = stored.where((F.col("snapshot_date") == F.lit(day)) & F.col("part").isin(touched))
+    return materialize(beside.join(rows.select("dataset").distinct(), "dataset", "left_anti"), "kept-records")
+
+
 def landed_snapshots(spark: SparkSession, store: str) -> list[DataFrame]:
     """Each day of a landed snapshot table, read with the schema of its own files."""
     days = [r[0] for r in spark.read.parquet(store).select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
