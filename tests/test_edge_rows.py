@@ -105,3 +105,16 @@ def test_many_datasets_land_in_few_folders(spark, scratch):
     newer = served.where("record_id = 7")
     again = landing.refresh_landing(plan.where("dataset = 'feed7'"), newer, scratch + "/landed", DAY)
     assert rows(again) == [("feed7", "download", 1)] and spark.read.parquet(scratch + "/landed").count() == 298
+
+
+def test_duplicate_lines_are_compared_exactly_and_briefly(spark):
+    # Made-up order lines: text that only differs in where a value ends, NULL beside empty text, equal and unequal numbers.
+    frame = spark.createDataFrame(
+        [(1, "o1", "1", "ab", "c", 0.0), (2, "o1", "1", "ab", "c", -0.0), (2, "o1", "1", "ab", "c", 0.0), (3, "o1", "1", "a", "bc", 0.0),
+         (4, "o2", None, None, "", float("nan")), (5, "o2", None, None, "", float("nan")), (6, "o2", None, "", None, float("nan")),
+         (7, "o2", "", None, "", float("nan")), (8, "o3", "1", "x", "y", None), (9, "o3", "1", "x", "y", 1e-300)],
+        "row_id long, order_id string, postal_code string, city string, product_name string, sales double")
+    report = reports.duplicate_line_report(frame)
+    assert sorted(rows(report)) == [(1, "o1", "1", 3, 2), (4, "o2", None, 2, 2)]
+    shuffled = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffled and not any("product_name" in line for line in shuffled)

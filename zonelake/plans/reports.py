@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonelake.functions.dates import parse_month_day_year
+from zonelake.functions.digests import row_digest
 from zonelake.functions.postcodes import income_zip_key, zip5
 from zonelake.operators.nearest import radius_pairs
 from zonelake.operators.profiling import sketch_key, value_shares
@@ -94,12 +95,14 @@ def batch_lag_profile(orders: DataFrame) -> DataFrame:
 def duplicate_line_report(orders: DataFrame) -> DataFrame:
     """Groups of raw lines equal in every column but ``row_id``, with two or more rows.
 
-    Lines are first counted per (group, row_id), so whole-row copies collapse
-    on the map side; the group totals then come from those counts.
+    Lines are compared by a digest, so only the columns of the report are
+    shuffled.  They are first counted per (group, row_id), so whole-row copies
+    collapse on the map side; the group totals then come from those counts.
     """
-    body = [c for c in orders.columns if c != "row_id"]
-    per_id = orders.groupBy(*body, "row_id").agg(F.count(F.lit(1)).alias("_n"))
-    groups = per_id.groupBy(*body).agg(
+    group = ["_line", "order_id", "postal_code"]
+    lines = orders.withColumn("_line", row_digest(orders, [c for c in orders.columns if c != "row_id"]))
+    per_id = lines.groupBy(*group, "row_id").agg(F.count(F.lit(1)).alias("_n"))
+    groups = per_id.groupBy(*group).agg(
         F.min("row_id").alias("keep_row"), F.sum("_n").alias("occurrences"),
         F.count(F.lit(1)).alias("distinct_rows"))
     return groups.where(F.col("occurrences") >= 2).select(
