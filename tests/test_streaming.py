@@ -110,3 +110,20 @@ def test_untouched_buckets_keep_their_files(spark, scratch):
     everything = spark.createDataFrame(first + second, with_snapshot_date(STORE_ORDERS))
     assert_same_rows(rows(read_trusted_orders(spark, state)), rows(clean_orders(everything)))
     assert_same_rows(rows(read_zip_summary(spark, summary)), rows(zip_sales_summary(clean_orders(everything))))
+
+
+def test_work_of_a_long_stream_grows_with_its_lines(spark, scratch):
+    source, state, summary, checkpoint = (os.path.join(scratch, p) for p in ("landing", "state", "summary", "checkpoint"))
+    schema, everything = with_snapshot_date(STORE_ORDERS), []
+    for k in range(6):
+        day = dt.date(2024, 1, k + 1)
+        # A line of the batch before comes again with a smaller row id.
+        lines = [_line(100 + k, f"o{k}", "c1", "2134", day), _line(50 - k, f"o{max(k - 1, 0)}", "c1", "2134", day)]
+        spark.createDataFrame(lines, schema).coalesce(1).write.mode("append").partitionBy("snapshot_date").parquet(source)
+        everything += lines
+        start_trusted_orders(spark, source, state, checkpoint, summary, compact_every=1).awaitTermination()
+        wanted = clean_orders(spark.createDataFrame(everything, schema))
+        assert_same_rows(rows(read_trusted_orders(spark, state)), rows(wanted))
+        assert_same_rows(rows(read_zip_summary(spark, summary)), rows(zip_sales_summary(wanted)))
+    for path in (f"{state}/base/rows", f"{summary}/rows"):
+        assert sorted(f for f in os.listdir(path) if f.startswith("write=")) == ["write=0", "write=1", "write=3"]

@@ -1,22 +1,27 @@
 """Trusted order lines maintained from a stream of landed order batches.
 
 The stream's ``foreachBatch`` sink keeps the trusted state as a compacted
-base, in buckets of ZIP keys, plus one small delta per micro-batch.  Copies of
-a line share their postal code, so they meet in one bucket:
+base, in buckets of ZIP keys, plus one delta per micro-batch.  Copies of a
+line share their postal code, so they meet in one bucket:
 
-* every micro-batch writes only its own accepted duplicate groups, as the
+* every micro-batch writes only its own accepted lines, as they come, as the
   partition ``batch=<id>`` of the deltas (dynamic partition overwrite, so a
   replayed batch replaces its delta instead of adding to it);
-* every ``compact_every`` batches the deltas since the last time are merged into
-  the base; buckets without any keep their files (see :mod:`zonelake.sources.buckets`);
+* small deltas are merged into the base once there are ``compact_every`` of
+  them, and as many as the base was made of, so a line is rewritten a few times
+  at most; buckets without any keep their files (see :mod:`zonelake.sources.buckets`).
+  Large deltas read as well as the base and stay;
 * readers merge the base with the deltas after it, keeping each group's
   smallest row id, the same rule a batch job applies.
 
 A restarted query that replays its last batch rebuilds exactly the same files:
 the final table is exactly-once.  The merged state keeps ``customer_name``
 because it is part of the duplicate rule; :func:`trusted_orders` drops it.
-The per-ZIP summary lies in the same buckets: a micro-batch reads and writes
-only those that its lines touch.
+
+The per-ZIP summary lies in the same buckets, beside the few columns of each
+line that it needs.  It is brought up to date whenever the number of batches
+has doubled, and readers add the ZIPs of the batches since then.  So each
+line is summed up a few times, not again with every later batch.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from zonelake.functions.digests import row_digest
 from zonelake.functions.postcodes import zip5
 from zonelake.plans.reports import zip_sales_summary
 from zonelake.plans.trusted import CLEAN_ORDER_COLUMNS, US
@@ -40,17 +46,20 @@ STATE = STORE_ORDERS
 DELTA = T.StructType(list(STATE.fields) + [T.StructField("bucket", T.IntegerType()), T.StructField("batch", T.LongType())])
 #: Parts of the state by ZIP key; fixed for the life of a table.
 BUCKETS = 64
+#: Deltas with more lines than this, on average, are not merged into the base.
+LARGE_DELTA = 1_000_000
 SUMMARY = T.StructType([
     T.StructField("zipcode", T.StringType()), T.StructField("lines", T.LongType()),
     T.StructField("orders", T.LongType()), T.StructField("customers", T.LongType()),
     T.StructField("total_sales", T.DoubleType()), T.StructField("total_quantity", T.LongType())])
+# What the summary needs of an accepted line; ``line`` tells lines apart that are no duplicates.
+SUMMED = "line binary, zipcode string, order_id string, customer_id string, sales double, quantity bigint"
 
 
-def accepted_groups(batch: DataFrame) -> DataFrame:
-    """The batch's lines that pass the row rules, reduced to one row per duplicate group."""
-    usable = batch.where((F.col("country_region") == F.lit(US)) & F.col("postal_code").isNotNull()
-                         & F.col("sub_region").isNotNull())
-    return usable.groupBy(*BODY).agg(F.min("row_id").alias("row_id"))
+def accepted_lines(batch: DataFrame) -> DataFrame:
+    """The batch's lines that pass the row rules, copies included."""
+    return batch.where((F.col("country_region") == F.lit(US)) & F.col("postal_code").isNotNull()
+                       & F.col("sub_region").isNotNull()).select("row_id", *BODY)
 
 
 def merge_groups(state: DataFrame | None, groups: DataFrame) -> DataFrame:
@@ -80,14 +89,22 @@ def _summary(summary_path: str) -> BucketedTable:
     return BucketedTable(summary_path, _ddl(SUMMARY))
 
 
-def _deltas_between(spark: SparkSession, state_path: str, after: int, upto: int | None) -> DataFrame:
-    """The stored deltas of the batches after one and, if given, up to another."""
+def _batches(spark: SparkSession, path: str, schema: T.StructType | str, after: int, upto: int | None) -> DataFrame:
+    """What is stored of the batches after one and, if given, up to another."""
     try:
-        deltas = spark.read.schema(DELTA).parquet(_deltas(state_path))
+        stored = spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], DELTA)
-    deltas = deltas.where(F.col("batch") > F.lit(after))
-    return deltas if upto is None else deltas.where(F.col("batch") <= F.lit(upto))
+        return spark.createDataFrame([], schema)
+    stored = stored.where(F.col("batch") > F.lit(after))
+    return stored if upto is None else stored.where(F.col("batch") <= F.lit(upto))
+
+
+def _deltas_between(spark: SparkSession, state_path: str, after: int, upto: int | None) -> DataFrame:
+    return _batches(spark, _deltas(state_path), DELTA, after, upto)
+
+
+def _summed_between(spark: SparkSession, summary_path: str, after: int, upto: int | None) -> DataFrame:
+    return _batches(spark, f"{summary_path}/lines", f"{SUMMED}, bucket int, batch bigint", after, upto)
 
 
 def _touched(deltas: DataFrame) -> list[int]:
@@ -104,6 +121,12 @@ def merged_state(spark: SparkSession, state_path: str, upto: int | None = None,
     return merge_groups(base.read(spark, limit, buckets).drop("bucket"), deltas.drop("batch", "bucket"))
 
 
+def _fresh_summary(spark: SparkSession, summary_path: str, upto: int | None, buckets: list[int]) -> DataFrame:
+    """The summary of some buckets from all stored lines, each duplicate group counted once."""
+    lines = _summed_between(spark, summary_path, -1, upto).where(F.col("bucket").isin(buckets)).drop("bucket", "batch")
+    return zip_sales_summary(lines.distinct())
+
+
 class TrustedOrdersSink:
     """``foreachBatch`` function maintaining the trusted state (and optionally the ZIP summary)."""
 
@@ -111,25 +134,45 @@ class TrustedOrdersSink:
         self.state_path = state_path
         self.summary_path = summary_path
         self.compact_every = compact_every
-        # Batch of the last compaction; a restarted query looks it up once.
+        # Batches of the last compaction and summary; a restarted query looks them up once.
         self._compacted: int | None = None
+        self._summarized: int | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        groups = accepted_groups(batch).select("row_id", *BODY).withColumns(
+        lines = accepted_lines(batch).withColumns(
             {"batch": F.lit(int(batch_id)).cast("long"), "bucket": bucket_of(zip5("postal_code"), BUCKETS)})
-        overwrite_partitions(groups, _deltas(self.state_path), ["batch"])
+        overwrite_partitions(lines, _deltas(self.state_path), ["batch"])
+        self._compact(batch.sparkSession, batch_id)
+        if self.summary_path is not None:
+            summed = lines.select(row_digest(lines, BODY).alias("line"), F.col("postal_code").alias("zipcode"), "order_id",
+                                  "customer_id", "sales", "quantity", "bucket", "batch")
+            overwrite_partitions(summed, f"{self.summary_path}/lines", ["batch"])
+            self._summarize(batch.sparkSession, batch_id)
+
+    def _compact(self, spark: SparkSession, batch_id: int) -> None:
         if self._compacted is None:
             self._compacted = max(_base(self.state_path).newest(spark, batch_id + 1).values(), default=-1)
-        if batch_id - self._compacted >= self.compact_every:
-            touched = _touched(_deltas_between(spark, self.state_path, self._compacted, batch_id))
-            merged = merged_state(spark, self.state_path, batch_id, touched)
-            _base(self.state_path).write(merged.withColumn("bucket", bucket_of(zip5("postal_code"), BUCKETS)), batch_id, touched)
-            self._compacted = batch_id
-        if self.summary_path is not None:
-            touched = _touched(_deltas_between(spark, self.state_path, batch_id - 1, batch_id))
-            fresh = zip_sales_summary(trusted_orders(merged_state(spark, self.state_path, batch_id, touched)))
-            _summary(self.summary_path).write(fresh.withColumn("bucket", bucket_of("zipcode", BUCKETS)), batch_id, touched)
+        waiting = batch_id - self._compacted
+        if waiting < max(self.compact_every, self._compacted + 1):
+            return
+        deltas = _deltas_between(spark, self.state_path, self._compacted, batch_id)
+        if deltas.count() > waiting * LARGE_DELTA:
+            return
+        touched = _touched(deltas)
+        merged = merged_state(spark, self.state_path, batch_id, touched)
+        _base(self.state_path).write(merged.withColumn("bucket", bucket_of(zip5("postal_code"), BUCKETS)), batch_id, touched)
+        self._compacted = batch_id
+
+    def _summarize(self, spark: SparkSession, batch_id: int) -> None:
+        summary = _summary(self.summary_path)
+        if self._summarized is None:
+            self._summarized = max(summary.newest(spark, batch_id).values(), default=-1)
+        if batch_id - self._summarized < self._summarized + 1:
+            return
+        touched = _touched(_summed_between(spark, self.summary_path, self._summarized, batch_id))
+        fresh = _fresh_summary(spark, self.summary_path, batch_id, touched)
+        summary.write(fresh.withColumn("bucket", bucket_of("zipcode", BUCKETS)), batch_id, touched)
+        self._summarized = batch_id
 
 
 def order_batches(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
@@ -157,4 +200,8 @@ def read_trusted_orders(spark: SparkSession, state_path: str) -> DataFrame:
 
 def read_zip_summary(spark: SparkSession, summary_path: str) -> DataFrame:
     """The current per-ZIP summary (empty before any line is accepted)."""
-    return _summary(summary_path).read(spark).select(*SUMMARY.fieldNames())
+    summary = _summary(summary_path)
+    summarized = max(summary.newest(spark).values(), default=-1)
+    touched = _touched(_summed_between(spark, summary_path, summarized, None))
+    stored = summary.read(spark).where(~F.col("bucket").isin(touched)).select(*SUMMARY.fieldNames())
+    return stored.unionByName(_fresh_summary(spark, summary_path, None, touched)) if touched else stored
