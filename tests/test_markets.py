@@ -99,3 +99,18 @@ def test_shopping_areas_match_all_pairs(spark):
     frame = spark.createDataFrame(made + made[:9] + [(0.0, 0.0, "a", "n", 5000 + k, "1") for k in range(9)] + [(float("nan"), 1.0, "a", "n", 6000, "1")], schema)
     assert_same_rows(rows(shopping_areas.shopping_areas(shopping_areas.area_members(frame))), plain_areas(shops))
     assert shopping_areas.shopping_areas(shopping_areas.area_members(frame.limit(0))).count() == 0
+
+
+def test_one_dense_area_needs_few_copies_and_comparisons(spark):
+    random = np.random.default_rng(5)
+    shops = [(k, float(a), float(b), "a") for k, (a, b) in enumerate(random.uniform((40, -90), (40.04, -89.96), (4000, 2)))]
+    gridded = shopping_areas._gridded(spark.createDataFrame(shops, "index long, latitude double, longitude double, shop string"), 0.5)
+    assert shopping_areas._around(gridded, 0.5).count() <= 14 * 4000
+    compared = []
+    original = shopping_areas._area_links
+    try:
+        shopping_areas._area_links = lambda central, miles: compared.append(central.count()) or original(central, miles)
+        areas = shopping_areas.area_members(gridded.select("index", "latitude", "longitude", "shop")).select("area").distinct().count()
+    finally:
+        shopping_areas._area_links = original
+    assert areas == 1 and compared == [0]

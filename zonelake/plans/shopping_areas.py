@@ -3,9 +3,11 @@
 Cubes are so small that all shops in one are near each other.  A cube with
 enough shops therefore needs no comparisons: all its shops are central and
 belong together.  Only shops of sparser cubes are compared with those around
-them, and whether two cubes belong together is mostly settled by one shop for
-each of their parts.  So a city block with very many shops costs no more than
-its shops, and its cubes are spread over all tasks.
+them.  Cubes are first joined where their first shops are near each other.
+Only where different areas still lie side by side are their shops compared,
+which is mostly settled by one shop for each part of a cube.  So a city block
+with very many shops costs no more than its shops, and its cubes are spread
+over all tasks.
 """
 
 from __future__ import annotations
@@ -36,6 +38,10 @@ def _cell(side: float) -> Column:
     return F.struct(*[F.floor(v / F.lit(side)).alias(a) for a, v in zip("xyz", unit_vector("latitude", "longitude"))])
 
 
+def _block_side(miles: float) -> float:
+    return chord_for_miles(miles) * (1 + 1e-6)
+
+
 def _away() -> Column:
     return haversine_miles("latitude", "longitude", "near_latitude", "near_longitude")
 
@@ -44,39 +50,69 @@ def _gridded(shops: DataFrame, miles: float) -> DataFrame:
     """Shops with their ``part``, ``cube`` (all shops in one are near each other) and ``block`` (as wide as near reaches)."""
     reach = chord_for_miles(miles)
     cube = reach / math.sqrt(3) * (1 - 1e-6)
-    gridded = shops.withColumns({"part": _cell(cube / PARTS), "block": _cell(reach * (1 + 1e-6))})
+    gridded = shops.withColumns({"part": _cell(cube / PARTS), "block": _cell(_block_side(miles))})
     return gridded.withColumn("cube", F.struct(*[F.floor(F.col(f"part.{a}") / PARTS).alias(a) for a in "xyz"]))
 
 
-def _around(shops: DataFrame) -> DataFrame:
-    """Copies of the shops in their own and the 26 neighbouring blocks, with every column but ``block`` prefixed."""
+def _around(shops: DataFrame, miles: float) -> DataFrame:
+    """Copies of the shops in every block that may hold a place at most ``miles`` away, with every column but ``block`` prefixed."""
+    side = _block_side(miles)
     shifts = F.array(*[F.struct(*[F.lit(d).alias(a) for a, d in zip("xyz", (a, b, c))]) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)])
     copies = shops.withColumn("shift", F.explode(shifts))
+    gaps, heights, widths = [], [], []
+    for axis, v in zip("xyz", unit_vector("latitude", "longitude")):
+        shift, inside = F.col(f"shift.{axis}"), v / F.lit(side) - F.col(f"block.{axis}")
+        gaps.append(F.when(shift > 0, 1 - inside).when(shift < 0, inside).otherwise(0.0))
+        heights.append(v * (shift + 0.5 - inside))
+        widths.append(F.abs(v) / 2)
+    within_reach = sum(gap * gap for gap in gaps) <= 1
+    # The ground is level over a few blocks, but for its curvature; blocks above or below it are empty.
+    on_the_ground = F.abs(sum(heights)) <= sum(widths) + 6 * side
     block = F.struct(*[(F.col(f"block.{a}") + F.col(f"shift.{a}")).alias(a) for a in "xyz"])
-    return copies.select(*[F.col(c).alias(f"near_{c}") for c in shops.columns if c != "block"], block.alias("block"))
+    return copies.where(within_reach & on_the_ground).select(
+        *[F.col(c).alias(f"near_{c}") for c in shops.columns if c != "block"], block.alias("block"))
 
 
 def _near_pairs(left: DataFrame, right: DataFrame, miles: float) -> DataFrame:
     """Pairs from both sides at most ``miles`` apart, with their distance."""
-    return left.join(_around(right), "block").withColumn("miles", _away()).where(F.col("miles") <= miles)
+    # There are several copies of each shop, so even those of a small table are too many to send to every task.
+    return left.join(_around(right, miles).hint("merge"), "block").withColumn("miles", _away()).where(F.col("miles") <= miles)
+
+
+def _side_by_side(central: DataFrame, miles: float) -> DataFrame:
+    """The central shops that may have one of another ``area`` near them."""
+    seen = _around(central.select("latitude", "longitude", "area", "block"), miles).groupBy("block").agg(
+        F.min("near_area").alias("least"), F.max("near_area").alias("greatest"))
+    return central.join(seen.where("least < greatest").select("block"), "block", "left_semi")
 
 
-def _cube_links(central: DataFrame, miles: float) -> DataFrame:
-    """Pairs of cubes (named by their smallest central shop) that hold central shops near each other."""
-    firsts = central.groupBy("cube", "part").agg(F.min(F.struct("index", "latitude", "longitude")).alias("s")).select("cube", "part", "s.*")
+def _area_links(central: DataFrame, miles: float) -> DataFrame:
+    """Pairs of areas that hold central shops near each other."""
+    firsts = central.groupBy("area", "part").agg(F.min(F.struct("index", "latitude", "longitude")).alias("s")).select("area", "part", "s.*")
     # Shops within one part are at most this much farther apart than the parts' first shops.
     slack = 2 * miles / PARTS * (1 + 1e-6)
-    firsts = firsts.withColumn("block", _cell(chord_for_miles(miles + slack) * (1 + 1e-6)))
-    pairs = materialize(_near_pairs(firsts, firsts, miles + slack).where("cube < near_cube")
-                        .select("cube", "part", "near_cube", "near_part", "miles"), "area-parts")
-    settled = pairs.where(F.col("miles") <= miles).select("cube", "near_cube").distinct()
-    spots = central.select("cube", "part", "latitude", "longitude").distinct()
+    firsts = firsts.withColumn("block", _cell(_block_side(miles + slack)))
+    pairs = materialize(_near_pairs(firsts, firsts, miles + slack).where("area < near_area")
+                        .select("area", "part", "near_area", "near_part", "miles"), "area-parts")
+    settled = pairs.where(F.col("miles") <= miles).select("area", "near_area").distinct()
+    spots = central.select("area", "part", "latitude", "longitude").distinct()
     others = spots.select(*[F.col(c).alias(f"near_{c}") for c in spots.columns])
-    compared = (pairs.join(settled, ["cube", "near_cube"], "left_anti").join(spots, ["cube", "part"]).join(others, ["near_cube", "near_part"])
-                .where(_away() <= miles).select("cube", "near_cube").distinct())
+    compared = (pairs.join(settled, ["area", "near_area"], "left_anti").join(spots, ["area", "part"]).join(others, ["near_area", "near_part"])
+                .where(_away() <= miles).select("area", "near_area").distinct())
     return settled.union(compared)
 
 
+def _with_areas(central: DataFrame, miles: float) -> DataFrame:
+    """Central shops with their ``area``, the smallest index that a chain of near ones leads to."""
+    cubes = materialize(central.groupBy("cube").agg(F.min(F.struct("index", "latitude", "longitude", "block")).alias("first")), "area-cubes")
+    firsts = cubes.select("first.*")
+    roots = component_roots(_near_pairs(firsts, firsts, miles).where("index < near_index").select("index", "near_index"))
+    begun = cubes.join(roots, F.col("first.index") == F.col("node"), "left").select("cube", F.coalesce("root", "first.index").alias("area"))
+    placed = materialize(central.join(begun, "cube"), "begun-areas")
+    joined = component_roots(_area_links(_side_by_side(placed, miles), miles))
+    return placed.join(joined, F.col("area") == F.col("node"), "left").withColumn("area", F.coalesce("root", "area"))
+
+
 def area_members(shops: DataFrame, miles: float = NEAR_MILES, least: int = LEAST_SHOPS) -> DataFrame:
     """Every shop of an area: index, area, ``central``, latitude, longitude and shop type.
 
@@ -96,15 +132,8 @@ def area_members(shops: DataFrame, miles: float = NEAR_MILES, least: int = LEAST
     counted = pairs.groupBy("index").agg(F.count("*").alias("near"))
     judged = materialize(sparse.join(counted, "index").withColumn("central", F.col("near") >= least).drop("near")
                          .unionByName(dense.withColumn("central", F.lit(True))), "judged-shops")
-    central = judged.where("central")
-
-    names = central.groupBy("cube").agg(F.min("index").alias("name"))
-    links = (_cube_links(central, miles).join(names, "cube").withColumnRenamed("name", "a")
-             .join(names.select(F.col("cube").alias("near_cube"), F.col("name").alias("b")), "near_cube").select("a", "b"))
-    roots = component_roots(links)
-    areas = names.join(roots, F.col("name") == F.col("node"), "left").select("cube", F.coalesce("root", "name").alias("area"))
     columns = ["index", "area", "central", "latitude", "longitude", "shop"]
-    inner = central.join(areas, "cube").select(*columns)
+    inner = _with_areas(judged.where("central"), miles).select(*columns)
     nearest = (pairs.join(judged.where(~F.col("central")).select("index"), "index")
                .join(inner.select(F.col("index").alias("near_index"), "area"), "near_index")
                .groupBy("index").agg(F.min_by("area", F.struct("miles", "near_index")).alias("area")))
