@@ -127,3 +127,18 @@ def test_work_of_a_long_stream_grows_with_its_lines(spark, scratch):
         assert_same_rows(rows(read_zip_summary(spark, summary)), rows(zip_sales_summary(wanted)))
     for path in (f"{state}/base/rows", f"{summary}/rows"):
         assert sorted(f for f in os.listdir(path) if f.startswith("write=")) == ["write=0", "write=1", "write=3"]
+
+
+def _steps_before_the_first_shuffle(df):
+    return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+
+
+def test_lines_are_not_grouped_before_they_are_brought_together(spark, scratch):
+    source, state, checkpoint = (os.path.join(scratch, p) for p in ("landing", "state", "checkpoint"))
+    schema, day = with_snapshot_date(STORE_ORDERS), dt.date(2024, 1, 1)
+    lines = [_line(k, f"o{k // 2}", "c1", "2134", day) for k in range(6)]
+    spark.createDataFrame(lines, schema).coalesce(1).write.partitionBy("snapshot_date").parquet(source)
+    start_trusted_orders(spark, source, state, checkpoint).awaitTermination()
+    trusted = read_trusted_orders(spark, state)
+    assert "Aggregate" not in _steps_before_the_first_shuffle(trusted)
+    assert_same_rows(rows(trusted), rows(clean_orders(spark.createDataFrame(lines, schema))))

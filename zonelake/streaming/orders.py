@@ -63,9 +63,13 @@ def accepted_lines(batch: DataFrame) -> DataFrame:
 
 
 def merge_groups(state: DataFrame | None, groups: DataFrame) -> DataFrame:
-    """Union with the stored groups and keep each group's smallest row id, whatever arrived first."""
+    """Union with the stored groups and keep each group's smallest row id, whatever arrived first.
+
+    Copies are rare: grouping before the shuffle as well would only fill memory with whole lines.
+    """
     rows = groups if state is None else state.unionByName(groups)
-    return rows.groupBy(*BODY).agg(F.min("row_id").alias("row_id")).select("row_id", *BODY)
+    together = rows.repartition("order_id", "product_id")
+    return together.groupBy(*BODY).agg(F.min("row_id").alias("row_id")).select("row_id", *BODY)
 
 
 def trusted_orders(state: DataFrame) -> DataFrame:
