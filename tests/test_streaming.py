@@ -142,3 +142,15 @@ def test_lines_are_not_grouped_before_they_are_brought_together(spark, scratch):
     trusted = read_trusted_orders(spark, state)
     assert "Aggregate" not in _steps_before_the_first_shuffle(trusted)
     assert_same_rows(rows(trusted), rows(clean_orders(spark.createDataFrame(lines, schema))))
+
+
+def test_summary_brings_lines_together_before_it_counts(spark, scratch):
+    source, state, summary, checkpoint = (os.path.join(scratch, p) for p in ("landing", "state", "summary", "checkpoint"))
+    schema, day = with_snapshot_date(STORE_ORDERS), dt.date(2024, 1, 1)
+    lines = [_line(k, f"o{k // 2}", "c1", "2134", day) for k in range(6)] + [_line(9, "o0", "c1", "2134", day)]
+    # Three files make three batches; the last is summed up by the reader.
+    spark.createDataFrame(lines, schema).repartition(3).write.partitionBy("snapshot_date").parquet(source)
+    start_trusted_orders(spark, source, state, checkpoint, summary).awaitTermination()
+    counted = read_zip_summary(spark, summary)
+    assert "Aggregate" not in _steps_before_the_first_shuffle(counted)
+    assert rows(counted) == rows(zip_sales_summary(clean_orders(spark.createDataFrame(lines, schema))))

@@ -126,9 +126,12 @@ def merged_state(spark: SparkSession, state_path: str, upto: int | None = None,
 
 
 def _fresh_summary(spark: SparkSession, summary_path: str, upto: int | None, buckets: list[int]) -> DataFrame:
-    """The summary of some buckets from all stored lines, each duplicate group counted once."""
+    """The summary of some buckets from all stored lines, each duplicate group counted once.
+
+    The lines of an order are brought together first, so that its ZIP and customer are passed on once, not with every line.
+    """
     lines = _summed_between(spark, summary_path, -1, upto).where(F.col("bucket").isin(buckets)).drop("bucket", "batch")
-    return zip_sales_summary(lines.distinct())
+    return zip_sales_summary(lines.repartition("zipcode", "order_id").distinct())
 
 
 class TrustedOrdersSink:
