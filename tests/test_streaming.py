@@ -57,6 +57,32 @@ def test_latest_snapshot_stream(spark, scratch):
     assert sorted(rows(read_latest_snapshots(spark, table))) == sorted(rows(expected))
 
 
+def test_each_listing_batch_is_merged_into_the_published_one(spark, scratch):
+    # Made-up listings, one file each: the first has no dated file, the last has none that is newer.
+    listings = [[(1, "a", "notes.txt"), (2, None, None)],
+                [(k, f"d{k % 20}", f"2024-01-{k % 28 + 1:02}_{k}") for k in range(60)],
+                [(7, None, "2024-01-01_x"), (None, "a", "2024-02-30_a"), (None, "a", "2024-02-03_a"), (9, "d1", "2024-03-01_b")],
+                [(9, "d1", "2024-03-01_b"), (3, "d1", "2024-03-01_b"), (4, "a", "2023-12-31_a")]]
+    schema = "file_id long, dataset string, file_name string"
+    source, table, checkpoint = (os.path.join(scratch, p) for p in ("landing", "latest", "checkpoint"))
+    expected = []
+    for i in range(len(listings)):
+        spark.createDataFrame(listings[i], schema).coalesce(1).write.parquet(f"{source}/part={i}")
+        start_latest_snapshots(spark, source, table, checkpoint).awaitTermination()
+        everything = spark.createDataFrame([r for some in listings[:i + 1] for r in some], schema)
+        expected = rows(latest_snapshots(snapshot_catalog(everything)))
+        assert_same_rows(rows(read_latest_snapshots(spark, table)), expected)
+    files = lambda: {v: [f for f in os.listdir(f"{table}/{v}") if f.endswith(".parquet")] for v in os.listdir(table) if v.startswith("version=")}
+    published = files()
+    assert {v: len(f) for v, f in published.items()} == {"version=1": 1, "version=2": 1, "version=3": 1}
+    # A stop before the last batch was noted as done: it runs again and publishes the same.
+    for name in ("3", ".3.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")
+    start_latest_snapshots(spark, source, table, checkpoint).awaitTermination()
+    assert [v for v, f in files().items() if f != published[v]] == ["version=3"]
+    assert_same_rows(rows(read_latest_snapshots(spark, table)), expected)
+
+
 def test_stream_whose_first_batch_accepts_nothing(spark, scratch):
     d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
     schema = with_snapshot_date(STORE_ORDERS)

stream_latest_snapshots: merge each batch into the version published before it

Symptom: Following the newest landing files cost far more CPU than a few thousand listing rows need.
Evidence: Over 40,000 listing rows, 144 of 200 tasks opened, sorted and saved parts of Spark's state store, 12 for each small batch, and each wrote a file of its own. They took 45 of 54 task seconds.
Fix: A batch is merged with the version that the batch before it published, in one shuffle that adapts to its size, and written as one file while it is small. Reading a version no longer lists the others. Checkpoints of the old form can't be resumed; start with a new checkpoint and table.
Effect: at 1 GB of input CPU 1692 -> 178 s, shuffle 0.01 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 2 -> 1 s, peak JVM execution memory of a task 101 -> 35 MB; at 6 GB of input CPU 2488 -> 316 s, shuffle 0.04 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.32 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 101 -> 36 MB; with hot keys, at 1 GB of input CPU 1618 -> 177 s, shuffle 0.01 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 2 -> 1 s, peak JVM execution memory of a task 101 -> 35 MB.

@@ -93,11 +93,9 @@ def latest_version(spark: SparkSession, path: str, before: int | None = None) ->
 
 
 def read_version(spark: SparkSession, path: str, version: int, schema: T.StructType | None = None) -> DataFrame:
-    """Rows of one version, without the version column."""
-    fields = [] if schema is None else [f for f in schema.fields if f.name != VERSION]
-    reader = spark.read if schema is None else spark.read.schema(
-        T.StructType(fields + [T.StructField(VERSION, T.LongType())]))
-    return reader.parquet(path).where(F.col(VERSION) == F.lit(int(version))).drop(VERSION)
+    """Rows of one version, without the version column; other versions are not even listed."""
+    declared = None if schema is None else T.StructType([f for f in schema.fields if f.name != VERSION])
+    return read_table(spark, f"{path}/{VERSION}={int(version)}", declared)
 
 
 def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
