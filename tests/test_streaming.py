@@ -4,6 +4,7 @@ import os
 from zonelake.plans.reports import zip_sales_summary
 from zonelake.plans.trusted import clean_orders
 from zonelake.schemas import STORE_ORDERS, with_snapshot_date
+from zonelake.streaming import orders
 from zonelake.streaming.landing import read_latest_snapshots, start_latest_snapshots
 from zonelake.streaming.orders import read_trusted_orders, read_zip_summary, start_trusted_orders
 from zonelake.operators.snapshots import latest_snapshots, snapshot_catalog
@@ -155,6 +156,29 @@ def test_work_of_a_long_stream_grows_with_its_lines(spark, scratch):
         assert sorted(f for f in os.listdir(path) if f.startswith("write=")) == ["write=0", "write=1", "write=3"]
 
 
+def test_large_deltas_are_not_read_again_with_every_batch(spark, scratch, monkeypatch):
+    source, state, checkpoint = (os.path.join(scratch, p) for p in ("landing", "state", "checkpoint"))
+    schema, day, looks = with_snapshot_date(STORE_ORDERS), dt.date(2024, 1, 1), []
+    # Eight files make eight batches, all of them large here; the last holds a copy of the first line.
+    lines = [_line(k + 1, f"o{k % 7}", "c1", "2134", day) for k in range(8)]
+    between = orders._deltas_between
+    monkeypatch.setattr(orders, "LARGE_DELTA", 0)
+    monkeypatch.setattr(orders, "_deltas_between", lambda spark, path, after, upto: looks.append(upto) or between(spark, path, after, upto))
+    for k in range(8):
+        spark.createDataFrame([lines[k]], schema).coalesce(1).write.mode("append").partitionBy("snapshot_date").parquet(source)
+    start_trusted_orders(spark, source, state, checkpoint, compact_every=2).awaitTermination()
+    assert looks == [1, 3, 7] and not os.path.exists(f"{state}/base")
+    assert_same_rows(rows(read_trusted_orders(spark, state)), rows(clean_orders(spark.createDataFrame(lines, schema))))
+    # Once the deltas count as small, the next look merges them all.
+    monkeypatch.undo()
+    for k in range(8, 16):
+        lines.append(_line(k + 1, f"o{k % 7}", "c1", "2134", day))
+        spark.createDataFrame([lines[k]], schema).coalesce(1).write.mode("append").partitionBy("snapshot_date").parquet(source)
+    start_trusted_orders(spark, source, state, checkpoint, compact_every=2).awaitTermination()
+    assert [f for f in os.listdir(f"{state}/base/rows") if f.startswith("write=")] == ["write=15"]
+    assert_same_rows(rows(read_trusted_orders(spark, state)), rows(clean_orders(spark.createDataFrame(lines, schema))))
+
+
 def _steps_before_the_first_shuffle(df):
     return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
 

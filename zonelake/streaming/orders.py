@@ -10,7 +10,8 @@ line share their postal code, so they meet in one bucket:
 * small deltas are merged into the base once there are ``compact_every`` of
   them, and as many as the base was made of, so a line is rewritten a few times
   at most; buckets without any keep their files (see :mod:`zonelake.sources.buckets`).
-  Large deltas read as well as the base and stay;
+  Large deltas read as well as the base and stay; they are looked at again
+  when there are twice as many, not with every later batch;
 * readers merge the base with the deltas after it, keeping each group's
   smallest row id, the same rule a batch job applies.
 
@@ -160,12 +161,16 @@ class TrustedOrdersSink:
         if self._compacted is None:
             self._compacted = max(_base(self.state_path).newest(spark, batch_id + 1).values(), default=-1)
         waiting = batch_id - self._compacted
-        if waiting < max(self.compact_every, self._compacted + 1):
+        enough = max(self.compact_every, self._compacted + 1)
+        while enough < waiting:  # those deltas were too large to be merged
+            enough *= 2
+        if waiting < enough:
             return
         deltas = _deltas_between(spark, self.state_path, self._compacted, batch_id)
-        if deltas.count() > waiting * LARGE_DELTA:
+        lines = {r["bucket"]: r["count"] for r in deltas.groupBy("bucket").count().collect()}
+        if sum(lines.values()) > waiting * LARGE_DELTA:
             return
-        touched = _touched(deltas)
+        touched = list(lines)
         merged = merged_state(spark, self.state_path, batch_id, touched)
         _base(self.state_path).write(merged.withColumn("bucket", bucket_of(zip5("postal_code"), BUCKETS)), batch_id, touched)
         self._compacted = batch_id
