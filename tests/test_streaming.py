@@ -204,3 +204,21 @@ def test_summary_brings_lines_together_before_it_counts(spark, scratch):
     counted = read_zip_summary(spark, summary)
     assert "Aggregate" not in _steps_before_the_first_shuffle(counted)
     assert rows(counted) == rows(zip_sales_summary(clean_orders(spark.createDataFrame(lines, schema))))
+
+
+def test_summary_reads_no_landed_file_again(spark, scratch):
+    source, state, summary = (os.path.join(scratch, p) for p in ("landing", "state", "summary"))
+    schema, day, read = with_snapshot_date(STORE_ORDERS), dt.date(2024, 1, 1), spark.sparkContext.accumulator(0)
+    # Made-up lines with NULL and NaN values, a copy, and one that isn't accepted.
+    lines = [_line(2, "o1", "c1", "2134", day), _line(1, "o1", "c1", "2134", day), _line(3, None, "c3", " ", day, sales=None),
+             _line(4, "o2", "c1", "2134", day, sales=float("nan")), _line(5, "o3", "c2", "2134", day, country="Canada")]
+    spark.createDataFrame(lines, schema).coalesce(1).write.partitionBy("snapshot_date").parquet(source)
+
+    def counted(line):
+        read.add(1)
+        return line
+
+    sink = orders.TrustedOrdersSink(state, summary)
+    sink(spark.createDataFrame(spark.read.schema(schema).parquet(source).rdd.map(counted), schema), 0)
+    assert read.value == len(lines)
+    assert_same_rows(rows(read_zip_summary(spark, summary)), rows(zip_sales_summary(clean_orders(spark.createDataFrame(lines, schema)))))

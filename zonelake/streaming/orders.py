@@ -39,7 +39,7 @@ from zonelake.plans.reports import zip_sales_summary
 from zonelake.plans.trusted import CLEAN_ORDER_COLUMNS, US
 from zonelake.schemas import STORE_ORDERS, with_snapshot_date
 from zonelake.sources.buckets import BucketedTable, bucket_of
-from zonelake.sources.tables import overwrite_partitions
+from zonelake.sources.tables import overwrite_partitions, read_table
 
 BODY = [f.name for f in STORE_ORDERS.fields if f.name != "row_id"]
 # Merged state: one row per duplicate group, customer name kept because it is part of the group.
@@ -108,6 +108,15 @@ def _deltas_between(spark: SparkSession, state_path: str, after: int, upto: int
     return _batches(spark, _deltas(state_path), DELTA, after, upto)
 
 
+def _stored_delta(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame:
+    """One batch's accepted lines as stored; other batches are not even listed."""
+    schema = T.StructType([f for f in DELTA.fields if f.name != "batch"])
+    try:
+        return read_table(spark, f"{_deltas(state_path)}/batch={batch_id}", schema)
+    except AnalysisException:  # it had none
+        return spark.createDataFrame([], schema)
+
+
 def _summed_between(spark: SparkSession, summary_path: str, after: int, upto: int | None) -> DataFrame:
     return _batches(spark, f"{summary_path}/lines", f"{SUMMED}, bucket int, batch bigint", after, upto)
 
@@ -152,8 +161,10 @@ class TrustedOrdersSink:
         overwrite_partitions(lines, _deltas(self.state_path), ["batch"])
         self._compact(batch.sparkSession, batch_id)
         if self.summary_path is not None:
-            summed = lines.select(row_digest(lines, BODY).alias("line"), F.col("postal_code").alias("zipcode"), "order_id",
-                                  "customer_id", "sales", "quantity", "bucket", "batch")
+            # From the stored lines: the landed files are read once, and ZIP keys made once.
+            stored = _stored_delta(batch.sparkSession, self.state_path, batch_id)
+            summed = stored.select(row_digest(stored, BODY).alias("line"), F.col("postal_code").alias("zipcode"), "order_id",
+                                   "customer_id", "sales", "quantity", "bucket", F.lit(int(batch_id)).cast("long").alias("batch"))
             overwrite_partitions(summed, f"{self.summary_path}/lines", ["batch"])
             self._summarize(batch.sparkSession, batch_id)
 
